@@ -19,7 +19,7 @@ def header_date(text: Column) -> Column:
     yy = F.regexp_extract(text, _HEADER_DATE, 3).cast("int")
     year = F.when(yy >= 69, yy + 1900).otherwise(yy + 2000)
     iso = F.format_string("%04d-%02d-%02d", year, m, d)
-    return F.when(ok, F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 _BR_DECIMAL = r"^[+-]?[0-9]{1,3}(\.[0-9]{3})*(,[0-9]+)?$|^[+-]?[0-9]+(,[0-9]+)?$"
@@ -29,10 +29,10 @@ _BR_WHOLE = r"^[+-]?[0-9]{1,3}(\.[0-9]{3})*$|^[+-]?[0-9]+$"
 def br_decimal(text: Column) -> Column:
     """Brazilian-format number: '.' groups thousands, ',' marks decimals."""
     plain = F.regexp_replace(F.regexp_replace(text, r"\.", ""), ",", ".")
-    return F.when(F.trim(text).rlike(_BR_DECIMAL), F.try_cast(F.trim(plain), "double"))
+    return F.when(F.trim(text).rlike(_BR_DECIMAL), F.trim(plain).try_cast("double"))
 
 
 def br_whole(text: Column) -> Column:
     """Brazilian-format whole number such as '1.014.935.143'."""
     plain = F.regexp_replace(text, r"\.", "")
-    return F.when(F.trim(text).rlike(_BR_WHOLE), F.try_cast(F.trim(plain), "bigint"))
+    return F.when(F.trim(text).rlike(_BR_WHOLE), F.trim(plain).try_cast("bigint"))

@@ -57,7 +57,7 @@ def path_date(decoded: Column) -> Column:
     y, m, d = part("ano"), part("mes"), part("dia")
     text = F.concat_ws("-", F.lpad(y, 4, "0"), F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
     present = (y != "") & (m != "") & (d != "")
-    return F.when(present, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(present, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def raw_path(bucket: str, ticker: Column, day: Column, keyed: bool = False) -> Column:

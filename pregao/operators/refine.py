@@ -36,6 +36,12 @@ def refine(raw: DataFrame, keep_source: bool = False) -> DataFrame:
     is dropped. Nothing is cleaned: repeats and nulls pass through.
     """
     require_columns(raw, ("file_path",) + schemas.RAW_REQUIRED_COLUMNS)
+    tagged = raw.withColumn("codigo_acao", path_ticker(decode_path(F.col("file_path"))))
+    return refine_tagged(tagged, extra=["file_path"] if keep_source else [])
+
+
+def refine_tagged(bars: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Refine bars that already carry their ticker in ``codigo_acao``."""
     ts = F.col("Datetime")
     ano, mes, dia = date_parts(ts)
     cols = [
@@ -46,14 +52,12 @@ def refine(raw: DataFrame, keep_source: bool = False) -> DataFrame:
         F.col("Low").alias("minima"),
         F.col("Volume").alias("volume_dia"),
         (F.col("Close") - F.col("Open")).alias("variacao_diaria"),
-        path_ticker(decode_path(F.col("file_path"))).alias("codigo_acao"),
+        F.col("codigo_acao"),
         ano.alias("ano"),
         mes.alias("mes"),
         dia.alias("dia"),
     ]
-    if keep_source:
-        cols.append(F.col("file_path"))
-    return raw.select(*cols)
+    return bars.select(*cols, *(extra or []))
 
 
 def path_lineage(raw: DataFrame) -> DataFrame:

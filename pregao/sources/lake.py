@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pregao import schemas
+from pregao.operators.refine import require_columns
 
 
 def write_partitioned(
@@ -19,13 +20,17 @@ def write_partitioned(
     ``mode="append"`` adds files; ``mode="replace"`` rewrites exactly the
     partitions present in ``df`` (dynamic partition overwrite) and leaves all
     others alone. Rows are rebalanced on the partition keys first, so each
-    directory gets few files while adaptive execution still splits a hot
-    partition across tasks.
+    directory gets one file while adaptive execution still splits a hot
+    partition across tasks. The rebalance keeps at least one task per core:
+    folders are many and small, so writing them is bound by files, not bytes,
+    and must not be coalesced into a few tasks.
     """
     if mode not in ("append", "replace"):
         raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
     parts = list(partitions)
-    writer = df.hint("rebalance", *parts).write.partitionBy(*parts)
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    writer = df.hint("rebalance", tasks, *parts).write.partitionBy(*parts)
     if mode == "replace":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -121,3 +126,28 @@ def export_csv(df: DataFrame, location: str) -> None:
 
 def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).option("header", True).csv(location)
+
+
+def read_raw_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Read every raw Parquet file under ``root`` at any depth, in either
+    folder layout, keeping each row's file location as ``file_path``.
+
+    Raw files are read with the schema found in them, so that a file lacking
+    a required column fails here instead of silently reading nulls; then the
+    declared raw-bar columns are selected by name.
+    """
+    found = (
+        spark.read.option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.parquet")
+        .parquet(root)
+    )
+    require_columns(found, schemas.RAW_REQUIRED_COLUMNS)
+    has_index = "__index_level_0__" in found.columns
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.RAW_BAR.fields if f.name != "__index_level_0__"]
+    index = F.col("__index_level_0__").cast("bigint") if has_index else F.lit(None).cast("bigint")
+    return found.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        *typed,
+        index.alias("__index_level_0__"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+    )

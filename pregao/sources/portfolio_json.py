@@ -44,16 +44,16 @@ def usable(pages: DataFrame) -> Column:
 
 def counted_pages(pages: DataFrame) -> DataFrame:
     """One row per (snapshot_id, page_number): its usable attempt with the latest
-    ``fetched_at``, then the larger ``fetch_id``.
+    ``fetched_at``, then the larger ``fetch_id``, with parsed fields.
 
-    Attempts of one page are few, so this is a plain keyed aggregate with a
-    map-side partial step.
+    The choice is made on a narrow projection (keys, times and a validity
+    flag), so page bodies are not carried through the aggregate; only the
+    chosen attempts are joined back and parsed for their fields.
     """
-    parsed = parse_pages(pages).where(usable(pages))
-    cols = [c for c in parsed.columns if c not in ("snapshot_id", "page_number")]
-    best = F.max_by(F.struct(*cols), F.struct("fetched_at", "fetch_id"))
-    return (
-        parsed.groupBy("snapshot_id", "page_number")
-        .agg(best.alias("_best"))
-        .select("snapshot_id", "page_number", "_best.*")
+    body_ok = is_json(F.col("body")) & F.from_json(F.col("body"), schemas.PAGE_BODY)["page"].isNotNull()
+    candidates = pages.where((F.col("http_status") == 200) & F.coalesce(body_ok, F.lit(False)))
+    chosen = candidates.groupBy("snapshot_id", "page_number").agg(
+        F.max(F.struct("fetched_at", "fetch_id"))["fetch_id"].alias("fetch_id")
     )
+    best = pages.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
+    return parse_pages(best).drop("body")
