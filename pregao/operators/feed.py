@@ -451,3 +451,53 @@ def heavy_symbols(feed: DataFrame, share: float = 0.01) -> DataFrame:
     counts = feed.groupBy("symbol").agg(F.count(F.lit(1)).alias("approx_rows"))
     total = feed.select(F.count(F.lit(1))).scalar()
     return counts.where(F.col("approx_rows") >= total * F.lit(share))
+
+
+def raw_feed_reconcile(raw_refined: DataFrame, feed: DataFrame, rel: float = 1e-9, zone: str = EXCHANGE_ZONE) -> DataFrame:
+    """Raw-zone hourly bars against the vendor's latest hourly bars, per
+    (ticker, exchange wall-clock time), over the ticker-days the raw zone has.
+
+    ``raw_refined`` holds raw rows with their ticker in ``codigo_acao``.
+    """
+    raw = raw_refined.where(F.col("codigo_acao") != "UNKNOWN_TICKER").select(
+        F.col("codigo_acao").alias("ticker"), "Datetime", *PRICE_FIELDS
+    )
+    raw_keys = raw.groupBy("ticker", "Datetime").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.min(F.struct(*PRICE_FIELDS)).alias("_lo"),
+        F.max(F.struct(*PRICE_FIELDS)).alias("_hi"),
+    )
+    days = raw_keys.select("ticker", F.to_date("Datetime").alias("_day")).distinct()
+    hourly = latest(feed.where((F.col("interval") == "1h") & F.col("symbol").endswith(".SA")))
+    fed = hourly.select(
+        F.expr("left(symbol, length(symbol) - 3)").alias("ticker"),
+        exchange_time(F.col("Datetime"), zone).alias("Datetime"),
+        F.col("Datetime").alias("_instant"),
+        *PRICE_FIELDS,
+    )
+    fed = fed.withColumn("_day", F.to_date("Datetime")).join(days, ["ticker", "_day"], "left_semi")
+    fed_keys = fed.groupBy("ticker", "Datetime").agg(
+        F.max_by(F.struct(*PRICE_FIELDS), "_instant").alias("_f")
+    )
+    both = raw_keys.join(fed_keys, ["ticker", "Datetime"], "full_outer")
+    lo, f = F.col("_lo"), F.col("_f")
+    agree = (
+        _close(lo["Open"], f["Open"], rel)
+        & _close(lo["High"], f["High"], rel)
+        & _close(lo["Low"], f["Low"], rel)
+        & _close(lo["Close"], f["Close"], rel)
+        & lo["Volume"].eqNullSafe(f["Volume"])
+    )
+    status = (
+        F.when(lo.isNotNull() & ~lo.eqNullSafe(F.col("_hi")), "raw_conflict")
+        .when(f.isNull(), "raw_only")
+        .when(lo.isNull(), "feed_only")
+        .when(agree, "match")
+        .otherwise("mismatch")
+    )
+    return both.select(
+        "ticker",
+        "Datetime",
+        status.alias("status"),
+        F.coalesce("raw_rows", F.lit(0)).cast("bigint").alias("raw_rows"),
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pregao import schemas
+from pregao.functions.paths import decode_path, path_ticker
 from pregao.functions.symbols import FEED_SUFFIX, ticker_of_symbol
 from pregao.operators import events as event_ops
 from pregao.operators import feed as feed_ops
@@ -203,3 +204,10 @@ def notified_file_refine(spark: SparkSession, data_dir: str, refined_root: str |
     write_refined(ops.refine(matched), root)
     return read_refined(spark, root)
 
+
+
+def raw_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw-zone hourly bars against the vendor's latest hourly bars."""
+    raw = _raw(spark, data_dir)
+    tagged = raw.withColumn("codigo_acao", path_ticker(decode_path(F.col("file_path"))))
+    return feed_ops.raw_feed_reconcile(tagged, read_table(spark, data_dir, "bar_feed"))
