@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pregao.functions.symbols import CANONICAL_SYMBOL, SENTINEL, canonical_symbol
+from pregao.session import materialize
 from pregao.functions.timefns import EXCHANGE_ZONE, exchange_time, local_date, ntz_micros, wallclock_to_micros
 
 BAR_KEY = ["symbol", "interval", "Datetime"]
@@ -347,19 +348,20 @@ def trading_calendar(feed: DataFrame, sentinel: str = SENTINEL, zone: str = EXCH
     """Every calendar date between the first and last trade date of the feed,
     with its status and distinct daily and hourly symbols.
 
-    The date axis is one row per calendar day, built from the scalar bounds of
-    the per-date table, so its size is set by the span of dates, not the rows.
+    The per-date table (one row per date) is checkpointed; the date axis is
+    one row per calendar day between its scalar bounds, so its size is set by
+    the span of dates, not the rows.
     """
     per_symbol = (
         feed.select("symbol", "interval", local_date(F.col("Datetime"), zone).alias("trade_date"))
         .groupBy("trade_date", "interval", "symbol")
         .agg(F.lit(1).alias("_one"))
     )
-    per_date = per_symbol.groupBy("trade_date").agg(
+    per_date = materialize(per_symbol.groupBy("trade_date").agg(
         F.count_if(F.col("interval") == "1d").alias("daily_symbols"),
         F.count_if(F.col("interval") == "1h").alias("hourly_symbols"),
         F.max((F.col("interval") == "1d") & (F.col("symbol") == sentinel)).alias("sentinel_daily"),
-    )
+    ))
     lo = per_date.select(F.min("trade_date")).scalar()
     hi = per_date.select(F.max("trade_date")).scalar()
     axis = per_date.sparkSession.range(1).select(F.explode(F.sequence(lo, hi)).alias("trade_date"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pregao.functions.paths import UNKNOWN_TICKER, decode_path, path_date, path_ticker, raw_path
 from pregao.functions.symbols import SENTINEL, vendor_symbol
+from pregao.session import materialize
 from pregao.functions.timefns import BUSINESS_ZONE, EXCHANGE_ZONE, exchange_time, local_date, utc_wallclock
 
 DEFAULT_BUCKET = "mktlake-demo-4821"
@@ -82,7 +83,7 @@ def gate_asof(runs: DataFrame, feed: DataFrame, sentinel: str = SENTINEL, zone:
         .groupBy("run_id")
         .agg(F.max("trade_date").alias("_same_day"))
     )
-    per_day = fetches.groupBy("fetch_day").agg(F.max("trade_date").alias("_max"))
+    per_day = materialize(fetches.groupBy("fetch_day").agg(F.max("trade_date").alias("_max")))
     lo = F.least(
         per_day.select(F.min("fetch_day")).scalar(), runs_d.select(F.min("fire_day")).scalar()
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pregao.functions.parsing import br_decimal, br_whole, header_date
 from pregao.functions.symbols import vendor_symbol
+from pregao.session import materialize
 from pregao.sources.portfolio_json import counted_pages, is_json, parse_pages
 
 MAX_ATTEMPTS = 5
@@ -375,21 +376,27 @@ def return_series_correlation(members: DataFrame, returns: DataFrame, min_common
     Each member's returns become one row holding a dense array over the
     calendar days between the first and last return date (null where the
     symbol has no return), so a pair's common dates are found by zipping two
-    arrays position by position. The sorted member list (as long as the
-    index, not the data) is a scalar subquery; every member row emits its
+    arrays position by position. The per-member table (as long as the index,
+    not the data) is checkpointed, and the sorted member list and the date
+    bounds are scalar subqueries over it; every member row emits its
     partners above it, and the pair rows are joined by key to the partner's
     array, so pairs spread over all tasks. Nothing emits one row per pair and
     date, and all arithmetic is built-in higher-order functions in the JVM.
     """
     symbols = members.select(vendor_symbol(F.col("cod")).alias("symbol")).distinct()
-    member_list = symbols.select(F.array_sort(F.collect_list("symbol"))).scalar()
     rets = returns.where(F.col("ret").isNotNull()).join(symbols, "symbol", "left_semi")
-    first_day = rets.select(F.min("trade_date")).scalar()
-    last_day = rets.select(F.max("trade_date")).scalar()
+    per_symbol = materialize(
+        rets.groupBy("symbol").agg(
+            F.map_from_entries(F.collect_list(F.struct("trade_date", "ret"))).alias("_m"),
+            F.min("trade_date").alias("_first"),
+            F.max("trade_date").alias("_last"),
+        )
+    )
+    member_list = per_symbol.select(F.array_sort(F.collect_list("symbol"))).scalar()
+    first_day = per_symbol.select(F.min("_first")).scalar()
+    last_day = per_symbol.select(F.max("_last")).scalar()
     series = (
-        rets.groupBy("symbol")
-        .agg(F.map_from_entries(F.collect_list(F.struct("trade_date", "ret"))).alias("_m"))
-        .withColumn("_days", F.sequence(first_day, last_day))
+        per_symbol.withColumn("_days", F.sequence(first_day, last_day))
         .withColumn("_members", member_list)
         .select(
             "symbol",

@@ -247,3 +247,8 @@ APPROX_HEAVY_SYMBOLS_SQL = """
 SELECT symbol, count(*) AS approx_rows FROM bar_feed GROUP BY symbol
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM bar_feed)
 """
+
+FEED_LATEST_UPSERT_SQL = f"""
+WITH {_LATEST}
+SELECT symbol, "interval", Datetime, Close, High, Low, Open, Volume, fetched_at FROM latest
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pregao.operators import feed as feed_ops
 from pregao.operators import ingest as ingest_ops
 from pregao.operators import portfolio as ops
-from pregao.session import work_dir
+from pregao.session import materialize, work_dir
 from pregao.sources.lake import write_partitioned
 from pregao.sources.portfolio_json import counted_pages
 from pregao.sources.tables import read_table
@@ -108,9 +108,14 @@ def _snapshot_schema():
 
 
 def index_weight_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numeric weight and quantity per index, date and ticker."""
+    """Numeric weight and quantity per index, date and ticker.
+
+    The counted pages (one row per page of a collection) feed several
+    branches of the plan, so they are checkpointed once instead of parsing
+    every body again in each branch.
+    """
     pages = _pages(spark, data_dir)
-    counted = counted_pages(pages)
+    counted = materialize(counted_pages(pages))
     return ops.weight_history(ops.snapshot(pages, counted), counted)
 
 
@@ -146,7 +151,7 @@ def constituent_bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_correlation_pairs(spark: SparkSession, data_dir: str, index_code: str = MAIN_INDEX) -> DataFrame:
     """Pairwise return correlation among the index's latest constituents."""
-    history = index_weight_history(spark, data_dir).where(F.col("index_code") == index_code)
+    history = materialize(index_weight_history(spark, data_dir).where(F.col("index_code") == index_code))
     last = history.select(F.max("data")).scalar()
     members = history.where(F.col("data") == last).select("cod")
     feed = read_table(spark, data_dir, "bar_feed")

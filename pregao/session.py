@@ -40,3 +40,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 def unique_table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Save a small intermediate table with ``checkpoint()`` in the shared
+    checkpoint folder, so several later steps (scalar bounds, joins) read it
+    instead of recomputing its lineage, and a lost executor re-reads it."""
+    base = shared_dir(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{base}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
