@@ -171,3 +171,25 @@ def partition_lookup(refined: DataFrame, ticker: str, ano: str, mes: str, dia: s
         )
         .select("codigo_acao", "data_fechamento", "fechamento", "variacao_diaria")
     )
+
+
+
+def refined_daily_bars(refined: DataFrame) -> DataFrame:
+    """One OHLCV bar per ticker-day of the refined table, from its rows as
+    stored (repeats count in volume and bars).
+
+    The open is that of the earliest bar and the close that of the latest;
+    among rows at the same time a non-null value wins, then the larger one.
+    High, low and volume ignore nulls.
+    """
+    ts = F.col("data_fechamento")
+    first = F.struct(ts, F.col("preco_abertura").isNull(), F.col("preco_abertura") * -1)
+    last = F.struct(ts, F.col("fechamento").isNotNull(), F.col("fechamento"))
+    return refined.groupBy("codigo_acao", "ano", "mes", "dia").agg(
+        F.min_by("preco_abertura", first).alias("abertura"),
+        F.max("maxima").alias("maxima"),
+        F.min("minima").alias("minima"),
+        F.max_by("fechamento", last).alias("fechamento"),
+        F.sum("volume_dia").alias("volume"),
+        F.count(F.lit(1)).alias("barras"),
+    )

@@ -35,6 +35,21 @@ def market_close_gate_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.gate_asof(_runs(spark, data_dir), _feed(spark, data_dir))
 
 
+def gate_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs whose gate differs between the date-only test and the strict test
+    as of the firing time: evidence for tuning when the ingest fires."""
+    runs, feed = _runs(spark, data_dir), _feed(spark, data_dir)
+    by_date = ops.runs_with_gate(runs, feed).select("run_id", F.col("gate_open").alias("gate_by_date"))
+    as_of = ops.gate_asof(runs, feed).select(
+        "run_id", "run_date", "latest_sentinel_date", F.col("gate_open").alias("gate_as_of")
+    )
+    return (
+        as_of.join(by_date, "run_id")
+        .where(F.col("gate_by_date") != F.col("gate_as_of"))
+        .select("run_id", "run_date", "latest_sentinel_date", "gate_by_date", "gate_as_of")
+    )
+
+
 def _page_one(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio_ops.run_page_one(read_table(spark, data_dir, "portfolio_pages"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pregao import schemas
-from pregao.functions.paths import decode_path, path_ticker
+from pregao.functions.paths import UNKNOWN_TICKER, decode_path, path_ticker
 from pregao.functions.symbols import FEED_SUFFIX, ticker_of_symbol
 from pregao.operators import events as event_ops
 from pregao.operators import feed as feed_ops
@@ -211,3 +211,9 @@ def raw_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
     tagged = raw.withColumn("codigo_acao", path_ticker(decode_path(F.col("file_path"))))
     return feed_ops.raw_feed_reconcile(tagged, read_table(spark, data_dir, "bar_feed"))
+
+
+def refined_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily OHLCV per ticker-day of the refined table, for catalog users who
+    want sessions rather than hourly bars."""
+    return ops.refined_daily_bars(refined_rows(spark, data_dir).where(F.col("codigo_acao") != UNKNOWN_TICKER))

@@ -162,3 +162,14 @@ dups AS (SELECT received_date, count(*) FILTER (WHERE dup) AS duplicate_deliveri
 SELECT d.received_date, coalesce(p.records, 0) AS records, p.avg_lag, p.max_lag, d.duplicate_deliveries
 FROM dups d LEFT JOIN per_day p USING (received_date)
 """
+
+REFINED_DAILY_BARS_SQL = f"""
+WITH {_REFINED}
+SELECT codigo_acao, ano, mes, dia,
+  arg_min_null(preco_abertura, (data_fechamento, preco_abertura IS NULL, -preco_abertura)) AS abertura,
+  max(maxima) AS maxima, min(minima) AS minima,
+  arg_max_null(fechamento, (data_fechamento, fechamento IS NOT NULL, fechamento)) AS fechamento,
+  sum(volume_dia) AS volume, count(*) AS barras
+FROM refined WHERE codigo_acao <> 'UNKNOWN_TICKER'
+GROUP BY 1, 2, 3, 4
+"""

@@ -244,3 +244,20 @@ covered AS (
 SELECT m.index_code, d.trade_date FROM market_indexes m, open_dates d
 WHERE NOT EXISTS (SELECT 1 FROM covered c WHERE c.index_code = m.index_code AND c.trade_date = d.trade_date)
 """
+
+GATE_DISAGREEMENTS_SQL = f"""
+WITH {_RUNS},
+fetches AS (
+  SELECT fetched_at, CAST(timezone('America/Sao_Paulo', Datetime) AS DATE) AS trade_date
+  FROM bar_feed WHERE symbol = 'QXPR4.SA' AND "interval" = '1d'
+),
+as_of AS (
+  SELECT r.run_id, r.run_date, max(f.trade_date) AS latest_sentinel_date,
+    coalesce(max(f.trade_date) = r.run_date, false) AS gate_as_of
+  FROM runs r LEFT JOIN fetches f ON f.fetched_at <= r.fired_at
+  GROUP BY r.run_id, r.run_date
+)
+SELECT a.run_id, a.run_date, a.latest_sentinel_date, g.gate_open AS gate_by_date, a.gate_as_of
+FROM as_of a JOIN gated g USING (run_id)
+WHERE g.gate_open <> a.gate_as_of
+"""

@@ -34,3 +34,10 @@ def test_matches_reference_sql(spark, data_root, scale, name, job, sql):
 def test_catalog_jobs_match_reference_sql(spark, data_root, name, job, sql):
     folder = f"{data_root}/sf0.001"
     assert_same_rows(spark_rows(job(spark, folder)), duck(folder, sql))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_refined_daily_bars(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    got = spark_rows(lake.refined_daily_bars(spark, folder))
+    assert_same_rows(got, duck(folder, lake_sql.REFINED_DAILY_BARS_SQL))

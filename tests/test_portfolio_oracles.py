@@ -38,3 +38,10 @@ def test_json_scan_flags_match_reference_sql(spark, data_root):
     folder = f"{data_root}/odd"
     got = portfolio.portfolio_json_scan(spark, folder).drop("results")
     assert_same_rows(spark_rows(got), duck(folder, sql.PORTFOLIO_JSON_SCAN_SQL))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_gate_disagreements(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    got = spark_rows(ingest.gate_disagreements(spark, folder))
+    assert_same_rows(got, duck(folder, sql.GATE_DISAGREEMENTS_SQL))
