@@ -69,8 +69,9 @@ def register_refined_table(spark: SparkSession, table: str, root: str) -> str:
 
     The seven data columns come first, then ``ano``, ``mes``, ``dia`` and
     ``codigo_acao`` as string partition columns, so partition values keep their
-    leading zeros. Partitions already on disk are recovered at once; call
-    ``recover_partitions`` after later writes.
+    leading zeros. Partitions already on disk are recovered at once (a
+    location not written yet holds none); call ``recover_partitions`` after
+    later writes.
     """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.REFINED_STORED.fields)
     parts = ", ".join(schemas.REFINED_PARTITIONS)
@@ -78,7 +79,11 @@ def register_refined_table(spark: SparkSession, table: str, root: str) -> str:
         f"CREATE TABLE IF NOT EXISTS default.{table} ({cols}) USING parquet "
         f"PARTITIONED BY ({parts}) LOCATION '{root}'"
     )
-    recover_partitions(spark, table)
+    try:
+        recover_partitions(spark, table)
+    except Exception as err:
+        if "does not exist" not in str(err):
+            raise
     return f"default.{table}"
 
 
