@@ -29,6 +29,7 @@ def page_requests(pages: DataFrame, indexes: DataFrame) -> DataFrame:
     ``", "`` and ``": "`` separators in the exchange's key order.
     """
     first = counted_pages(pages).where(F.col("page_number") == 1)
+    # The published index list is a short fixed table.
     first = first.join(F.broadcast(indexes.select("index_code", "language", "segment")), "index_code")
     n = F.greatest(F.coalesce(F.col("total_pages"), F.lit(1)), F.lit(1))
     rows = first.select(
