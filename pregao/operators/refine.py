@@ -28,36 +28,69 @@ def require_columns(df: DataFrame, names) -> None:
         raise MissingColumnError(f"raw input lacks required columns: {', '.join(missing)}")
 
 
-def refine(raw: DataFrame, keep_source: bool = False) -> DataFrame:
-    """Refine raw bars, one output row per input row.
+def lowercase_columns(df: DataFrame) -> DataFrame:
+    """Every column name in lower case."""
+    return df.toDF(*[c.lower() for c in df.columns])
 
-    The ticker comes from each row's ``file_path``; partition keys come from the
-    bar's own time. The change is close minus open, unrounded. The index column
-    is dropped. Nothing is cleaned: repeats and nulls pass through.
-    """
-    require_columns(raw, ("file_path",) + schemas.RAW_REQUIRED_COLUMNS)
-    tagged = raw.withColumn("codigo_acao", path_ticker(decode_path(F.col("file_path"))))
-    return refine_tagged(tagged, extra=["file_path"] if keep_source else [])
 
+def drop_index_column(df: DataFrame) -> DataFrame:
+    """Drop the stored row-position column, if the input has one."""
+    return df.drop("__index_level_0__")
 
-def refine_tagged(bars: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Refine bars that already carry their ticker in ``codigo_acao``."""
-    ts = F.col("Datetime")
+
+# Raw names that change when refined: time, open and volume first, then the
+# remaining prices as the refined table names them.
+RENAMED = {"datetime": "data_fechamento", "open": "preco_abertura", "volume": "volume_dia"}
+PROJECTED = {"close": "fechamento", "high": "maxima", "low": "minima"}
+
+
+def rename_columns(df: DataFrame) -> DataFrame:
+    return df.withColumnsRenamed(RENAMED)
+
+
+def tag_ticker(df: DataFrame) -> DataFrame:
+    """Add ``codigo_acao``, the ticker named by each row's file path."""
+    return df.withColumn("codigo_acao", path_ticker(decode_path(F.col("file_path"))))
+
+
+def project_refined(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The refined columns: prices renamed, the change close minus open
+    (unrounded, null if either is null) and the partition keys of the bar's
+    own time."""
+    ts = F.col("data_fechamento")
     ano, mes, dia = date_parts(ts)
     cols = [
-        ts.alias("data_fechamento"),
-        F.col("Open").alias("preco_abertura"),
-        F.col("Close").alias("fechamento"),
-        F.col("High").alias("maxima"),
-        F.col("Low").alias("minima"),
-        F.col("Volume").alias("volume_dia"),
-        (F.col("Close") - F.col("Open")).alias("variacao_diaria"),
+        ts,
+        F.col("preco_abertura"),
+        F.col("close").alias("fechamento"),
+        F.col("high").alias("maxima"),
+        F.col("low").alias("minima"),
+        F.col("volume_dia"),
+        (F.col("close") - F.col("preco_abertura")).alias("variacao_diaria"),
         F.col("codigo_acao"),
         ano.alias("ano"),
         mes.alias("mes"),
         dia.alias("dia"),
     ]
-    return bars.select(*cols, *(extra or []))
+    return df.select(*cols, *(extra or []))
+
+
+def refine(raw: DataFrame, keep_source: bool = False) -> DataFrame:
+    """Refine raw bars, one output row per input row.
+
+    The steps are separate functions (lower-case names, drop the index
+    column, rename, tag the ticker from ``file_path``, project), and Spark
+    collapses them into one projection. Partition keys come from the bar's
+    own time. Nothing is cleaned: repeats and nulls pass through.
+    """
+    require_columns(raw, ("file_path",) + schemas.RAW_REQUIRED_COLUMNS)
+    steps = tag_ticker(rename_columns(drop_index_column(lowercase_columns(raw))))
+    return project_refined(steps, extra=["file_path"] if keep_source else [])
+
+
+def refine_tagged(bars: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Refine bars that already carry their ticker in ``codigo_acao``."""
+    return project_refined(rename_columns(drop_index_column(lowercase_columns(bars))), extra)
 
 
 def path_lineage(raw: DataFrame) -> DataFrame:

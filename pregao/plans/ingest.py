@@ -59,6 +59,15 @@ def run_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio_ops.run_universe(_runs(spark, data_dir), _page_one(spark, data_dir))
 
 
+def universe_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every constituent of each run's page 1, in feed order with its
+    ordinal, repeats kept and no limit applied."""
+    page_one = _page_one(spark, data_dir)
+    return page_one.select("run_id", F.posexplode("results").alias("ordinal", "_r")).select(
+        "run_id", F.col("ordinal").cast("int").alias("ordinal"), F.col("_r.cod").alias("cod")
+    )
+
+
 def _entries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     runs, feed = _runs(spark, data_dir), _feed(spark, data_dir)
     gated = ops.runs_with_gate(runs, feed)

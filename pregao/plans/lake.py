@@ -20,11 +20,13 @@ from pregao.functions.symbols import FEED_SUFFIX, ticker_of_symbol
 from pregao.operators import events as event_ops
 from pregao.operators import feed as feed_ops
 from pregao.operators import refine as ops
+from pregao.plans.ingest import daily_ingest
 from pregao.session import unique_table_name, work_dir
 from pregao.sources.lake import (
     catalog_sql,
     export_csv,
     read_csv,
+    read_raw_zone,
     read_refined,
     recover_partitions,
     register_refined_table,
@@ -217,3 +219,52 @@ def refined_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily OHLCV per ticker-day of the refined table, for catalog users who
     want sessions rather than hourly bars."""
     return ops.refined_daily_bars(refined_rows(spark, data_dir).where(F.col("codigo_acao") != UNKNOWN_TICKER))
+
+
+def columns_lowercase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw bars with every column name in lower case."""
+    return ops.lowercase_columns(_raw(spark, data_dir))
+
+
+def index_column_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw bars without the stored row-position column."""
+    return ops.drop_index_column(columns_lowercase(spark, data_dir))
+
+
+def columns_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw bars with time, open and volume under their refined names."""
+    return ops.rename_columns(index_column_drop(spark, data_dir))
+
+
+def ticker_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw bars tagged with the ticker their file path names."""
+    return ops.tag_ticker(columns_rename(spark, data_dir))
+
+
+def partition_lookup(spark: SparkSession, data_dir: str, ticker_day: tuple[str, str, str, str] = LOOKUP) -> DataFrame:
+    """All refined rows of one ticker-day, read from the stored zone with the
+    four partition values compared as strings, so the scan opens one folder."""
+    root = work_dir(spark, "refined")
+    write_refined(ops.refine(_raw(spark, data_dir)), root)
+    stored = spark.read.schema(schemas.REFINED_STORED).parquet(root)
+    return ops.partition_lookup(stored, *ticker_day)
+
+
+def catalog_sql_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the registered refined table, read through SQL with
+    double-quoted identifiers."""
+    table = _registered(spark, data_dir)
+    return catalog_sql(spark, 'SELECT * FROM "default"."{table}"'.format(table=table))
+
+
+def raw_zone_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the ingest's raw files, then read the raw zone back file by file
+    with each row's location."""
+    root = work_dir(spark, "raw")
+    daily_ingest(spark, data_dir, raw_root=root).write.format("noop").mode("overwrite").save()
+    return read_raw_zone(spark, root)
+
+
+def bar_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed vendor feed read with its declared schema."""
+    return read_table(spark, data_dir, "bar_feed")

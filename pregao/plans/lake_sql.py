@@ -173,3 +173,19 @@ SELECT codigo_acao, ano, mes, dia,
 FROM refined WHERE codigo_acao <> 'UNKNOWN_TICKER'
 GROUP BY 1, 2, 3, 4
 """
+
+PARTITION_LOOKUP_SQL = f"""
+WITH {_REFINED}
+SELECT codigo_acao, data_fechamento, fechamento, variacao_diaria
+FROM refined
+WHERE codigo_acao = 'ELBL3' AND CAST(ano AS VARCHAR) = '2025' AND mes = '03' AND dia = '05'
+"""
+
+CATALOG_SQL_SCAN_SQL = f"""
+WITH {_REFINED}
+SELECT data_fechamento, preco_abertura, fechamento, maxima, minima, volume_dia, variacao_diaria,
+  CAST(ano AS VARCHAR) AS ano, mes, dia, codigo_acao
+FROM refined
+"""
+
+BAR_SCAN_SQL = "SELECT * FROM bar_feed"

@@ -157,3 +157,8 @@ def return_correlation_pairs(spark: SparkSession, data_dir: str, index_code: str
     feed = read_table(spark, data_dir, "bar_feed")
     returns = feed_ops.daily_returns(feed_ops.daily_rollup(feed_ops.latest_hourly(feed)))
     return ops.return_series_correlation(members, returns)
+
+
+def portfolio_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five constituent fields of every counted page, unchanged."""
+    return portfolio_pages_union(spark, data_dir).select(*ops.CONSTITUENT_FIELDS)

@@ -261,3 +261,7 @@ SELECT a.run_id, a.run_date, a.latest_sentinel_date, g.gate_open AS gate_by_date
 FROM as_of a JOIN gated g USING (run_id)
 WHERE g.gate_open <> a.gate_as_of
 """
+
+PORTFOLIO_PROJECT_SQL = f"WITH {_COUNTED} SELECT cod, asset, type, part, theoricalQty FROM elements"
+
+UNIVERSE_TICKERS_SQL = f"WITH {_RUNS} SELECT run_id, ordinal, cod FROM universe"

@@ -135,17 +135,23 @@ def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFram
 
 def read_raw_zone(spark: SparkSession, root: str) -> DataFrame:
     """Read every raw Parquet file under ``root`` at any depth, in either
-    folder layout, keeping each row's file location as ``file_path``.
+    folder layout, keeping each row's file location as ``file_path``; a zone
+    with no files yet reads as no rows.
 
     Raw files are read with the schema found in them, so that a file lacking
     a required column fails here instead of silently reading nulls; then the
     declared raw-bar columns are selected by name.
     """
-    found = (
-        spark.read.option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.parquet")
-        .parquet(root)
-    )
+    try:
+        found = (
+            spark.read.option("recursiveFileLookup", True)
+            .option("pathGlobFilter", "*.parquet")
+            .parquet(root)
+        )
+    except Exception as err:
+        if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], schemas.RAW_BARS)
+        raise
     require_columns(found, schemas.RAW_REQUIRED_COLUMNS)
     has_index = "__index_level_0__" in found.columns
     typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.RAW_BAR.fields if f.name != "__index_level_0__"]
