@@ -51,3 +51,21 @@ def materialize(df):
     if not context.getCheckpointDir():
         context.setCheckpointDir(f"{base}/rdd-checkpoints")
     return df.checkpoint(eager=True)
+
+
+def cluster_settings(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for a job reading ``input_bytes`` on ``cores``
+    cores: shuffle partitions so each holds about ``target_partition_bytes``
+    (at least two waves of tasks), adaptive execution with skew splitting,
+    and scan splits of the same size. Pass them to ``SparkSession.builder``.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    }
