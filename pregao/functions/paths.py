@@ -21,8 +21,9 @@ def decode_path(path: Column) -> Column:
 
 def decode_key(key: Column) -> Column:
     """Decode an object key as notifications send it: '+' is a space, then
-    percent-escapes are UTF-8."""
-    return F.url_decode(key)
+    percent-escapes are UTF-8. A malformed escape gives null instead of
+    failing the job, so one bad notification cannot stop a stream."""
+    return F.try_url_decode(key)
 
 
 def path_bucket(decoded: Column) -> Column:

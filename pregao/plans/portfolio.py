@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from pregao.operators import feed as feed_ops
 from pregao.operators import ingest as ingest_ops
@@ -93,9 +94,7 @@ def portfolio_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def _snapshot_schema():
-    from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
-
+def _snapshot_schema() -> StructType:
     return StructType(
         [
             StructField("snapshot_id", LongType()),
