@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what the raw-zone and refine jobs
 return; tests run it over the landed tables and compare."""
 
+from pregao.plans.market_sql import _LATEST
+
 # Raw rows with the path decoded once and the ticker of segment 5.
 _REFINED = """
 decoded AS (
@@ -189,3 +191,77 @@ FROM refined
 """
 
 BAR_SCAN_SQL = "SELECT * FROM bar_feed"
+
+FEED_TO_REFINED_BACKFILL_SQL = f"""
+WITH {_LATEST}
+SELECT ex AS data_fechamento, Open AS preco_abertura, Close AS fechamento, High AS maxima, Low AS minima,
+  Volume AS volume_dia, Close - Open AS variacao_diaria, left(symbol, length(symbol) - 3) AS codigo_acao,
+  CAST(year(ex) AS INT) AS ano, strftime(ex, '%m') AS mes, strftime(ex, '%d') AS dia
+FROM hourly
+WHERE symbol LIKE '%.SA' AND trade_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'
+"""
+
+NOTIFIED_FILE_REFINE_SQL = f"""
+WITH {_REFINED},
+notified AS (SELECT DISTINCT url_decode(path) AS decoded_path FROM ({OBJECT_EVENT_PATHS_SQL}))
+SELECT r.data_fechamento, r.preco_abertura, r.fechamento, r.maxima, r.minima, r.volume_dia, r.variacao_diaria,
+  r.codigo_acao, r.ano, r.mes, r.dia
+FROM refined r WHERE url_decode(r.file_path) IN (SELECT decoded_path FROM notified)
+"""
+
+STREAM_RAW_ARRIVALS_SQL = """
+WITH parsed AS (
+  SELECT delivery_id, received_at, CAST(body AS JSON) -> 'Records' AS recs
+  FROM object_events WHERE json_valid(body)
+),
+recs AS (
+  SELECT received_at, recs -> CAST(i AS INT) AS rec
+  FROM parsed, unnest(range(CAST(coalesce(json_array_length(recs), 0) AS BIGINT))) t(i)
+  WHERE json_type(recs) = 'ARRAY'
+),
+keyed AS (
+  SELECT received_at, rec -> 's3' -> 'bucket' ->> 'name' AS bucket,
+    url_decode(replace(rec -> 's3' -> 'object' ->> 'key', '+', ' ')) AS key
+  FROM recs WHERE starts_with(rec ->> 'eventName', 'ObjectCreated')
+)
+SELECT bucket, key, 's3://' || bucket || '/' || key AS path, min(received_at) AS first_received_at,
+  count(*) AS notifications
+FROM keyed WHERE starts_with(key, 'raw/ibov/') AND ends_with(key, '.parquet')
+GROUP BY 1, 2
+"""
+
+RAW_FEED_RECONCILE_SQL = f"""
+WITH {_REFINED}, {_LATEST},
+raw AS (
+  SELECT ticker, Datetime, count(*) AS raw_rows, count(DISTINCT (Open, High, Low, Close, Volume)) AS versions,
+    min((Open, High, Low, Close, Volume)) AS r
+  FROM tagged WHERE ticker <> 'UNKNOWN_TICKER' GROUP BY 1, 2
+),
+raw_days AS (SELECT DISTINCT ticker, CAST(Datetime AS DATE) AS d FROM raw),
+fed AS (
+  SELECT left(symbol, length(symbol) - 3) AS ticker, ex AS Datetime,
+    arg_max((Open, High, Low, Close, Volume), Datetime) AS f
+  FROM hourly WHERE symbol LIKE '%.SA'
+  GROUP BY 1, 2
+),
+fed_days AS (
+  SELECT f.* FROM fed f JOIN raw_days d ON d.ticker = f.ticker AND d.d = CAST(f.Datetime AS DATE)
+),
+both_sides AS (
+  SELECT coalesce(r.ticker, f.ticker) AS ticker, coalesce(r.Datetime, f.Datetime) AS Datetime,
+    r.raw_rows, r.versions, r.r, f.f
+  FROM raw r FULL OUTER JOIN fed_days f ON r.ticker = f.ticker AND r.Datetime = f.Datetime
+)
+SELECT ticker, Datetime,
+  CASE WHEN versions > 1 THEN 'raw_conflict'
+       WHEN f IS NULL THEN 'raw_only'
+       WHEN r IS NULL THEN 'feed_only'
+       WHEN (r[1] IS NOT DISTINCT FROM f[1] OR abs(r[1] - f[1]) <= 1e-9 * greatest(abs(r[1]), abs(f[1])))
+        AND (r[2] IS NOT DISTINCT FROM f[2] OR abs(r[2] - f[2]) <= 1e-9 * greatest(abs(r[2]), abs(f[2])))
+        AND (r[3] IS NOT DISTINCT FROM f[3] OR abs(r[3] - f[3]) <= 1e-9 * greatest(abs(r[3]), abs(f[3])))
+        AND (r[4] IS NOT DISTINCT FROM f[4] OR abs(r[4] - f[4]) <= 1e-9 * greatest(abs(r[4]), abs(f[4])))
+        AND r[5] IS NOT DISTINCT FROM f[5] THEN 'match'
+       ELSE 'mismatch' END AS status,
+  coalesce(raw_rows, 0) AS raw_rows
+FROM both_sides
+"""

@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what the portfolio and ingest jobs
 return; tests run it over the landed tables and compare."""
 
+from pregao.plans.market_sql import _LATEST
+
 # Usable attempts (HTTP 200, a JSON object holding a page object) and the
 # counted attempt of every page, with its parsed fields and constituents.
 _COUNTED = """
@@ -265,3 +267,122 @@ WHERE g.gate_open <> a.gate_as_of
 PORTFOLIO_PROJECT_SQL = f"WITH {_COUNTED} SELECT cod, asset, type, part, theoricalQty FROM elements"
 
 UNIVERSE_TICKERS_SQL = f"WITH {_RUNS} SELECT run_id, ordinal, cod FROM universe"
+
+PORTFOLIO_PAGE_REQUESTS_SQL = f"""
+WITH {_COUNTED}
+SELECT p.snapshot_id, CAST(n AS INT) AS page_number, p.index_code, p.page_size,
+  to_base64(encode(printf('{{"language": "%s", "pageNumber": %d, "pageSize": %d, "index": "%s", "segment": "%s"}}',
+    m.language, n, p.page_size, p.index_code, m.segment))) AS encoded
+FROM page_one p JOIN market_indexes m USING (index_code),
+  range(1, greatest(coalesce(p.total_pages, 1), 1) + 1) r(n)
+"""
+
+SNAPSHOT_COMPLETENESS_SQL = f"""
+WITH {_COUNTED},
+snapshots AS (SELECT snapshot_id, min(index_code) AS index_code FROM portfolio_pages GROUP BY 1),
+firsts AS (
+  SELECT snapshot_id, total_pages, total_records, greatest(coalesce(total_pages, 1), 1) AS expected_pages FROM page_one
+),
+landed AS (
+  SELECT c.snapshot_id, count(*) AS usable_pages, sum(coalesce(json_array_length(c.results), 0)) AS rows,
+    list(c.page_number) AS pages
+  FROM counted c JOIN firsts f USING (snapshot_id)
+  WHERE c.page_number BETWEEN 1 AND f.expected_pages GROUP BY 1
+)
+SELECT s.snapshot_id, s.index_code, f.total_pages, f.total_records, f.expected_pages,
+  CAST(coalesce(l.usable_pages, 0) AS INT) AS usable_pages,
+  CASE WHEN f.expected_pages IS NULL THEN CAST([] AS INT[])
+       ELSE list_filter(range(1, f.expected_pages + 1), lambda n: NOT list_contains(coalesce(l.pages, []), n))
+  END AS missing_pages,
+  CAST(coalesce(l.rows, 0) AS BIGINT) AS rows,
+  f.expected_pages IS NOT NULL AND coalesce(l.usable_pages, 0) = f.expected_pages AS complete,
+  coalesce(f.expected_pages IS NOT NULL AND coalesce(l.usable_pages, 0) = f.expected_pages
+           AND coalesce(l.rows, 0) = f.total_records, false) AS count_matches
+FROM snapshots s LEFT JOIN firsts f USING (snapshot_id) LEFT JOIN landed l USING (snapshot_id)
+"""
+
+_MEMBERS = """
+members AS (SELECT index_code, data, cod FROM weights),
+index_dates AS (
+  SELECT DISTINCT index_code, data FROM members
+),
+ordered AS (
+  SELECT index_code, data,
+    lag(data) OVER (PARTITION BY index_code ORDER BY data) AS prev_data,
+    row_number() OVER (PARTITION BY index_code ORDER BY data) AS date_no,
+    max(data) OVER (PARTITION BY index_code) AS last_data
+  FROM index_dates
+)
+"""
+
+PORTFOLIO_CHANGES_SQL = f"""
+WITH {_COUNTED}, {_MEMBERS}
+SELECT o.index_code, o.data, o.prev_data,
+  coalesce((SELECT list_sort(list(m.cod)) FROM members m WHERE m.index_code = o.index_code AND m.data = o.data
+     AND m.cod NOT IN (SELECT p.cod FROM members p WHERE p.index_code = o.index_code AND p.data = o.prev_data)),
+     CAST([] AS VARCHAR[])) AS added,
+  coalesce((SELECT list_sort(list(p.cod)) FROM members p WHERE p.index_code = o.index_code AND p.data = o.prev_data
+     AND p.cod NOT IN (SELECT m.cod FROM members m WHERE m.index_code = o.index_code AND m.data = o.data)),
+     CAST([] AS VARCHAR[])) AS removed
+FROM ordered o WHERE o.prev_data IS NOT NULL
+"""
+
+CONSTITUENT_MEMBERSHIP_SPELLS_SQL = f"""
+WITH {_COUNTED}, {_MEMBERS},
+numbered AS (
+  SELECT m.index_code, m.cod, m.data, o.date_no, o.last_data,
+    o.date_no - row_number() OVER (PARTITION BY m.index_code, m.cod ORDER BY m.data) AS island
+  FROM members m JOIN ordered o USING (index_code, data)
+)
+SELECT index_code, cod, min(data) AS start_date, max(data) AS end_date, CAST(count(*) AS INT) AS dates,
+  max(data) = max(last_data) AS open_ended
+FROM numbered GROUP BY index_code, cod, island
+"""
+
+CONSTITUENT_BAR_COVERAGE_SQL = f"""
+WITH {_COUNTED},
+cods AS (SELECT DISTINCT snapshot_id, index_code, data, cod FROM snapshot),
+hourly_days AS (
+  SELECT DISTINCT symbol, CAST(timezone('America/Sao_Paulo', Datetime) AS DATE) AS trade_date
+  FROM bar_feed WHERE "interval" = '1h'
+)
+SELECT c.snapshot_id, c.index_code, c.data, CAST(count(*) AS INT) AS constituents,
+  CAST(count(h.symbol) AS INT) AS with_bars,
+  CASE WHEN count(*) > 0 THEN count(h.symbol) / count(*) END AS coverage
+FROM cods c LEFT JOIN hourly_days h ON h.symbol = c.cod || '.SA' AND h.trade_date = c.data
+GROUP BY 1, 2, 3
+"""
+
+PORTFOLIO_CONSTITUENT_BARS_SQL = f"""
+WITH {_COUNTED}, {_LATEST}
+SELECT s.snapshot_id, s.page_number, s.pos, s.cod, s.data, h.Datetime AS bar_time, h.Close AS close, h.Volume AS volume
+FROM snapshot s JOIN hourly h ON h.symbol = s.cod || '.SA' AND h.trade_date = s.data
+"""
+
+PORTFOLIO_MARKET_VALUE_SQL = f"""
+WITH {_COUNTED}, {_LATEST},
+priced AS (
+  SELECT w.index_code, w.data, w.qty, d.close,
+    w.qty IS NOT NULL AND d.close IS NOT NULL AS is_priced
+  FROM weights w LEFT JOIN daily d ON d.symbol = w.cod || '.SA' AND d.trade_date = w.data AND d.close IS NOT NULL
+)
+SELECT index_code, data, CAST(count(*) AS INT) AS constituents, CAST(count(*) FILTER (WHERE is_priced) AS INT) AS priced,
+  sum(qty * close) FILTER (WHERE is_priced) AS market_value
+FROM priced GROUP BY 1, 2
+"""
+
+RETURN_CORRELATION_PAIRS_SQL = f"""
+WITH {_COUNTED}, {_LATEST},
+last_members AS (
+  SELECT DISTINCT cod || '.SA' AS symbol FROM weights
+  WHERE index_code = 'IQBV' AND data = (SELECT max(data) FROM weights WHERE index_code = 'IQBV')
+),
+r AS (SELECT symbol, trade_date, ret FROM returns WHERE ret IS NOT NULL AND symbol IN (SELECT symbol FROM last_members)),
+pairs AS (
+  SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, a.ret AS x, b.ret AS y
+  FROM r a JOIN r b ON a.trade_date = b.trade_date AND a.symbol < b.symbol
+)
+SELECT symbol_a, symbol_b, CAST(count(*) AS INT) AS n,
+  CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS corr
+FROM pairs GROUP BY 1, 2 HAVING count(*) >= 20
+"""

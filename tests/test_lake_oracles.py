@@ -17,6 +17,9 @@ CASES = [
     ("ticker_day_vwap", lake.ticker_day_vwap, lake_sql.TICKER_DAY_VWAP_SQL),
     ("object_event_paths", lake.object_event_paths, lake_sql.OBJECT_EVENT_PATHS_SQL),
     ("notification_lag", lake.notification_lag, lake_sql.NOTIFICATION_LAG_SQL),
+    ("raw_feed_reconcile", lake.raw_feed_reconcile, lake_sql.RAW_FEED_RECONCILE_SQL),
+    ("feed_to_refined_backfill", lake.feed_to_refined_backfill, lake_sql.FEED_TO_REFINED_BACKFILL_SQL),
+    ("notified_file_refine", lake.notified_file_refine, lake_sql.NOTIFIED_FILE_REFINE_SQL),
 ]
 
 

@@ -24,6 +24,14 @@ CASES = [
     ("raw_path_manifest", ingest.raw_path_manifest, sql.RAW_PATH_MANIFEST_SQL),
     ("daily_ingest", ingest.daily_ingest, sql.DAILY_INGEST_SQL),
     ("missing_ingest_days", ingest.missing_ingest_days, sql.MISSING_INGEST_DAYS_SQL),
+    ("portfolio_page_requests", portfolio.portfolio_page_requests, sql.PORTFOLIO_PAGE_REQUESTS_SQL),
+    ("snapshot_completeness", portfolio.snapshot_completeness, sql.SNAPSHOT_COMPLETENESS_SQL),
+    ("portfolio_changes", portfolio.portfolio_changes, sql.PORTFOLIO_CHANGES_SQL),
+    ("constituent_membership_spells", portfolio.constituent_membership_spells, sql.CONSTITUENT_MEMBERSHIP_SPELLS_SQL),
+    ("constituent_bar_coverage", portfolio.constituent_bar_coverage, sql.CONSTITUENT_BAR_COVERAGE_SQL),
+    ("portfolio_constituent_bars", portfolio.portfolio_constituent_bars, sql.PORTFOLIO_CONSTITUENT_BARS_SQL),
+    ("portfolio_market_value", portfolio.portfolio_market_value, sql.PORTFOLIO_MARKET_VALUE_SQL),
+    ("return_correlation_pairs", portfolio.return_correlation_pairs, sql.RETURN_CORRELATION_PAIRS_SQL),
 ]
 
 
