@@ -61,23 +61,31 @@ def page_requests(pages: DataFrame, indexes: DataFrame) -> DataFrame:
 def fetch_outcome(pages: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Outcome of each page under the rule of ``max_attempts`` attempts.
 
-    The attempts of one page (a bounded handful) are sorted inside the group
-    and cut to the first ``max_attempts``.
+    Attempts are numbered per page in fetch order and only the first
+    ``max_attempts`` are kept; the rank filter lets Spark cut every group to
+    that many rows before the shuffle, however many attempts a page has.
     """
     ok = F.coalesce((F.col("http_status") == 200) & is_json(F.col("body")), F.lit(False))
-    attempt = F.struct("fetched_at", "fetch_id", "http_status", ok.alias("ok"))
-    grouped = pages.groupBy("snapshot_id", "page_number").agg(
-        F.slice(F.array_sort(F.collect_list(attempt)), 1, max_attempts).alias("_a")
-    )
-    first_ok = F.array_position(F.transform("_a", lambda a: a["ok"]), True).cast("int")
-    succeeded = first_ok > 0
-    deciding = F.when(succeeded, first_ok).otherwise(F.size("_a"))
-    chosen = F.element_at("_a", deciding)
-    return grouped.select(
+    order = Window.partitionBy("snapshot_id", "page_number").orderBy("fetched_at", "fetch_id")
+    counted = (
+        pages.select("snapshot_id", "page_number", "fetch_id", "http_status", ok.alias("ok"), "fetched_at")
+        .withColumn("n", F.row_number().over(order))
+        .where(F.col("n") <= max_attempts)
+    )
+    attempt = F.struct("http_status", "fetch_id")
+    decided = counted.groupBy("snapshot_id", "page_number").agg(
+        F.min(F.when(F.col("ok"), F.col("n"))).alias("_first_ok"),
+        F.max("n").alias("_last"),
+        F.min_by(attempt, F.when(F.col("ok"), F.col("n"))).alias("_ok_attempt"),
+        F.max_by(attempt, "n").alias("_last_attempt"),
+    )
+    succeeded = F.col("_first_ok").isNotNull()
+    chosen = F.when(succeeded, F.col("_ok_attempt")).otherwise(F.col("_last_attempt"))
+    return decided.select(
         "snapshot_id",
         "page_number",
         succeeded.alias("succeeded"),
-        deciding.cast("int").alias("attempts"),
+        F.coalesce("_first_ok", "_last").cast("int").alias("attempts"),
         chosen["http_status"].alias("final_status"),
         F.when(succeeded, chosen["fetch_id"]).alias("success_fetch_id"),
     )
@@ -379,31 +387,31 @@ def return_series_correlation(members: DataFrame, returns: DataFrame, min_common
     symbol has no return), so a pair's common dates are found by zipping two
     arrays position by position. The per-member table (as long as the index,
     not the data) is checkpointed, and the sorted member list and the date
-    bounds are scalar subqueries over it; every member row emits its
+    bounds are scalar subqueries over it; the arrays hold one slot per day
+    of the span, so their size is set by the calendar. Every member row emits its
     partners above it, and the pair rows are joined by key to the partner's
     array, so pairs spread over all tasks. Nothing emits one row per pair and
     date, and all arithmetic is built-in higher-order functions in the JVM.
     """
     symbols = members.select(vendor_symbol(F.col("cod")).alias("symbol")).distinct()
-    rets = returns.where(F.col("ret").isNotNull()).join(symbols, "symbol", "left_semi")
+    rets = returns.where(F.col("ret").isNotNull()).join(symbols, "symbol", "left_semi").select(
+        "symbol", "trade_date", "ret"
+    )
     per_symbol = materialize(
-        rets.groupBy("symbol").agg(
-            F.map_from_entries(F.collect_list(F.struct("trade_date", "ret"))).alias("_m"),
-            F.min("trade_date").alias("_first"),
-            F.max("trade_date").alias("_last"),
-        )
+        rets.groupBy("symbol").agg(F.min("trade_date").alias("_first"), F.max("trade_date").alias("_last"))
     )
     member_list = per_symbol.select(F.array_sort(F.collect_list("symbol"))).scalar()
     first_day = per_symbol.select(F.min("_first")).scalar()
     last_day = per_symbol.select(F.max("_last")).scalar()
+    # One row per member and calendar day, joined by key to its returns, then
+    # gathered in date order: a dense array without any per-element lookup.
+    axis = per_symbol.select("symbol", F.explode(F.sequence(first_day, last_day)).alias("trade_date"))
+    dense = axis.join(rets, ["symbol", "trade_date"], "left")
     series = (
-        per_symbol.withColumn("_days", F.sequence(first_day, last_day))
+        dense.groupBy("symbol")
+        .agg(F.array_sort(F.collect_list(F.struct("trade_date", "ret"))).alias("_s"))
         .withColumn("_members", member_list)
-        .select(
-            "symbol",
-            "_members",
-            F.transform("_days", lambda d: F.element_at("_m", d)).alias("series"),
-        )
+        .select("symbol", "_members", F.transform("_s", lambda e: e["ret"]).alias("series"))
     )
     a = series.select(
         F.col("symbol").alias("symbol_a"),
