@@ -28,7 +28,6 @@ from pregao.sources.lake import (
     read_csv,
     read_raw_zone,
     read_refined,
-    recover_partitions,
     register_refined_table,
     write_refined,
 )
