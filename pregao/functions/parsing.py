@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # d/m/yy, day and month of one or two digits, no spaces.
-_HEADER_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+_HEADER_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
 
 
 def header_date(text: Column) -> Column:
@@ -22,8 +22,8 @@ def header_date(text: Column) -> Column:
     return F.when(ok, F.try_to_date(iso, "yyyy-MM-dd"))
 
 
-_BR_DECIMAL = r"^[+-]?[0-9]{1,3}(\.[0-9]{3})*(,[0-9]+)?$|^[+-]?[0-9]+(,[0-9]+)?$"
-_BR_WHOLE = r"^[+-]?[0-9]{1,3}(\.[0-9]{3})*$|^[+-]?[0-9]+$"
+_BR_DECIMAL = r"^[+-]?[0-9]{1,3}(\.[0-9]{3})*(,[0-9]+)?\z|^[+-]?[0-9]+(,[0-9]+)?\z"
+_BR_WHOLE = r"^[+-]?[0-9]{1,3}(\.[0-9]{3})*\z|^[+-]?[0-9]+\z"
 
 
 def br_decimal(text: Column) -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 FEED_SUFFIX = ".SA"
 # The sentinel symbol whose daily bar tells that a trading day's data is out.
 SENTINEL = "QXPR4.SA"
-# Four upper-case letters, a one- or two-digit class, the exchange suffix.
-CANONICAL_SYMBOL = r"^[A-Z]{4}[0-9]{1,2}\.SA$"
+# Four upper-case letters, a one- or two-digit class, the exchange suffix,
+# as the whole text (\z, unlike $, does not accept a final line break).
+CANONICAL_SYMBOL = r"^[A-Z]{4}[0-9]{1,2}\.SA\z"
 
 
 def vendor_symbol(ticker: Column, suffix: str = FEED_SUFFIX) -> Column:

@@ -206,3 +206,14 @@ def test_fetch_raises_after_five_failures(spark):
     with pytest.raises(Exception, match="failed after 5 attempts"):
         fetch_pages(_requests(spark), down, wait_seconds=0).collect()
     assert issubclass(FetchError, RuntimeError)
+
+
+def test_trailing_line_break_is_not_whole_text(spark):
+    assert _one(spark, header_date, "4/1/25\n") is None
+    assert _one(spark, br_whole, "12\n") is None
+    bars = spark.createDataFrame(
+        [("ABCD3.SA\n", 10.0, 11.0, 9.0, 10.5, 100), ("ABCD3.SA", 10.0, 11.0, 9.0, 10.5, 100)],
+        "symbol string, Open double, High double, Low double, Close double, Volume long",
+    )
+    flagged = bars.select("symbol", feed_ops.validation_reasons().alias("r"))
+    assert {r["symbol"]: r["r"] for r in flagged.collect()} == {"ABCD3.SA\n": ["bad_symbol"], "ABCD3.SA": []}
