@@ -12,6 +12,21 @@ from pregao import schemas
 from pregao.operators.refine import require_columns
 
 
+@contextmanager
+def session_conf(spark: SparkSession, key: str, value: str):
+    """Set one session setting for the enclosed block; the previous value (or
+    its absence) is restored after."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def write_partitioned(
     df: DataFrame, root: str, partitions: tuple[str, ...] | list[str], mode: str = "append"
 ) -> None:
@@ -23,7 +38,8 @@ def write_partitioned(
     directory gets one file while adaptive execution still splits a hot
     partition across tasks. The rebalance keeps at least one task per core:
     folders are many and small, so writing them is bound by files, not bytes,
-    and must not be coalesced into a few tasks.
+    and adaptive coalescing (which packs tasks by bytes) is off for the
+    duration of the write.
     """
     if mode not in ("append", "replace"):
         raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
@@ -35,7 +51,8 @@ def write_partitioned(
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.mode("append")
-    writer.parquet(root)
+    with session_conf(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        writer.parquet(root)
 
 
 def write_refined(refined: DataFrame, root: str, mode: str = "append") -> None:
@@ -97,13 +114,8 @@ def recover_partitions(spark: SparkSession, table: str) -> None:
 def double_quoted_identifiers(spark: SparkSession):
     """Let SQL text quote identifiers with double quotes, as in
     ``SELECT * FROM "default"."t"``; the previous setting is restored after."""
-    key = "spark.sql.ansi.doubleQuotedIdentifiers"
-    before = spark.conf.get(key, "false")
-    spark.conf.set(key, "true")
-    try:
+    with session_conf(spark, "spark.sql.ansi.doubleQuotedIdentifiers", "true"):
         yield
-    finally:
-        spark.conf.set(key, before)
 
 
 def catalog_sql(spark: SparkSession, statement: str) -> DataFrame:
