@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
@@ -26,11 +27,11 @@ class TextEncoder:
     strings such as ``<|endoftext|>`` in a text are ordinary text.
 
     If the vocabulary drops white space, a text's ids are those of its words,
-    and a word that returns is encoded once: at most about ``remembered``
-    words (some 200 bytes each) are kept between calls.
+    and a word that returns is encoded once: the first ``remembered`` words
+    (some 200 bytes each) are kept between calls.
     """
 
-    def __init__(self, content: str, remembered: int = 1_500_000):
+    def __init__(self, content: str, remembered: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -55,15 +56,14 @@ class TextEncoder:
             return self._ids(texts)
         odd = {i: self._ids([t])[0] for i, t in enumerate(texts) if _SEPARATORS.search(t)}
         words = [[] if i in odd else t.split() for i, t in enumerate(texts)]
-        if len(self._known) > self._remembered:
-            self._known = {}
         new = list(set().union(*words).difference(self._known))
         for i in range(0, len(new), 8192):
             self._learn(new[i : i + 8192])
         get = self._known.__getitem__
         found = [odd[i] if i in odd else np.frombuffer(b"".join(map(get, w)), self.dtype) for i, w in enumerate(words)]
+        full = len(self._known) > self._remembered
         for w in new:
-            if len(w) > _LONG:
+            if full or len(w) > _LONG:
                 del self._known[w]
         return found
 
@@ -76,6 +76,13 @@ class TextEncoder:
             start = end + 1
 
 
+@lru_cache(1)
+def text_encoder(content: str) -> TextEncoder:
+    """The encoder of this process, with the words that earlier tasks met."""
+    return TextEncoder(content)
+
+
+@lru_cache(1)
 def byte_level_encoding(content: str, pattern: str):
     """A ``tiktoken`` encoding with the ids of a byte-level ``tokenizers``
     file, which it finds several times faster. Such a file writes each byte

@@ -31,14 +31,12 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int = 2, size: int =
     piece that holds the end id. Repeated rows give repeated pieces.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    loaded = []
 
     def cut(texts: pa.Array) -> pa.Array:
-        if not loaded:
-            loaded.append(byte_level_encoding(shared.value, BYTE_LEVEL_PATTERN))
+        encoding = byte_level_encoding(shared.value, BYTE_LEVEL_PATTERN)
         rows = []
         for x in texts:
-            ids = np.array([*loaded[0].encode_ordinary(x.as_py() or ""), end_id], "<u4")
+            ids = np.array([*encoding.encode_ordinary(x.as_py() or ""), end_id], "<u4")
             first = (len(ids) - 1) % size + 1
             edges = [0, *range(first, len(ids) + 1, size)]
             rows.append([(i, a, b - a, crc32(ids[a:b])) for i, (a, b) in enumerate(zip(edges, edges[1:]))])

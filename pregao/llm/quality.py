@@ -8,6 +8,7 @@ bytes. Shouting, symbol noise, word lists and repetition leave these bands.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,14 @@ def fertility(text: str, ids: list[int], is_byte: np.ndarray) -> tuple[int, floa
     return len(ids), len(text) / len(ids), float(share[is_byte[found]].sum()), float(-(share * np.log2(share)).sum())
 
 
+@lru_cache(1)
+def _pieces(model: bytes):
+    import sentencepiece
+
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+    return pieces, np.array([pieces.is_byte(i) for i in range(pieces.get_piece_size())])
+
+
 def measured(docs: DataFrame, model: bytes, column: str) -> DataFrame:
     """``docs`` with a struct ``column`` of word counts and vocabulary fit.
 
@@ -81,18 +90,13 @@ def measured(docs: DataFrame, model: bytes, column: str) -> DataFrame:
     as empty: its counts are 0 and its ratios null.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    loaded = []
 
     def measure(texts: pa.Array) -> pa.Array:
-        if not loaded:
-            import sentencepiece
-
-            pieces = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
-            loaded.extend([pieces, np.array([pieces.is_byte(i) for i in range(pieces.get_piece_size())])])
+        pieces, is_byte = _pieces(shared.value)
         rows = []
         for x in texts:
             text = x.as_py() or ""
-            rows.append(text_counts(text) + fertility(text, loaded[0].encode(text, num_threads=1), loaded[1]))
+            rows.append(text_counts(text) + fertility(text, pieces.encode(text, num_threads=1), is_byte))
         columns = list(zip(*rows)) or [[]] * len(MEASURES)
         return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, MEASURES)], fields=list(MEASURES))
 

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pregao.llm.encoding import TextEncoder
+from pregao.llm.encoding import text_encoder
 from pregao.llm.tables import stored
 
 SKIPPABLE = 0x184D2A5E
@@ -104,7 +104,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     fs.FileSystem.from_uri(folder)[0].create_dir(local, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(shared.value)
+        encoder = text_encoder(shared.value)
         end = np.array([end_id], encoder.dtype)
 
         def documents():
