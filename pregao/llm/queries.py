@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm import near_duplicates, packing, quality, token_files
+from pregao.llm import near_duplicates, packing, quality, repeats, token_files
 from pregao.llm.encoding import vocabulary
 from pregao.llm.tables import corpus
 from pregao.session import work_dir
@@ -42,3 +42,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicates.duplicate_groups(corpus(spark, data_dir), 3, 85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    return repeats.digests(repeats.without_repeats(corpus(spark, data_dir)))
