@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm import near_duplicates, packing, quality, repeats, token_files
+from pregao.llm import credentials, near_duplicates, packing, private_data, quality, repeats, token_files
 from pregao.llm.encoding import vocabulary
 from pregao.llm.tables import corpus
 from pregao.session import work_dir
@@ -47,3 +47,26 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of earlier ones."""
     return repeats.digests(repeats.without_repeats(corpus(spark, data_dir)))
+
+
+def _span_columns(spans: str, base: tuple[str, ...]) -> list:
+    """Counts per kind of ``base``, a digest of those spans, and all spans."""
+
+    def joined(found):
+        return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform(spans, lambda s: s["kind"])
+    counts = [(F.size(spans) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in base]
+    own = F.filter(spans, lambda s: s["kind"].isin(*base))
+    return [*counts, F.sha2(joined(own), 256).alias("base_sha256"), joined(F.col(spans)).alias("spans")]
+
+
+def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    found, name = private_data.with_spans(corpus(spark, data_dir), ["doc_id"])
+    return found.select("doc_id", *_span_columns(name, private_data.BASE))
+
+
+def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document."""
+    return credentials.secret_spans(corpus(spark, data_dir)).select("doc_id", *_span_columns("spans", credentials.BASE))
