@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm import credentials, near_duplicates, packing, private_data, quality, repeats, token_files
+from pregao.llm import credentials, near_duplicates, neighbours, packing, private_data, quality, repeats, token_files
 from pregao.llm.encoding import vocabulary
 from pregao.llm.tables import corpus
 from pregao.session import work_dir
@@ -70,3 +70,8 @@ def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document."""
     return credentials.secret_spans(corpus(spark, data_dir)).select("doc_id", *_span_columns("spans", credentials.BASE))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest others of every twentieth vector."""
+    return neighbours.nearest(corpus(spark, data_dir, "embeddings"))
