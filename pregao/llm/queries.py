@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm import credentials, near_duplicates, neighbours, packing, private_data, quality, repeats, token_files
+from pregao.llm import (
+    credentials,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    private_data,
+    pseudo_likelihood,
+    quality,
+    repeats,
+    token_files,
+)
 from pregao.llm.encoding import vocabulary
 from pregao.llm.tables import corpus
 from pregao.session import work_dir
@@ -75,3 +86,15 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest others of every twentieth vector."""
     return neighbours.nearest(corpus(spark, data_dir, "embeddings"))
+
+
+def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a model of the corpus predicts each document's words."""
+    docs = corpus(spark, data_dir)
+    return pseudo_likelihood.scored(docs, pseudo_likelihood.fit(docs))
+
+
+def mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's sampling probability and draw."""
+    rows, name = mixing.mixed(corpus(spark, data_dir), ["doc_id"])
+    return rows.select("doc_id", *[F.col(name)[c].alias(c) for c in ("source", "lang", "topic", "tokens", "factor", "probability", "kept")])
