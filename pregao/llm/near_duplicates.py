@@ -11,14 +11,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pregao.llm.components import connected
 from pregao.llm.tables import stored
 
-#: 24 bands of 5 minima miss a pair of similarity 0.85 once in a million times.
-BANDS, ROWS = 24, 5
+#: 44 bands of 8 minima miss a pair of similarity 0.85 once in a million times,
+#: one of 0.8 three times in ten thousand.
+BANDS, ROWS = 44, 8
 MINIMA = BANDS * ROWS
 #: Low bits kept of each minimum; 64-bit words hold them for 32 minima each.
 BITS = 2
@@ -122,6 +123,34 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     return joined.withColumn("same", similar("text_a", "text_b")).filter("same").select("a", "b")
 
 
+def _sharing_rare(marked: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (``a, b``) of different parts that may be similar, one of them
+    ``apart``, among the documents ``marked`` (``doc_id, part, apart``).
+
+    Two sets of the wanted similarity share one of their rarest shingles, if
+    each set's rarest are one more than it may miss. Copies with many changes of
+    their own have only shingles there that nobody shares.
+    """
+    cut = F.arrow_udf(
+        lambda texts: pa.array([_signed(shingles(x.as_py(), width)) for x in texts], pa.list_(pa.int64())), "array<long>"
+    )
+    texts = docs.select("doc_id", "text").join(marked, "doc_id").withColumn("all", cut("text"))
+    found = stored(texts.select("doc_id", "part", "apart", F.size("all").alias("size"), F.explode("all").alias("shingle")), "shingles")
+    shared = found.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
+    own = Window.partitionBy("doc_id")
+    missed = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    rare = (
+        found.join(shared, "shingle")
+        .withColumn("alone", F.col("size") - F.count("*").over(own))
+        .withColumn("rank", F.row_number().over(own.orderBy("n", "shingle")))
+        .filter(F.col("rank") + F.col("alone") <= missed)
+        .select("shingle", "doc_id", "part", "apart")
+    )
+    a, b = (rare.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "part", "apart")]) for x in "xy")
+    pairs = a.filter("apart_x").join(b, "shingle").filter("part_x != part_y AND (NOT apart_y OR doc_id_x < doc_id_y)")
+    return pairs.select(F.least("doc_id_x", "doc_id_y").alias("a"), F.greatest("doc_id_x", "doc_id_y").alias("b")).distinct()
+
+
 def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every document.
 
@@ -131,9 +160,11 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     hold no word are linked with nothing. Rows that share a ``doc_id`` are one
     document; a null ``doc_id`` is linked with nothing and kept.
 
-    In each bucket all classes are compared with the first one. Only if that
-    leaves parts of a bucket apart are these compared with the rest, so a large
-    group of copies costs as many comparisons as it has members.
+    In each bucket all classes are compared with the one that shares buckets
+    with most others: in a group of copies that is the text nearest to all. Only
+    if that leaves parts of a bucket apart are these compared with texts that
+    share one of their rarest shingles. So a large group costs few comparisons
+    for each member.
     """
     sign = F.arrow_udf(lambda texts: _signature(texts, width), "size long, content array<long>, bands array<long>, bits array<long>")
     signed = stored(docs.select(F.col("doc_id").cast("long"), F.inline(F.array(sign("text")))), "signatures")
@@ -143,19 +174,24 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         "classes",
     )
     members = classes.select("doc_id", F.explode("bands").alias("key"))
-    firsts = members.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    buckets = stored(members.join(firsts, "key"), "buckets")
+    several = members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    buckets = stored(members.join(several, "key"), "buckets")
+    company = buckets.groupBy("doc_id").agg(F.sum("n").alias("company"))
+    hubs = buckets.join(company, "doc_id").groupBy("key").agg(F.max_by("doc_id", F.col("company") + F.pmod("doc_id", F.lit(997)) / 1000).alias("first"))
+    buckets = stored(buckets.drop("n").join(hubs, "key"), "buckets")
 
     marks = classes.select("doc_id", "size", "bits")
     known = [marks.select(*[F.col(c).alias(f"{c}_{side}") for c in marks.columns]) for side in "ab"]
-    slack = 5 * (0.25 / MINIMA) ** 0.5
+    agree = percent / 100 + (1 - percent / 100) * 0.5**BITS
+    slack = 5 * (agree * (1 - agree) / MINIMA) ** 0.5 / (1 - 0.5**BITS)
 
     def possible(pairs: DataFrame) -> DataFrame:
         near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
         both = pairs.join(known[0], F.col("a") == F.col("doc_id_a")).join(known[1], F.col("b") == F.col("doc_id_b"))
         return both.filter(near & (estimated(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - slack)).select("a", "b")
 
-    first_pairs = buckets.filter("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
+    ends = [F.least("first", "doc_id").alias("a"), F.greatest("first", "doc_id").alias("b")]
+    first_pairs = buckets.filter("doc_id != first").select(*ends).distinct()
     links = stored(_confirmed(possible(first_pairs), docs, width, percent), "confirmed")
     parts = connected(links)
 
@@ -164,10 +200,10 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         buckets.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "first", "doc_id", part.alias("part")), "placed"
     )
     main = placed.filter("doc_id = first").select("key", F.col("part").alias("main"))
-    apart = placed.join(main, "key").filter("part != main").select("key", F.col("doc_id").alias("b"), F.col("part").alias("part_b"))
-    rest = placed.filter("doc_id != first").select("key", F.col("doc_id").alias("a"), "part")
-    others = apart.join(rest, "key").filter("part != part_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = stored(_confirmed(possible(others), docs, width, percent), "confirmed")
+    torn = placed.join(main, "key").withColumn("apart", F.col("part") != F.col("main"))
+    open_keys = torn.filter("apart").select("key").distinct()
+    unsettled = torn.join(open_keys, "key", "left_semi").groupBy("doc_id", "part").agg(F.max("apart").alias("apart"))
+    more = stored(_confirmed(possible(_sharing_rare(unsettled, docs, width, percent)), docs, width, percent), "confirmed")
     if more.limit(1).count():
         parts = connected(links.union(more))
 
