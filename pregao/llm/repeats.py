@@ -6,7 +6,7 @@ and buckets of depth ``2d`` are named by those of depth ``d`` at a position and
 ``d`` bytes later: each refinement reuses the last. Sorting one bucket out by
 later ones is needed only where a bucket holds several documents:
 
-1. Every run of 50 bytes holds 35 positions of depth 16, and the one with the
+1. Every run of 50 bytes holds 27 positions of depth 24, and the one with the
    least name speaks for it. Positions that speak alone in their bucket end here.
 2. The rest are refined by the bucket of their whole surroundings, all runs
    they speak for. Most copies agree there.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pregao.llm.tables import stored
 
-LENGTH, DEPTH = 50, 16
+LENGTH, DEPTH = 50, 24
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -35,17 +35,18 @@ def _refined(now: np.ndarray, later: np.ndarray) -> np.ndarray:
 def buckets(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Names of the buckets of depth ``DEPTH`` and ``LENGTH`` at each position."""
     names = _refined(np.frombuffer(text, np.uint8).astype(np.uint64), np.uint64(1))
-    depth, short = 1, names
+    depth = 1
     while 2 * depth <= LENGTH:
+        if depth < DEPTH <= 2 * depth:
+            short = _refined(names[: len(names) - (DEPTH - depth)], names[DEPTH - depth :])
         names = _refined(names[:-depth], names[depth:])
         depth *= 2
-        if depth == DEPTH:
-            short = names
     return short, _refined(names[: len(names) - (LENGTH - depth)], names[LENGTH - depth :])
 
 
 def speakers(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each position that speaks: its bucket's name, that of its
+    """For each position that speaks: its bucket's name cut to 31 bits (buckets
+    that share it are only looked at together), the whole name of its
     surroundings, the first run it speaks for, and how many runs."""
     if len(text) < LENGTH:
         return (np.zeros(0, np.uint64),) * 4
@@ -61,7 +62,7 @@ def speakers(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
     last = np.concatenate([first[1:], [len(at)]]) - 1
     around = _refined(_refined(full[first], full[last]), (last - first).astype(np.uint64))
-    return short[at[first]], around, first, last - first + 1
+    return short[at[first]] >> np.uint64(33), around, first, last - first + 1
 
 
 def _lists(rows: list[tuple], kinds: list[tuple[str, pa.DataType]]) -> pa.Array:
@@ -74,7 +75,7 @@ def _lists(rows: list[tuple], kinds: list[tuple[str, pa.DataType]]) -> pa.Array:
 
 
 def _speak(texts: pa.Array) -> pa.Array:
-    kinds = [("name", pa.int64()), ("around", pa.int64()), ("first", pa.int32()), ("runs", pa.int32())]
+    kinds = [("name", pa.int32()), ("around", pa.int64()), ("first", pa.int32()), ("runs", pa.int32())]
     return _lists([speakers(x.as_buffer().to_pybytes() if x.is_valid else b"") for x in texts], kinds)
 
 
@@ -131,12 +132,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     what repeats elsewhere goes at the same places of each.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    speak = F.arrow_udf(_speak, "array<struct<name:long,around:long,first:int,runs:int>>")
+    speak = F.arrow_udf(_speak, "array<struct<name:int,around:long,first:int,runs:int>>")
     positions = texts.filter("doc_id IS NOT NULL").select("doc_id", F.inline(speak("text")))
 
-    short = F.shiftright("name", 32).cast("int").alias("short")
-    several = positions.groupBy(short).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    shared = stored(positions.withColumn("short", short).join(several.select("short"), "short").drop("short"), "shared")
+    dealt = positions.repartition("name")
+    several = dealt.groupBy("name").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
+    shared = stored(dealt.join(several.select("name"), "name"), "shared")
 
     origins = stored(shared.groupBy("name", "around").agg(F.min("doc_id").alias("origin")), "origins")
     copied = shared.join(origins, ["name", "around"]).filter("origin < doc_id").select("doc_id", "first", "runs")
