@@ -21,9 +21,9 @@ def decode_path(path: Column) -> Column:
 
 def decode_key(key: Column) -> Column:
     """Decode an object key as notifications send it: '+' is a space, then
-    percent-escapes are UTF-8. A malformed escape gives null instead of
-    failing the job, so one bad notification cannot stop a stream."""
-    return F.try_url_decode(key)
+    percent-escapes are UTF-8. A '%' that starts no escape stays as it is, so
+    no notification is lost to it."""
+    return F.try_url_decode(F.regexp_replace(key, r"%(?![0-9A-Fa-f]{2})", "%25"))
 
 
 def path_bucket(decoded: Column) -> Column:
@@ -35,6 +35,13 @@ def refined_root(bucket: Column) -> Column:
     return F.concat(F.lit("s3://"), bucket, F.lit("/" + REFINED_DIR))
 
 
+def below_root(decoded: Column, root: str) -> Column:
+    """A file's location as if the lake's ``root`` were a bucket, whatever the
+    depth of the folder that holds the lake."""
+    folder = root.split(":", 1)[-1].strip("/")
+    return F.concat(F.lit("s3://lake/"), F.substring_index(decoded, f"{folder}/", -1))
+
+
 def path_ticker(decoded: Column) -> Column:
     """Ticker directory of a raw file: segment 5 (``s3:``, empty, bucket, raw,
     zone, TICKER, ...) without a leading ``codigo_acao=``.

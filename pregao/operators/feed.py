@@ -123,7 +123,7 @@ def daily_returns(daily: DataFrame) -> DataFrame:
         "trade_date",
         "close",
         F.lag("trade_date").over(w).alias("prev_trade_date"),
-        (F.col("close") / prev_close - F.lit(1.0)).alias("ret"),
+        (F.try_divide("close", prev_close) - F.lit(1.0)).alias("ret"),
     )
 
 
@@ -302,7 +302,8 @@ def validate(feed: DataFrame) -> DataFrame:
 
 
 def _close(a: Column, b: Column, rel: float) -> Column:
-    return a.eqNullSafe(b) | (F.abs(a - b) <= F.lit(rel) * F.greatest(F.abs(a), F.abs(b)))
+    near = F.abs(a - b) <= F.lit(rel) * F.greatest(F.abs(a), F.abs(b))
+    return a.eqNullSafe(b) | F.coalesce(near, F.lit(False))
 
 
 def _diff_fields(fields: list[tuple[str, Column]]) -> Column:

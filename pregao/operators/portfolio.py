@@ -214,7 +214,7 @@ def snapshot(pages: DataFrame, counted: DataFrame, status: DataFrame | None = No
     accepted = status.where("accepted").select("snapshot_id", "data")
     first = _page_one(counted).select("snapshot_id", F.col("total_pages").alias("_tp"))
     within = counted.join(first, "snapshot_id").where(
-        F.col("page_number") <= F.greatest(F.coalesce("_tp", F.lit(1)), F.lit(1))
+        F.col("page_number").between(1, F.greatest(F.coalesce("_tp", F.lit(1)), F.lit(1)))
     )
     rows = flatten(within.join(accepted, "snapshot_id", "left_semi"))
     return rows.join(accepted, "snapshot_id").select(
@@ -457,7 +457,8 @@ def run_page_one(pages: DataFrame) -> DataFrame:
     best = attempts.groupBy("run_id").agg(
         F.max_by(F.struct("fetch_id", "snapshot_id", "body"), F.struct("fetched_at", "fetch_id")).alias("_b")
     )
-    return parse_pages(best.select("run_id", "_b.*")).select("run_id", "snapshot_id", "fetch_id", "results")
+    results = F.from_json("_b.body", schemas.PAGE_BODY)["results"]
+    return best.select("run_id", "_b.snapshot_id", "_b.fetch_id", results.alias("results"))
 
 
 def run_universe(runs: DataFrame, page_one: DataFrame) -> DataFrame:

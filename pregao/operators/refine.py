@@ -75,17 +75,18 @@ def project_refined(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return df.select(*cols, *(extra or []))
 
 
-def refine(raw: DataFrame, keep_source: bool = False) -> DataFrame:
+def refine(raw: DataFrame, keep_source: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Refine raw bars, one output row per input row.
 
     The steps are separate functions (lower-case names, drop the index
     column, rename, tag the ticker from ``file_path``, project), and Spark
     collapses them into one projection. Partition keys come from the bar's
-    own time. Nothing is cleaned: repeats and nulls pass through.
+    own time. Nothing is cleaned: repeats and nulls pass through. Columns named
+    in ``extra`` are kept.
     """
     require_columns(raw, ("file_path",) + schemas.RAW_REQUIRED_COLUMNS)
     steps = tag_ticker(rename_columns(drop_index_column(lowercase_columns(raw))))
-    return project_refined(steps, extra=["file_path"] if keep_source else [])
+    return project_refined(steps, extra=[*(["file_path"] if keep_source else []), *extra])
 
 
 def refine_tagged(bars: DataFrame, extra: list[str] | None = None) -> DataFrame:

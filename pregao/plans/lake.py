@@ -31,7 +31,7 @@ from pregao.sources.lake import (
     register_refined_table,
     write_refined,
 )
-from pregao.sources.tables import read_table
+from pregao.sources.tables import read_table, table_path
 
 # The ticker-day looked up by default: present in the raw zone at every scale.
 LOOKUP = ("ELBL3", "2025", "03", "05")
@@ -57,6 +57,7 @@ GROUP BY ano, mes, dia, codigo_acao
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    ops.require_columns(spark.read.parquet(table_path(data_dir, "raw_bars")), schemas.RAW_REQUIRED_COLUMNS)
     return read_table(spark, data_dir, "raw_bars")
 
 
@@ -168,7 +169,10 @@ def feed_to_refined_backfill(
     latest hourly bars, replacing those partitions only."""
     first, last = days
     root = refined_root or work_dir(spark, "refined")
-    hourly = feed_ops.latest_hourly(read_table(spark, data_dir, "bar_feed"))
+    feed = read_table(spark, data_dir, "bar_feed")
+    # A day more on either side covers every zone; the exact test follows below.
+    near = [F.lit(_dt.datetime.combine(d, _dt.time(), _dt.timezone.utc)) for d in (first - _dt.timedelta(1), last + _dt.timedelta(2))]
+    hourly = feed_ops.latest_hourly(feed.where(F.col("Datetime").between(*near)))
     bars = hourly.where(F.col("symbol").endswith(FEED_SUFFIX) & F.col("trade_date").between(F.lit(first), F.lit(last)))
     as_raw = bars.select(
         F.col("exchange_time").alias("Datetime"),

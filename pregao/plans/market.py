@@ -97,8 +97,9 @@ def bar_validation_quarantine(spark: SparkSession, data_dir: str, out_dir: str |
     root = out_dir or work_dir(spark, "validation")
     checked = ops.validate(_feed(spark, data_dir))
     status = F.when(F.size("reasons") == 0, "clean").otherwise("quarantine")
-    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(root)
-    quarantine = spark.read.parquet(f"{root}/status=quarantine")
+    checked = checked.withColumn("status", status)
+    checked.write.mode("overwrite").partitionBy("status").parquet(root)
+    quarantine = spark.read.schema(checked.schema).parquet(root).where("status = 'quarantine'")
     return quarantine.select("symbol", "interval", "Datetime", "fetched_at", "reasons")
 
 

@@ -228,10 +228,10 @@ pairs AS (
 ),
 checked AS (
   SELECT *, list_filter([
-      CASE WHEN NOT (d_close IS NOT DISTINCT FROM close OR abs(d_close - close) <= 1e-9 * greatest(abs(d_close), abs(close))) THEN 'close' END,
-      CASE WHEN NOT (d_high IS NOT DISTINCT FROM high OR abs(d_high - high) <= 1e-9 * greatest(abs(d_high), abs(high))) THEN 'high' END,
-      CASE WHEN NOT (d_low IS NOT DISTINCT FROM low OR abs(d_low - low) <= 1e-9 * greatest(abs(d_low), abs(low))) THEN 'low' END,
-      CASE WHEN NOT (d_open IS NOT DISTINCT FROM open OR abs(d_open - open) <= 1e-9 * greatest(abs(d_open), abs(open))) THEN 'open' END,
+      CASE WHEN NOT (d_close IS NOT DISTINCT FROM close OR coalesce(abs(d_close - close) <= 1e-9 * greatest(abs(d_close), abs(close)), false)) THEN 'close' END,
+      CASE WHEN NOT (d_high IS NOT DISTINCT FROM high OR coalesce(abs(d_high - high) <= 1e-9 * greatest(abs(d_high), abs(high)), false)) THEN 'high' END,
+      CASE WHEN NOT (d_low IS NOT DISTINCT FROM low OR coalesce(abs(d_low - low) <= 1e-9 * greatest(abs(d_low), abs(low)), false)) THEN 'low' END,
+      CASE WHEN NOT (d_open IS NOT DISTINCT FROM open OR coalesce(abs(d_open - open) <= 1e-9 * greatest(abs(d_open), abs(open)), false)) THEN 'open' END,
       CASE WHEN d_volume IS DISTINCT FROM volume THEN 'volume' END
     ], lambda x: x IS NOT NULL) AS diffs
   FROM pairs

@@ -10,6 +10,8 @@ retried task repeats its requests.
 
 from __future__ import annotations
 
+import http.client
+import json
 import time
 import urllib.error
 import urllib.request
@@ -49,14 +51,22 @@ def http_transport(base_url: str, timeout: float = 30.0) -> Transport:
     return get
 
 
+def _is_json(body: str | None) -> bool:
+    try:
+        json.loads(body or "")
+    except ValueError:
+        return False
+    return True
+
+
 def _fetch_one(row: dict, transport: Transport, attempts: int, wait_seconds: float, fail: bool) -> tuple:
     status, body = None, None
     for attempt in range(1, attempts + 1):
         try:
             status, body = transport(row, attempt)
-        except OSError:
+        except (OSError, http.client.HTTPException):
             status, body = None, None
-        if status == 200:
+        if status == 200 and _is_json(body):
             return attempt, status, body
         if attempt < attempts and wait_seconds > 0:
             time.sleep(wait_seconds)

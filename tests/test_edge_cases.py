@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from pregao import schemas
 from pregao.functions.parsing import br_decimal, br_whole, header_date
-from pregao.functions.paths import UNKNOWN_TICKER, decode_path, path_ticker
+from pregao.functions.paths import UNKNOWN_TICKER, below_root, decode_key, decode_path, path_ticker
 from pregao.functions.timefns import exchange_time, local_date
 from pregao.operators import feed as feed_ops
 from pregao.operators import refine as refine_ops
 from pregao.operators.events import event_paths
 from pregao.sources.feeds import FetchError, fetch_pages
 from pregao.sources.lake import read_raw_zone, read_refined, write_refined
+from pregao.streaming import jobs as stream_jobs
 
 UTC = dt.timezone.utc
 
@@ -149,7 +150,7 @@ def test_raw_zone_reader_needs_close(spark):
     bars.write.parquet(os.path.join(root, "raw", "ibov", "ALOS3", "ano=2025", "mes=10", "dia=14"))
     got = read_raw_zone(spark, root)
     assert got.count() == 3
-    assert got.select(path_ticker(decode_path(F.col("file_path")))).distinct().first()[0] == "ALOS3"
+    assert got.select(path_ticker(below_root(decode_path(F.col("file_path")), root))).distinct().first()[0] == "ALOS3"
     broken = tempfile.mkdtemp(prefix="raw-")
     bars.drop("Close").write.parquet(os.path.join(broken, "raw", "ibov", "ALOS3"))
     with pytest.raises(refine_ops.MissingColumnError):
@@ -217,3 +218,36 @@ def test_trailing_line_break_is_not_whole_text(spark):
     )
     flagged = bars.select("symbol", feed_ops.validation_reasons().alias("r"))
     assert {r["symbol"]: r["r"] for r in flagged.collect()} == {"ABCD3.SA\n": ["bad_symbol"], "ABCD3.SA": []}
+
+
+def test_streams_with_their_own_checkpoints_share_a_zone(spark):
+    """Two inputs for the same partitions both stay, and a repeat adds nothing."""
+    root, work = tempfile.mkdtemp(prefix="refined-"), tempfile.mkdtemp(prefix="stream-")
+    rows = _raw_rows(spark)
+    for name in ("a", "b"):
+        rows.write.parquet(f"{work}/{name}")
+    for checkpoint, name in (("1", "a"), ("2", "b"), ("3", "a")):
+        stream_jobs.stream_refine(spark, f"{work}/{name}", root, f"{work}/checkpoint-{checkpoint}")
+    assert read_refined(spark, root).count() == 2 * rows.count()
+
+
+def test_reconcile_names_a_price_missing_on_one_side(spark):
+    t = dt.datetime(2025, 10, 14, 13, tzinfo=UTC)
+    day = dt.datetime(2025, 10, 14, 3, tzinfo=UTC)
+    feed = spark.createDataFrame(
+        [("ABCD3.SA", "1h", t, 2.0, 3.0, 1.0, 2.0, 5, t), ("ABCD3.SA", "1d", day, None, 3.0, 1.0, 2.0, 5, t)], schemas.BAR_FEED
+    )
+    row = feed_ops.daily_bar_reconcile(feed).first()
+    assert (row.status, row.diffs) == ("mismatch", ["close"])
+
+
+def test_return_after_a_zero_close_is_null(spark):
+    daily = spark.createDataFrame(
+        [("ABCD3", dt.date(2025, 1, 2), 0.0), ("ABCD3", dt.date(2025, 1, 3), 2.0)], "symbol string, trade_date date, close double"
+    )
+    assert [r.ret for r in feed_ops.daily_returns(daily).orderBy("trade_date").collect()] == [None, None]
+
+
+def test_key_with_a_stray_percent_is_kept(spark):
+    keys = spark.createDataFrame([("a%zz/b%3D1+c",)], "key string")
+    assert keys.select(decode_key(F.col("key"))).first()[0] == "a%zz/b=1 c"
