@@ -10,7 +10,9 @@ later ones is needed only where a bucket holds several documents:
    least name speaks for it. Positions that speak alone in their bucket end here.
 2. The rest are refined by the bucket of their whole surroundings, all runs
    they speak for. Most copies agree there.
-3. Surroundings that only partly agree are refined to runs of 50 bytes.
+3. Surroundings that only partly agree are cut into groups of five runs, which
+   are dealt with in the same way by the 46 bytes that a group's runs share, and
+   what is open after that into single runs.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 from pregao.llm.tables import stored
 
 LENGTH, DEPTH = 50, 24
+#: Runs in a group, one refinement after another. The last must be 1.
+GROUPS = (5, 1)
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -32,25 +36,30 @@ def _refined(now: np.ndarray, later: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def buckets(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Names of the buckets of depth ``DEPTH`` and ``LENGTH`` at each position."""
-    names = _refined(np.frombuffer(text, np.uint8).astype(np.uint64), np.uint64(1))
-    depth = 1
-    while 2 * depth <= LENGTH:
-        if depth < DEPTH <= 2 * depth:
-            short = _refined(names[: len(names) - (DEPTH - depth)], names[DEPTH - depth :])
-        names = _refined(names[:-depth], names[depth:])
-        depth *= 2
-    return short, _refined(names[: len(names) - (LENGTH - depth)], names[LENGTH - depth :])
+def buckets(text: bytes, *depths: int) -> list[np.ndarray]:
+    """Names of the buckets of each of the ``depths`` (rising) at each position."""
+    names, depth, found = _refined(np.frombuffer(text, np.uint8).astype(np.uint64), np.uint64(1)), 1, []
+    for wanted in depths:
+        while 2 * depth <= wanted:
+            names = _refined(names[:-depth], names[depth:])
+            depth *= 2
+        found.append(_refined(names[: len(names) - (wanted - depth)], names[wanted - depth :]))
+    return found
 
 
-def speakers(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _around(full: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Names of the stretches from the runs ``first`` to the runs ``last``."""
+    return _refined(_refined(full[first], full[last]), (last - first).astype(np.uint64))
+
+
+def speakers(text: bytes) -> tuple[np.ndarray, ...]:
     """For each position that speaks: its bucket's name cut to 31 bits (buckets
     that share it are only looked at together), the whole name of its
-    surroundings, the first run it speaks for, and how many runs."""
+    surroundings, the first run it speaks for, how many runs, and its distance
+    from the first."""
     if len(text) < LENGTH:
-        return (np.zeros(0, np.uint64),) * 4
-    short, full = buckets(text)
+        return (np.zeros(0, np.uint64),) * 5
+    short, full = buckets(text, DEPTH, LENGTH)
     least = (short & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(short), dtype=np.uint64)
     width, span = 1, LENGTH - DEPTH + 1
     while 2 * width <= span:
@@ -61,8 +70,29 @@ def speakers(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
     last = np.concatenate([first[1:], [len(at)]]) - 1
-    around = _refined(_refined(full[first], full[last]), (last - first).astype(np.uint64))
-    return short[at[first]] >> np.uint64(33), around, first, last - first + 1
+    return short[at[first]] >> np.uint64(33), _around(full, first, last), first, last - first + 1, at[first] - first
+
+
+def grouped(text: bytes, first: np.ndarray, runs: np.ndarray, ahead: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """The runs of some speakers in groups of up to ``size``, described as
+    ``speakers`` does. Groups are counted from the speaker, so that equal runs
+    are in equal groups; a group's name is that of the bytes all its runs share."""
+    if len(text) < LENGTH or not len(first):
+        return (np.zeros(0, np.uint64),) * 5
+    short, full = buckets(text, LENGTH - size + 1, LENGTH)
+    speaker = np.repeat(first + ahead, runs)
+    run = np.arange(len(speaker)) - np.repeat(np.cumsum(runs) - runs - first, runs)
+    inside = run < len(full)
+    speaker, run = speaker[inside], run[inside]
+    group = speaker - (speaker - run) // size * size
+    starts = np.flatnonzero(np.concatenate([[True], (group[1:] != group[:-1]) | (speaker[1:] != speaker[:-1])]))
+    ends = np.concatenate([starts[1:], [len(run)]]) - 1
+    a, b = run[starts], run[ends]
+    return short[group[starts]], _around(full, a, b), a, b - a + 1, speaker[starts] - a
+
+
+_KINDS = [("name", pa.int64()), ("around", pa.int64()), ("first", pa.int32()), ("runs", pa.int32()), ("ahead", pa.int32())]
+_DDL = "array<struct<name:long,around:long,first:int,runs:int,ahead:int>>"
 
 
 def _lists(rows: list[tuple], kinds: list[tuple[str, pa.DataType]]) -> pa.Array:
@@ -75,8 +105,7 @@ def _lists(rows: list[tuple], kinds: list[tuple[str, pa.DataType]]) -> pa.Array:
 
 
 def _speak(texts: pa.Array) -> pa.Array:
-    kinds = [("name", pa.int32()), ("around", pa.int64()), ("first", pa.int32()), ("runs", pa.int32())]
-    return _lists([speakers(x.as_buffer().to_pybytes() if x.is_valid else b"") for x in texts], kinds)
+    return _lists([speakers(x.as_buffer().to_pybytes() if x.is_valid else b"") for x in texts], _KINDS)
 
 
 def _pressed(texts: pa.Array) -> pa.Array:
@@ -93,14 +122,12 @@ def _plain(data: pa.Array):
     return (plain.decompress(x.as_py()) for x in data)
 
 
-def _runs(data: pa.Array, places: pa.Array) -> pa.Array:
+def _grouped(data: pa.Array, places: pa.Array, size: int) -> pa.Array:
     rows = []
-    for text, at in zip(_plain(data), places.to_pylist()):
-        full = buckets(text)[1] if len(text) >= LENGTH else np.zeros(0, np.uint64)
-        found = np.unique(np.concatenate([np.arange(p["first"], p["first"] + p["runs"]) for p in at]))
-        found = found[found < len(full)]
-        rows.append((full[found], found))
-    return _lists(rows, [("name", pa.int64()), ("first", pa.int32())])
+    for text, at in zip(_plain(data), places):
+        found = [at.values.field(k).to_numpy().astype(np.int64) for k in ("first", "runs", "ahead")]
+        rows.append(grouped(text, *found, size))
+    return _lists(rows, _KINDS)
 
 
 def _cleaned(data: pa.Array, places: pa.Array) -> pa.Array:
@@ -122,6 +149,27 @@ def _cleaned(data: pa.Array, places: pa.Array) -> pa.Array:
     )
 
 
+def _settled(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of rows ``doc_id, name, around, first, runs, ahead``: those that an earlier
+    document holds as a whole, and those that it may hold in part."""
+    dealt = rows.repartition("name")
+    # Both uses of the dealt rows name every column, so that they share one shuffle.
+    full = F.count_if(F.coalesce("first", "runs", "ahead").isNotNull())
+    several = dealt.groupBy("name").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), (F.min("around") < F.max("around")).alias("mixed"), full.alias("n")
+    )
+    shared = stored(dealt.join(several.filter("low < high AND n > 1").drop("n", "high"), "name"), "shared")
+    alike = shared.filter("NOT mixed AND low < doc_id")
+
+    mixed = shared.filter("mixed").drop("low", "mixed")
+    origins = stored(mixed.groupBy("name", "around").agg(F.min("doc_id").alias("origin")), "origins")
+    placed = mixed.join(origins, ["name", "around"])
+    open_names = origins.groupBy("name").agg(F.min("origin").alias("low"), F.max("origin").alias("high")).filter("low < high")
+    unsettled = placed.filter("origin = doc_id").join(open_names, "name", "left_semi")
+    columns = ["doc_id", "first", "runs", "ahead"]
+    return alike.select(columns).union(placed.filter("origin < doc_id").select(columns)), unsettled.select(columns)
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` of every document.
 
@@ -132,30 +180,19 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     what repeats elsewhere goes at the same places of each.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    speak = F.arrow_udf(_speak, "array<struct<name:int,around:long,first:int,runs:int>>")
-    positions = texts.filter("doc_id IS NOT NULL").select("doc_id", F.inline(speak("text")))
-
-    dealt = positions.repartition("name")
-    several = dealt.groupBy("name").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    shared = stored(dealt.join(several.select("name"), "name"), "shared")
-
-    origins = stored(shared.groupBy("name", "around").agg(F.min("doc_id").alias("origin")), "origins")
-    copied = shared.join(origins, ["name", "around"]).filter("origin < doc_id").select("doc_id", "first", "runs")
-    partly = origins.groupBy("name").agg(F.count("*").alias("n"), F.min("origin").alias("low"), F.max("origin").alias("high"))
-    open_names = partly.filter("n > 1 AND low < high").select("name")
-    unsettled = shared.join(origins.join(open_names, "name"), ["name", "around"]).filter("origin = doc_id")
-
     pressed = texts.select("doc_id", F.arrow_udf(_pressed, "binary")("text").alias("data"))
-    place = F.collect_list(F.struct("first", "runs")).alias("places")
-    runs = F.arrow_udf(_runs, "array<struct<name:long,first:int>>")
-    refined = stored(
-        pressed.join(unsettled.groupBy("doc_id").agg(place), "doc_id").select("doc_id", F.inline(runs("data", "places"))), "refined"
-    )
-    sources = refined.groupBy("name").agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("high")).filter("origin < high")
-    more = refined.join(sources, "name").filter("origin < doc_id").select("doc_id", "first", F.lit(1).alias("runs"))
+    speak = F.arrow_udf(_speak, _DDL)
+    place = F.collect_list(F.struct("first", "runs", "ahead")).alias("places")
+
+    copied, unsettled = _settled(texts.filter("doc_id IS NOT NULL").select("doc_id", F.inline(speak("text"))))
+    for size in GROUPS:
+        cut = F.arrow_udf(lambda data, places, size=size: _grouped(data, places, size), _DDL)
+        unsettled = pressed.join(unsettled.groupBy("doc_id").agg(place), "doc_id").select("doc_id", F.inline(cut("data", "places")))
+        more, unsettled = _settled(unsettled)
+        copied = copied.union(more)
 
     cleaned = F.arrow_udf(_cleaned, "n_bytes long, n_removed long, n_spans long, kept binary")
-    places = copied.union(more).groupBy("doc_id").agg(place)
+    places = copied.groupBy("doc_id").agg(place)
     return pressed.join(places, "doc_id", "left").select("doc_id", F.inline(F.array(cleaned("data", "places"))))
 
 
