@@ -93,12 +93,10 @@ def _signature(texts: pa.Array, width: int) -> pa.Array:
 def estimated(a: Column, b: Column) -> Column:
     """Similarity of two packed signatures, corrected for low bits that agree
     by chance."""
-    pairs = F.lit(0x5555555555555555)
-    differ = F.aggregate(
-        F.zip_with(a, b, lambda x, y: F.bit_count((x.bitwiseXOR(y)).bitwiseOR(F.shiftrightunsigned(x.bitwiseXOR(y), 1)).bitwiseAND(pairs))),
-        F.lit(0),
-        lambda s, x: s + x,
-    )
+    differ = F.lit(0)
+    for i in range(-(-MINIMA // 32)):
+        x = a[i].bitwiseXOR(b[i])
+        differ += F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555)))
     chance = 0.5**BITS
     return (1 - differ / MINIMA - chance) / (1 - chance)
 
@@ -142,12 +140,15 @@ def _sharing_rare(marked: DataFrame, docs: DataFrame, width: int, percent: int)
     rare = (
         found.join(shared, "shingle")
         .withColumn("alone", F.col("size") - F.count("*").over(own))
-        .withColumn("rank", F.row_number().over(own.orderBy("n", "shingle")))
-        .filter(F.col("rank") + F.col("alone") <= missed)
-        .select("shingle", "doc_id", "part", "apart")
+        .withColumn("place", F.row_number().over(own.orderBy("n", "shingle")) + F.col("alone"))
+        .filter(F.col("place") <= missed)
+        .select("shingle", "doc_id", "part", "apart", "size", (F.col("size") - F.col("place") + 1).alias("left"))
     )
-    a, b = (rare.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "part", "apart")]) for x in "xy")
-    pairs = a.filter("apart_x").join(b, "shingle").filter("part_x != part_y AND (NOT apart_y OR doc_id_x < doc_id_y)")
+    a, b = (rare.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in rare.columns[1:]]) for x in "xy")
+    # If this is the first shingle that two sets share, what is left of both must hold all they need to share.
+    enough = (100 + percent) * F.least("left_x", "left_y") >= percent * (F.col("size_x") + F.col("size_y"))
+    other = F.expr("part_x != part_y AND (NOT apart_y OR doc_id_x < doc_id_y)")
+    pairs = a.filter("apart_x").join(b, (a["shingle"] == b["shingle"]) & other & enough)
     return pairs.select(F.least("doc_id_x", "doc_id_y").alias("a"), F.greatest("doc_id_x", "doc_id_y").alias("b")).distinct()
 
 
