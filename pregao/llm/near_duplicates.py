@@ -129,10 +129,11 @@ def _sharing_rare(marked: DataFrame, docs: DataFrame, width: int, percent: int)
     each set's rarest are one more than it may miss. Copies with many changes of
     their own have only shingles there that nobody shares.
     """
+    # Taking a column of each side keeps this after the join, where only marked documents are left.
     cut = F.arrow_udf(
-        lambda texts: pa.array([_signed(shingles(x.as_py(), width)) for x in texts], pa.list_(pa.int64())), "array<long>"
+        lambda texts, _: pa.array([_signed(shingles(x.as_py(), width)) for x in texts], pa.list_(pa.int64())), "array<long>"
     )
-    texts = docs.select("doc_id", "text").join(marked, "doc_id").withColumn("all", cut("text"))
+    texts = docs.select("doc_id", "text").join(marked, "doc_id").withColumn("all", cut("text", "part"))
     found = stored(texts.select("doc_id", "part", "apart", F.size("all").alias("size"), F.explode("all").alias("shingle")), "shingles")
     shared = found.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
     own = Window.partitionBy("doc_id")
