@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pregao import schemas
 from pregao.functions.parsing import br_decimal, br_whole, header_date
 from pregao.functions.symbols import vendor_symbol
 from pregao.session import materialize
-from pregao.sources.portfolio_json import counted_pages, is_json, parse_pages
+from pregao.sources.portfolio_json import counted_pages, is_json, parse_body, parse_pages
 
 MAX_ATTEMPTS = 5
 CONSTITUENT_FIELDS = ["cod", "asset", "type", "part", "theoricalQty"]
@@ -458,7 +457,7 @@ def run_page_one(pages: DataFrame) -> DataFrame:
     best = attempts.groupBy("run_id").agg(
         F.max_by(F.struct("fetch_id", "snapshot_id", "body"), F.struct("fetched_at", "fetch_id")).alias("_b")
     )
-    results = F.from_json("_b.body", schemas.PAGE_BODY)["results"]
+    results = parse_body(F.col("_b.body"))["results"]
     return best.select("run_id", "_b.snapshot_id", "_b.fetch_id", results.alias("results"))
 
 

@@ -7,8 +7,24 @@ from pregao import schemas
 
 
 def is_json(text: Column) -> Column:
-    """True when the text is a well-formed JSON document of any kind."""
-    return F.try_parse_json(text).isNotNull()
+    """True when the whole text is one well-formed JSON document of any kind.
+
+    The parser stops at the end of the first document. So the text is parsed as
+    the first of two items of a list: text after the document breaks the list.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",true]")))
+    second, third = (F.try_variant_get(items, f"$[{i}]", "string") for i in (1, 2))
+    return F.coalesce((second == "true") & third.isNull(), F.lit(False))
+
+
+#: A number as the value of a constituent's text field.
+_BARE_NUMBER = r'"(segment|cod|asset|type|part|partAcum|theoricalQty)"(\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+
+
+def parse_body(body: Column) -> Column:
+    """The typed fields of a page body. A number in a text field is quoted
+    first, since the parser would write ``1.50`` as ``1.5``."""
+    return F.from_json(F.regexp_replace(body, _BARE_NUMBER, '"$1"$2"$3"'), schemas.PAGE_BODY)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -19,7 +35,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     names are case-sensitive and other fields are ignored. Parsed columns of an
     invalid body are null.
     """
-    parsed = F.from_json(F.col("body"), schemas.PAGE_BODY)
+    parsed = parse_body(F.col("body"))
     valid = F.coalesce(is_json(F.col("body")) & parsed.getField("page").isNotNull(), F.lit(False))
     out = pages.withColumn("_parsed", parsed).withColumn("valid", valid)
 
@@ -50,7 +66,7 @@ def counted_pages(pages: DataFrame) -> DataFrame:
     flag), so page bodies are not carried through the aggregate; only the
     chosen attempts are joined back and parsed for their fields.
     """
-    body_ok = is_json(F.col("body")) & F.from_json(F.col("body"), schemas.PAGE_BODY)["page"].isNotNull()
+    body_ok = is_json(F.col("body")) & parse_body(F.col("body"))["page"].isNotNull()
     candidates = pages.where((F.col("http_status") == 200) & F.coalesce(body_ok, F.lit(False)))
     chosen = candidates.groupBy("snapshot_id", "page_number").agg(
         F.max(F.struct("fetched_at", "fetch_id"))["fetch_id"].alias("fetch_id")

@@ -20,6 +20,7 @@ from pregao.operators import refine as refine_ops
 from pregao.operators.events import event_paths
 from pregao.sources.feeds import FetchError, fetch_pages
 from pregao.sources.lake import read_raw_zone, read_refined, write_refined
+from pregao.sources.portfolio_json import is_json, parse_body
 from pregao.streaming import jobs as stream_jobs
 
 UTC = dt.timezone.utc
@@ -251,3 +252,29 @@ def test_return_after_a_zero_close_is_null(spark):
 def test_key_with_a_stray_percent_is_kept(spark):
     keys = spark.createDataFrame([("a%zz/b%3D1+c",)], "key string")
     assert keys.select(decode_key(F.col("key"))).first()[0] == "a%zz/b=1 c"
+
+
+@pytest.mark.parametrize(
+    "text,whole",
+    [
+        ('{"page": {}}', True),
+        (' {"a": [1, 2]}\n', True),
+        ("null", True),
+        ('{"page": {}} xyz', False),
+        ('{"page": {}} {}', False),
+        ('{"page": {}}, 1', False),
+        ('{"page": {}}] {}', False),
+        ('{"page": {', False),
+        ("", False),
+        (None, False),
+    ],
+)
+def test_json_is_judged_as_a_whole(spark, text, whole):
+    assert _one(spark, is_json, text) is whole
+
+
+def test_numbers_in_text_fields_stay_as_written(spark):
+    body = '{"page": {"totalPages": 2}, "results": [{"cod": "A \\"part\\": 7", "part": 1.50, "theoricalQty" : 10000000000000000000000}]}'
+    got = _one(spark, parse_body, body)
+    assert got.page.totalPages == 2
+    assert [(r.cod, r.part, r.theoricalQty) for r in got.results] == [('A "part": 7', "1.50", "1" + "0" * 22)]
