@@ -1,152 +1,284 @@
 """Document scores by masked pseudo-likelihood.
 
-A small network predicts each word from the two words on either side. Words are
-hashed to a fixed vocabulary, and the softmax has two steps, the word's class
-and its place in the class, so that a prediction costs 64 outputs, not 1024.
-Each task trains on all of its documents, and Spark averages the tasks' weights.
+A small network predicts each word from the two words on either side. Spark
+counts the corpus's words, and each word that is common enough to learn from
+has an output of its own. The outputs form a tree in which frequent words lie
+near the root, so that a prediction costs a few steps of 64 outputs each. A
+rarer word is predicted as rare, and then spelled: its letters follow one
+another as they do in all rare words. Each task trains on all of its documents,
+Spark averages the tasks' weights, and the next pass starts from the average.
 """
 
 from __future__ import annotations
 
+import heapq
+from collections import Counter
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CLASSES, HIDDEN, SPAN = 32, 24, (-2, -1, 1, 2)
-WORDS = CLASSES * CLASSES
-_SHAPES = {
-    "near": (len(SPAN), WORDS + 1, HIDDEN),
-    "bias": (HIDDEN,),
-    "classes": (HIDDEN + 1, CLASSES),
-    "members": (CLASSES, HIDDEN + 1, CLASSES),
-}
-_SIZES = [int(np.prod(s)) for s in _SHAPES.values()]
+from pregao.llm.tables import stored
+
+BRANCHES, HIDDEN, SPAN = 64, 24, (-2, -1, 1, 2)
+#: How often a word must occur to have weights of its own, which are about 50.
+COMMON = 50
+Weights = dict[str, np.ndarray]
+
+
+class Vocabulary(NamedTuple):
+    """``numbers`` of the common words; rare ones share the number after them.
+    A row of ``nodes`` and ``turns`` is a word's way through the tree, filled up
+    with -1. ``shares`` are the logarithms of how often each turn is taken, and
+    ``letters`` those of how often a byte follows another in rare words."""
+
+    numbers: dict[bytes, int]
+    nodes: np.ndarray
+    turns: np.ndarray
+    shares: np.ndarray
+    letters: np.ndarray
+
+
+class Model(NamedTuple):
+    vocabulary: Vocabulary
+    weights: Weights
 
 
-def initial(seed: int = 7) -> np.ndarray:
-    """All weights as one array."""
-    return np.random.default_rng(seed).normal(0, 0.1, sum(_SIZES)).astype(np.float32)
+def split(text: str | None) -> list[bytes]:
+    """The words of a text, with A-Z in lower case."""
+    return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def _parts(weights: np.ndarray) -> dict[str, np.ndarray]:
-    cuts = np.split(weights, np.cumsum(_SIZES)[:-1])
-    return {name: cut.reshape(shape) for (name, shape), cut in zip(_SHAPES.items(), cuts)}
+def tree(counts: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A Huffman code with ``BRANCHES`` digits: ``nodes, turns, shares``."""
+    heap = [(n, i) for i, n in enumerate(counts)]
+    heapq.heapify(heap)
+    above, shares = np.full((2, 2 * len(counts) + 1), -1, np.int32), []
+    take = (len(counts) - 2) % (BRANCHES - 1) + 2
+    while True:
+        below = [heapq.heappop(heap) for _ in range(min(take, len(heap)))]
+        total, share = sum(n for n, _ in below), np.full(BRANCHES, -20, np.float32)
+        for turn, (n, i) in enumerate(below):
+            above[:, i] = len(shares), turn
+            share[turn] = np.log(max(n, 0.5) / max(total, 0.5))
+        shares.append(share)
+        if not heap:
+            break
+        heapq.heappush(heap, (total, len(counts) + len(shares) - 1))
+        take = BRANCHES
+    at, steps = np.arange(len(counts)), []
+    while (at >= 0).any():
+        step = np.where(at >= 0, above[:, at], -1)
+        steps.append(step)
+        at = np.where((step[0] >= 0) & (step[0] < len(shares) - 1), len(counts) + step[0], -1)
+    nodes, turns = np.stack(steps, 2)
+    return nodes, turns, np.array(shares)
 
 
-def tokens(text: str | None) -> np.ndarray:
-    """Word numbers, with A-Z in lower case."""
-    from xxhash import xxh32_intdigest
+def counted(docs: DataFrame, common: int = COMMON) -> Vocabulary:
+    """The vocabulary of all texts."""
 
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    return np.array([xxh32_intdigest(w) for w in words], np.int64) % WORDS
+    def count(batches):
+        found: Counter = Counter()
+        rows = lambda: pa.RecordBatch.from_pydict({"word": pa.array(found.keys(), pa.binary()), "n": pa.array(found.values(), pa.int64())})
+        for batch in batches:
+            for text in batch[0]:
+                found.update(split(text.as_py()))
+                if len(found) > 500_000:
+                    yield rows()
+                    found.clear()
+        yield rows()
 
+    def follow(batches):
+        pairs = np.zeros(1 << 16)
+        for batch in batches:
+            words = batch["word"].to_pylist()
+            codes = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8).astype(np.int64)
+            if words:
+                times = np.repeat(batch["n"].to_numpy(), [len(w) + 1 for w in words])
+                pairs += np.bincount(codes[:-1] * 256 + codes[1:], times, 1 << 16)
+        at = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_pydict({"at": at, "n": pairs[at]})
 
-def windows(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words, their neighbours, and words per text. Places before the first
-    and after the last word hold a number of their own."""
-    found = [tokens(t) for t in texts]
-    edge = np.full(2, WORDS)
+    counts = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "words")
+    own = counts.filter(F.col("n") >= common).toArrow()
+    own = sorted(zip(own["word"].to_pylist(), own["n"].to_pylist()), key=lambda x: (-x[1], x[0]))
+    rare = counts.filter(F.col("n") < common)
+    pairs = rare.mapInArrow(follow, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    letters = np.ones(1 << 16)
+    letters[pairs["at"].to_numpy()] += pairs["n"].to_numpy()
+    letters = letters.reshape(256, 256)
+    others = rare.agg(F.sum("n")).first()[0] or 0
+    return Vocabulary({w: i for i, (w, _) in enumerate(own)}, *tree([*[n for _, n in own], others]), np.log(letters / letters.sum(1, keepdims=True)))
+
+
+def encoded(text: str | None, vocabulary: Vocabulary) -> tuple[np.ndarray, float]:
+    """Word numbers, and the log-probability of how the rare ones are spelled."""
+    words, rare = split(text), len(vocabulary.numbers)
+    get = vocabulary.numbers.get
+    found = np.array([get(w, rare) for w in words], np.int32)
+    codes = np.frombuffer(b" ".join([b"", *[words[i] for i in np.flatnonzero(found == rare)], b""]), np.uint8)
+    return found, float(vocabulary.letters[codes[:-1], codes[1:]].sum()) if len(codes) > 1 else 0.0
+
+
+def windows(found: list[np.ndarray], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Words and their neighbours. Places before the first and after the last
+    word hold a number of their own."""
+    outside = len(vocabulary.numbers) + 1
+    edge = np.full(2, outside, np.int32)
     row = np.concatenate([edge, *[x for f in found for x in (f, edge)]])
-    at = np.flatnonzero(row < WORDS)
-    return row[at], np.stack([row[at + s] for s in SPAN]), np.array([len(f) for f in found], np.int64)
-
-
-def _softmax(x: np.ndarray) -> np.ndarray:
-    e = np.exp(x - x.max(1, keepdims=True))
-    return e / e.sum(1, keepdims=True)
-
-
-def _forward(p: dict[str, np.ndarray], words: np.ndarray, near: np.ndarray):
-    """Log-probabilities, and what training needs. Rows are in order of class."""
-    hidden = np.tanh(sum(p["near"][i][near[i]] for i in range(len(SPAN))) + p["bias"])
-    hidden = np.hstack([hidden, np.ones((len(hidden), 1), np.float32)])
-    place = np.arange(len(words))
-    first = _softmax(hidden @ p["classes"])
-    edges = np.searchsorted(words, np.arange(CLASSES + 1) * CLASSES)
-    second = np.empty_like(first)
-    for c, (a, b) in enumerate(zip(edges, edges[1:])):
-        if a < b:
-            second[a:b] = _softmax(hidden[a:b] @ p["members"][c])
-    log = np.log(first[place, words // CLASSES] + 1e-30) + np.log(second[place, words % CLASSES] + 1e-30)
-    return log, (hidden, place, first, second, edges)
-
-
-def train(weights: np.ndarray, words: np.ndarray, near: np.ndarray, memory: np.ndarray, batch: int = 16384, rate: float = 0.1) -> None:
-    """One pass over the windows by gradient steps of a size that falls with
-    the squares summed in ``memory``. Changes ``weights`` and ``memory``."""
-    p = _parts(weights)
+    at = np.flatnonzero(row < outside)
+    return row[at], np.stack([row[at + s] for s in SPAN])
+
+
+def initial(vocabulary: Vocabulary, seed: int = 7) -> Weights:
+    """Weights that predict each word by its frequency. The last column of each
+    table holds the squares of the steps' gradients."""
+    draw = np.random.default_rng(seed)
+    near = draw.normal(0, 0.1, (len(vocabulary.numbers) + 2, HIDDEN + 1)).astype(np.float32)
+    place = np.ones((len(SPAN) + 1, HIDDEN + 1), np.float32)
+    place[-1] = 0
+    out = np.zeros((*vocabulary.shares.shape, HIDDEN + 2), np.float32)
+    out[:, :, HIDDEN] = vocabulary.shares
+    for table in (near, place, out):
+        table[..., -1] = 1
+    return {"near": near, "place": place, "out": out}
+
+
+def _forward(model: Model, words: np.ndarray, near: np.ndarray):
+    """Log-probabilities, and what training needs: one row per word and node on
+    its way, in order of nodes."""
+    (_, nodes, turns, *_), weights = model
+    place = weights["place"][:, :HIDDEN]
+    around = weights["near"][near, :HIDDEN]
+    hidden = np.ones((len(words), HIDDEN + 1), np.float32)
+    hidden[:, :HIDDEN] = np.tanh(np.einsum("snh,sh->nh", around, place[:-1]) + place[-1])
+    ways = nodes[words]
+    row, step = np.nonzero(ways >= 0)
+    node = ways[row, step]
+    by = np.argsort(node, kind="stable")
+    met, starts = np.unique(node[by], return_index=True)
+    groups = list(zip(met.tolist(), starts.tolist(), [*starts[1:].tolist(), len(by)]))
+    row, turn = row[by], turns[words[row[by]], step[by]]
+    given, share = hidden[row], np.empty((len(by), BRANCHES), np.float32)
+    for k, a, b in groups:
+        np.matmul(given[a:b], weights["out"][k, :, :-1].T, out=share[a:b])
+    share -= share.max(1, keepdims=True)
+    np.exp(share, out=share)
+    share /= share.sum(1, keepdims=True)
+    log = np.bincount(row, np.log(share[np.arange(len(by)), turn] + 1e-30), len(words))
+    return log, (around, hidden, row, turn, given, share, met, groups)
+
+
+def _step(table: np.ndarray, at: np.ndarray, change: np.ndarray, rate: float) -> None:
+    """A gradient step whose size falls with the squares summed so far."""
+    rows = table[at]
+    rows[..., -1] += np.einsum("...h,...h->...", change, change) / change.shape[-1]
+    rows[..., :-1] -= rate * change / np.sqrt(rows[..., -1:])
+    table[at] = rows
+
+
+def train(model: Model, words: np.ndarray, near: np.ndarray, used: Weights | None = None, batch: int = 16384, rate: float = 0.1) -> None:
+    """One pass over the windows. Changes the model's weights, and counts in
+    ``used`` how often each row of them took part."""
+    weights = model.weights
     order = np.random.default_rng(len(words)).permutation(len(words))
     for i in range(0, len(words), batch):
         part = order[i : i + batch]
-        part = part[np.argsort(words[part], kind="stable")]
-        w, n = words[part], near[:, part]
-        _, (hidden, place, first, second, edges) = _forward(p, w, n)
-        first[place, w // CLASSES] -= 1
-        second[place, w % CLASSES] -= 1
-        change = np.zeros_like(weights)
-        g = _parts(change)
-        g["classes"][:] = hidden.T @ first
-        back = first @ p["classes"].T
-        for c, (a, b) in enumerate(zip(edges, edges[1:])):
-            if a < b:
-                g["members"][c] = hidden[a:b].T @ second[a:b]
-                back[a:b] += second[a:b] @ p["members"][c].T
+        n = near[:, part]
+        _, (around, hidden, row, turn, given, share, met, groups) = _forward(model, words[part], n)
+        share[np.arange(len(row)), turn] -= 1
+        out, back = np.empty((len(met), BRANCHES, HIDDEN + 1), np.float32), np.empty_like(given)
+        for j, (k, a, b) in enumerate(groups):
+            np.matmul(share[a:b].T, given[a:b], out=out[j])
+            np.matmul(share[a:b], weights["out"][k, :, :-1], out=back[a:b])
+        by = np.argsort(row, kind="stable")
+        back = np.add.reduceat(back[by], np.searchsorted(row[by], np.arange(len(part))))
         back = (back * (1 - hidden**2))[:, :HIDDEN]
-        g["bias"][:] = back.sum(0)
-        for s in range(len(SPAN)):
-            by = np.argsort(n[s], kind="stable")
-            rows, starts = np.unique(n[s][by], return_index=True)
-            g["near"][s][rows] = np.add.reduceat(back[by], starts)
-        change /= len(w)
-        memory += change**2
-        weights -= rate * change / (np.sqrt(memory) + 1e-6)
-
-
-def fit(docs: DataFrame, passes: int = 1) -> np.ndarray:
-    """Weights trained on every document. A pass starts all tasks from the same
-    weights, and averages theirs by the number of words they saw."""
-    weights = initial()
+        place = np.vstack([np.einsum("snh,nh->sh", around, back), back.sum(0)])
+        inner = (back * weights["place"][:-1, None, :HIDDEN]).reshape(-1, HIDDEN)
+        by = np.argsort(n.ravel(), kind="stable")
+        rows, starts, times = np.unique(n.ravel()[by], return_index=True, return_counts=True)
+        _step(weights["near"], rows, np.add.reduceat(inner[by], starts), rate)
+        _step(weights["out"], met, out, rate)
+        _step(weights["place"], np.arange(len(place)), place, rate)
+        if used:
+            used["near"][rows] += times
+            used["out"][met] += [b - a for _, a, b in groups]
+            used["place"] += len(part)
+
+
+def _block(table: np.ndarray) -> int:
+    """Rows of a table that are averaged together."""
+    return max(1, (1 << 16) // table[0].size)
+
+
+def fit(docs: DataFrame, passes: int = 2, common: int = COMMON) -> Model:
+    """A model trained on every document. A pass starts all tasks from the same
+    weights, and averages each row of theirs by how often the tasks used it."""
+    context = docs.sparkSession.sparkContext
+    vocabulary = counted(docs, common)
+    words = context.broadcast(vocabulary)
+    number = F.arrow_udf(lambda texts: pa.array([encoded(x.as_py(), words.value)[0].tobytes() for x in texts], pa.binary()), "binary")
+    numbered = stored(docs.select(number("text").alias("words")), "numbered")
+    weights = initial(vocabulary)
+    sizes = {name: (_block(table), table[0].size) for name, table in weights.items()}
     for _ in range(passes):
-        shared = docs.sparkSession.sparkContext.broadcast(weights)
+        shared = context.broadcast(weights)
 
         def learn(batches):
-            own, memory, seen = shared.value.copy(), np.full(len(shared.value), 1e-8, np.float32), 0
+            model = Model(words.value, {name: table.copy() for name, table in shared.value.items()})
+            used = {name: np.zeros(len(table)) for name, table in model.weights.items()}
             for batch in batches:
                 for i in range(0, len(batch), 512):
-                    words, near, _ = windows(batch.slice(i, 512)[0].to_pylist())
-                    if len(words):
-                        train(own, words, near, memory)
-                        seen += len(words)
-            if seen:
-                yield pa.RecordBatch.from_pydict({"seen": [seen], "weights": pa.array([own], pa.list_(pa.float32()))})
-
-        learned = docs.select("text").mapInArrow(learn, "seen long, weights array<float>")
-        mean = F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")
-        rows = learned.select("seen", F.posexplode("weights").alias("at", "weight")).groupBy("at").agg(mean.alias("weight"))
-        found = rows.toPandas()
-        if len(found):
-            weights = np.empty(len(found), np.float32)
-            weights[found["at"]] = found["weight"]
-    return weights
-
-
-def scored(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+                    row, near = windows([np.frombuffer(x, np.int32) for x in batch.slice(i, 512)[0].to_pylist()], model.vocabulary)
+                    if len(row):
+                        train(model, row, near, used)
+            for name, table in model.weights.items():
+                at = np.flatnonzero(used[name]).astype(np.int32)
+                for rows in np.split(at, np.flatnonzero(np.diff(at // sizes[name][0])) + 1) if len(at) else []:
+                    values = [int(rows[0]) // sizes[name][0], rows.tobytes(), used[name][rows].tobytes(), table[rows].tobytes()]
+                    yield pa.RecordBatch.from_pydict({"name": [name], **{k: [v] for k, v in zip(("block", "at", "used", "rows"), values)}})
+
+        def mean(found: pa.Table) -> pa.Table:
+            name, block = found["name"][0].as_py(), found["block"][0].as_py()
+            size, width = sizes[name]
+            times, total = np.zeros((size, 1)), np.zeros((size, width))
+            for r in found.select(["at", "used", "rows"]).to_pylist():
+                at, n = np.frombuffer(r["at"], np.int32) - block * size, np.frombuffer(r["used"])[:, None]
+                times[at] += n
+                total[at] += n * np.frombuffer(r["rows"], np.float32).reshape(-1, width)
+            at = np.flatnonzero(times)
+            rows = (total[at] / times[at]).astype(np.float32)
+            return pa.table({"name": [name], "at": [(at + block * size).astype(np.int32).tobytes()], "rows": [rows.tobytes()]})
+
+        learned = numbered.mapInArrow(learn, "name string, block long, at binary, used binary, rows binary")
+        for r in learned.groupBy("name", "block").applyInArrow(mean, "name string, at binary, rows binary").toArrow().to_pylist():
+            table = weights[r["name"]]
+            table[np.frombuffer(r["at"], np.int32)] = np.frombuffer(r["rows"], np.float32).reshape(-1, *table.shape[1:])
+    return Model(vocabulary, weights)
+
+
+def scored(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id, n_words, log_likelihood`` (summed over the words, natural
     logarithm) and ``mean_log_likelihood`` of every document; texts that are
     null or hold no word score 0 and null."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
-        p, sums, sizes = _parts(shared.value), [], []
+        sums, sizes = [], []
         for i in range(0, len(texts), 64):
-            words, near, counts = windows(texts.slice(i, 64).to_pylist())
+            found, spelled = zip(*[encoded(x.as_py(), shared.value.vocabulary) for x in texts.slice(i, 64)])
+            words, near = windows(found, shared.value.vocabulary)
+            counts = np.array([len(f) for f in found], np.int64)
             log = np.zeros(len(words))
-            order = np.argsort(words, kind="stable")
-            for block in np.array_split(order, len(words) // 32768 + 1):
-                log[block] = _forward(p, words[block], near[:, block])[0]
+            for block in np.array_split(np.arange(len(words)), len(words) // 32768 + 1):
+                log[block] = _forward(shared.value, words[block], near[:, block])[0]
             ends = np.concatenate([[0.0], np.cumsum(log)])[np.concatenate([[0], np.cumsum(counts)])]
-            sums.append(np.diff(ends))
+            sums.append(np.diff(ends) + spelled)
             sizes.append(counts)
         join = lambda x, kind: pa.array(np.concatenate(x) if x else [], kind)
         return pa.StructArray.from_arrays([join(sizes, pa.int64()), join(sums, pa.float64())], ["n_words", "log_likelihood"])

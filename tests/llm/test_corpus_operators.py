@@ -162,11 +162,25 @@ def test_sampling_and_likelihood_take_odd_rows(docs):
 
 
 def test_likelihood_learns_what_follows():
-    words, near, _ = pseudo_likelihood.windows(["red green blue " * 3000])
-    weights = pseudo_likelihood.initial()
-    train = weights.copy()
+    words = {b"red": 0, b"green": 1, b"blue": 2}
+    vocabulary = pseudo_likelihood.Vocabulary(words, *pseudo_likelihood.tree([3000, 3000, 3000, 0]), np.zeros((256, 256)))
+    row, near = pseudo_likelihood.windows([pseudo_likelihood.encoded("red green blue " * 3000, vocabulary)[0]], vocabulary)
+    before, after = (pseudo_likelihood.Model(vocabulary, pseudo_likelihood.initial(vocabulary)) for _ in range(2))
     for _ in range(20):
-        pseudo_likelihood.train(train, words, near, np.full(len(weights), 1e-8, np.float32))
-    order = np.argsort(words, kind="stable")
-    before, after = (pseudo_likelihood._forward(pseudo_likelihood._parts(w), words[order], near[:, order])[0].mean() for w in (weights, train))
+        pseudo_likelihood.train(after, row, near)
+    before, after = (pseudo_likelihood._forward(m, row, near)[0].mean() for m in (before, after))
     assert after > before / 4
+
+
+def test_every_word_has_a_likelihood_of_its_own(spark):
+    draw = random.Random(5)
+    pairs = [(f"left{i}", f"right{i}") for i in range(1500)]
+    lines = [" ".join(w for p in draw.sample(pairs, 200) for w in p) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(2)
+    model = pseudo_likelihood.fit(docs, common=3)
+    assert len(model.vocabulary.numbers) > 2500
+    ways = {tuple(zip(n, t)) for n, t in zip(model.vocabulary.nodes.tolist(), model.vocabulary.turns.tolist())}
+    assert len(ways) == len(model.vocabulary.numbers) + 1
+    texts = [lines[0].replace(lines[0].split()[8], w) for w in (*[f"left{i}" for i in range(1500)], "unseen", "zebra")]
+    scores = pseudo_likelihood.scored(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    assert len({r.log_likelihood for r in scores}) > 1450
