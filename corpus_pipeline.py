@@ -31,7 +31,7 @@ def private_data_masking(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics are more even."""
+    """Sample and repeat documents so that sources, languages and topics are more even."""
     return mixing.sampled(docs)
 
 

@@ -59,11 +59,14 @@ def raked(cells: DataFrame, evenness: float = 0.3, rounds: int = 8, within: floa
 
 def mixed(docs: DataFrame, keep: list[str] | None = None, evenness: float = 0.3, full: float = 0.9, seed: int = 11) -> tuple[DataFrame, str]:
     """The columns ``keep`` of ``docs`` (all by default) with a struct, and the
-    struct's name: ``source, lang, topic, tokens, factor, probability, kept``.
+    struct's name: ``source, lang, topic, tokens, factor, probability, kept,
+    copies``.
 
-    Probabilities follow the raked factors. The factor below which a share
-    ``full`` of the tokens lies counts as certain, so a few rare cells cannot
-    thin out the rest. A document's draw depends on its ``doc_id`` and ``seed``
+    ``copies`` tells how often to take a document, on average in proportion to
+    its raked factor, so that the sample meets the targets. The factor below
+    which a share ``full`` of the tokens lies stands for one copy, so a few rare
+    cells cannot thin out the rest: their documents are repeated instead.
+    ``probability`` is the chance of at least one copy. A document's draw depends on its ``doc_id`` and ``seed``
     alone, so repeated rows share their fate. Null sources and languages are
     values of their own; texts without words are kept.
     """
@@ -81,12 +84,15 @@ def mixed(docs: DataFrame, keep: list[str] | None = None, evenness: float = 0.3,
     cell = unused(rows, "cell")
     same = [F.col(name)[m].eqNullSafe(F.col(cell)[m]) for m in MARGINS]
     joined = rows.join(factors.select(F.struct("*").alias(cell)), same, "left")
-    chance = F.when(F.col(name)["tokens"] == 0, 1.0).otherwise(F.least(F.lit(1.0), F.col(cell)["factor"] / certain))
-    result = F.col(name).withField("factor", F.col(cell)["factor"]).withField("probability", chance).withField("kept", F.col(name)["draw"] < chance)
+    times = F.when(F.col(name)["tokens"] == 0, 1.0).otherwise(F.col(cell)["factor"] / certain)
+    copies = (F.floor(times) + (F.col(name)["draw"] < times - F.floor(times)).cast("long")).cast("int")
+    result = F.col(name).withField("factor", F.col(cell)["factor"]).withField("probability", F.least(F.lit(1.0), times))
+    result = result.withField("kept", copies > 0).withField("copies", copies)
     return joined.withColumn(name, result).drop(cell), name
 
 
 def sampled(docs: DataFrame, evenness: float = 0.3) -> DataFrame:
-    """The sampled documents, with the columns of ``docs``."""
+    """The sampled documents, each as often as it is to be taken, with the
+    columns of ``docs``."""
     rows, name = mixed(docs, evenness=evenness)
-    return rows.filter(F.col(name)["kept"]).select(*docs.columns)
+    return rows.withColumn(name, F.explode(F.array_repeat(F.lit(0), F.col(name)["copies"]))).select(*docs.columns)

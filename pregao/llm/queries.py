@@ -95,6 +95,6 @@ def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's sampling probability and draw."""
+    """Every document's sampling probability, and how often it is taken."""
     rows, name = mixing.mixed(corpus(spark, data_dir), ["doc_id"])
-    return rows.select("doc_id", *[F.col(name)[c].alias(c) for c in ("source", "lang", "topic", "tokens", "factor", "probability", "kept")])
+    return rows.select("doc_id", *[F.col(name)[c].alias(c) for c in ("source", "lang", "topic", "tokens", "factor", "probability", "kept", "copies")])

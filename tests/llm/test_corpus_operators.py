@@ -153,6 +153,16 @@ def test_raked_weights_meet_every_margin(spark):
     assert mass["a"] / mass["b"] == pytest.approx((970 / 130) ** 0.5, rel=0.01)
 
 
+def test_sampled_tokens_meet_the_targets(spark):
+    sizes = {"en": 6000, "de": 1500, "es": 300}
+    rows = [(l, _prose(i, 20)) for l, n in sizes.items() for i in range(n)]
+    docs = spark.createDataFrame([(i, t, l, "web") for i, (l, t) in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    found = {r.lang: r["count"] for r in mixing.sampled(docs, evenness=0.6).groupBy("lang").count().collect()}
+    scale = sum(n**0.4 for n in sizes.values())
+    for lang, n in sizes.items():
+        assert found[lang] / sum(found.values()) == pytest.approx(n**0.4 / scale, rel=0.05)
+
+
 def test_sampling_and_likelihood_take_odd_rows(docs):
     assert mixing.sampled(docs).columns == docs.columns
     weights = pseudo_likelihood.fit(docs)
