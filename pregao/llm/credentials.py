@@ -25,9 +25,9 @@ PARTS = {"assign": "secret", "access": "id", "hex": "secret", "identifier": "id"
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,128}={0,2}(?![A-Za-z0-9+/_=-])")
+_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+={0,2}+(?![A-Za-z0-9+/_=-])")
 _IDENTIFIER = re.compile(r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{16,32}(?![A-Za-z0-9])")
-_ENDPOINT = re.compile(r"(?:https?|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp|ftp)://[^\s\"'<>]{4,200}|(?<![\w.-])[\w-]{1,63}(?:\.[\w-]{1,63}){1,6}:[0-9]{2,5}(?![\w.])")
+_ENDPOINT = re.compile(r"(?:https?|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp|ftp)://[^\s\"'<>]{4,}+|(?<![\w.-])[\w-]{1,63}+(?:\.[\w-]{1,63}+)++:[0-9]{2,5}(?![\w.])")
 
 
 def parts(text: str) -> list[tuple[int, int, int]]:
@@ -56,8 +56,8 @@ def secret_spans(docs: DataFrame, scope: int = 400) -> DataFrame:
     """``doc_id`` and ``spans`` (``kind, start, end`` in code points, by start
     and kind) of every document.
 
-    A weak part is linked to parts of another role that start at most ``scope``
-    characters away: an identifier or endpoint needs a secret, a random string
+    A weak part is linked to parts of another role with at most ``scope``
+    characters between them, however long the parts are: an identifier or endpoint needs a secret, a random string
     needs an identifier or endpoint. Two weak parts may complete each other.
     Texts that are null or hold nothing have an empty array; rows that share a
     ``doc_id`` are searched one by one and linked as one text.
@@ -66,12 +66,13 @@ def secret_spans(docs: DataFrame, scope: int = 400) -> DataFrame:
     found = stored(docs.select("doc_id", find("text").alias("parts")), "credentials")
 
     role = F.array(*[F.lit(PARTS[k]) for k in KINDS])[F.col("kind")]
-    places = found.select("doc_id", F.inline("parts")).withColumn("role", role).withColumn("cell", F.floor(F.col("start") / scope))
+    places = found.select("doc_id", F.inline("parts")).withColumn("role", role)
+    places = places.withColumn("edge", F.explode(F.array("start", "end"))).withColumn("cell", F.floor(F.col("edge") / scope))
     weak = places.filter(F.col("kind") >= len(BASE))
     near = weak.withColumn("cell", F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)))
-    spread = places.groupBy("doc_id", "cell", "role").agg(F.min("start").alias("low"), F.max("start").alias("high"), F.sort_array(F.collect_set("start")).alias("starts"))
+    spread = places.groupBy("doc_id", "cell", "role").agg(F.collect_set("edge").alias("edges"))
     completes = (F.col("w.role") == "secret") != (F.col("o.role") == "secret")
-    close = F.exists("o.starts", lambda s: F.abs(s - F.col("w.start")) <= scope)
+    close = F.exists("o.edges", lambda e: F.abs(e - F.col("w.edge")) <= scope)
     linked = (
         near.alias("w")
         .join(spread.alias("o"), (F.col("w.doc_id") == F.col("o.doc_id")) & (F.col("w.cell") == F.col("o.cell")) & completes & close, "left_semi")

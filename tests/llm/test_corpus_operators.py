@@ -130,6 +130,17 @@ def test_weak_credentials_need_a_complement(spark):
     assert found == {1: [], 2: ["random", "endpoint"], 3: [], 4: []}
 
 
+def test_long_credentials_are_reported_whole(spark):
+    # The credentials below are made up for this test.
+    draw = random.Random(4)
+    token = lambda size: "aB3" + "".join(draw.choice("ghjkmnpXYZ0123456789") for _ in range(size - 3))
+    access, address = "AKIA" + "Q7" * 8, "postgres://db.example.com/main?options=" + "x" * 300
+    texts = [f"{access} {token(300)}", f"{token(900)} {access}", f"{token(600)} {address}", token(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.end - s.start) for s in r.spans] for r in credentials.secret_spans(docs).collect()}
+    assert found == {0: [("access", 20), ("random", 300)], 1: [("random", 900), ("access", 20)], 2: [("random", 600), ("endpoint", len(address))], 3: []}
+
+
 def test_nearest_vectors_match_a_full_search(spark):
     vectors = np.random.default_rng(3).normal(size=(1500, 12)).astype(np.float32)
     vectors[700:760] = vectors[0]
