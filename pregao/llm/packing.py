@@ -103,7 +103,7 @@ def plan_sequences(counts: dict[int, int], size: int = 1024, branches: int = 4,
     piece left, tries undominated fillings by least waste, and is cut off when
     the tokens left cannot fit in fewer sequences than the best plan so far.
     The first descent is a best-fit plan. The search ends at the lower bound,
-    or after ``nodes`` nodes. Returns fillings and how often to use each.
+    or ``nodes`` nodes after that plan. Returns fillings and how often to use each.
     """
     left = {s: n for s, n in sorted(counts.items()) if n}
     total = sum(s * n for s, n in left.items())
@@ -112,7 +112,7 @@ def plan_sequences(counts: dict[int, int], size: int = 1024, branches: int = 4,
     fewest = math.inf
     stack = [(left, total, 0, None)]
     while stack and nodes > 0 and fewest > bound:
-        nodes -= 1
+        nodes -= best is not None
         left, tokens, used, steps = stack.pop()
         if used + math.ceil(tokens / size) >= fewest:
             continue

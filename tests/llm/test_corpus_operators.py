@@ -62,6 +62,17 @@ def test_plan_reaches_the_bound_where_pieces_fit():
     assert sum(len(f) * n for f, n in plan) == 9
 
 
+def test_plan_is_complete_however_short_the_search():
+    counts = {length: 1 + length % 3 for length in range(1, 600)}
+    plan = packing.plan_sequences(counts, size=1000, nodes=5)
+    found = {}
+    for filling, times in plan:
+        assert sum(filling) <= 1000
+        for length in filling:
+            found[length] = found.get(length, 0) + times
+    assert found == counts
+
+
 def test_token_files_read_back_what_was_encoded(docs, texts, spark):
     from tokenizers import Tokenizer
 
