@@ -8,6 +8,7 @@ bytes. Shouting, symbol noise, word lists and repetition leave these bands.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +20,8 @@ from pregao.llm.tables import stored, unused
 
 WORDS = re.compile("[^ \t-\r]+")
 _SYMBOLS = re.compile("[#*$%&|<>]")
+_DIGIT = re.compile("[0-9]")
+_NUMBERED = re.compile("(?<![^ \t-\r])[^ \t-\r0-9]*+[0-9][^ \t-\r]*+")
 
 MEASURES = pa.struct(
     [
@@ -31,11 +34,14 @@ MEASURES = pa.struct(
         ("chars_per_token", pa.float64()),
         ("byte_share", pa.float64()),
         ("entropy", pa.float64()),
+        ("prose_tokens", pa.int64()),
+        ("prose_per_token", pa.float64()),
     ]
 )
 _DDL = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "n_tokens long, chars_per_token double, byte_share double, entropy double"
+    "n_tokens long, chars_per_token double, byte_share double, entropy double, "
+    "prose_tokens long, prose_per_token double"
 )
 
 
@@ -75,6 +81,19 @@ def fertility(text: str, ids: list[int], is_byte: np.ndarray) -> tuple[int, floa
     return len(ids), len(text) / len(ids), float(share[is_byte[found]].sum()), float(-(share * np.log2(share)).sum())
 
 
+def prose_fertility(text: str, n_words: int, n_tokens: int, count: Callable[[str], int]) -> tuple[int, float | None]:
+    """Tokens, and characters per token, of the words without digits: a phone
+    number, card number or key takes many tokens, but tells nothing about the
+    prose around it. If over a fifth of the words have digits, all words count.
+    """
+    words = _NUMBERED.findall(text) if _DIGIT.search(text) else []
+    chars = len(text)
+    if words and 5 * len(words) <= n_words:
+        n_tokens -= count(" ".join(words))
+        chars -= sum(map(len, words)) + len(words)
+    return n_tokens, chars / n_tokens if n_tokens > 0 else None
+
+
 @lru_cache(1)
 def _pieces(model: bytes):
     import sentencepiece
@@ -96,7 +115,10 @@ def measured(docs: DataFrame, model: bytes, column: str) -> DataFrame:
         rows = []
         for x in texts:
             text = x.as_py() or ""
-            rows.append(text_counts(text) + fertility(text, pieces.encode(text, num_threads=1), is_byte))
+            fit = fertility(text, pieces.encode(text, num_threads=1), is_byte)
+            counts = text_counts(text)
+            prose = prose_fertility(text, counts[0], fit[0], lambda x: len(pieces.encode(x, num_threads=1)))
+            rows.append(counts + fit + prose)
         columns = list(zip(*rows)) or [[]] * len(MEASURES)
         return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, MEASURES)], fields=list(MEASURES))
 
@@ -107,13 +129,16 @@ def bands(measures: DataFrame, width: float = 4.0) -> DataFrame:
     """Accepted ranges per language: the median, plus or minus ``width``
     standard deviations as the quartiles tell them, and at least 6 % of the
     median for characters per token, 12 % for entropy and 0.05 for the byte
-    share. Texts of under 50 words do not count, and equal measures count
+    share. Characters per token are those of the words without digits; their
+    mean varies more in a short text, so ``typical_tokens`` tells the length for
+    which that range holds. Texts of under 50 words do not count, and equal measures count
     once, so that a much copied text does not set the band.
     """
-    names = {"chars_per_token": 0.06, "entropy": 0.12, "byte_share": 0.0}
-    distinct = measures.filter("n_words >= 50").select("lang", "n_words", *names).distinct()
+    names = {"prose_per_token": 0.06, "entropy": 0.12, "byte_share": 0.0}
+    distinct = measures.filter("n_words >= 50").select("lang", "n_words", "prose_tokens", *names).distinct()
     quartiles = distinct.groupBy("lang").agg(
-        *[F.percentile_approx(c, [0.25, 0.5, 0.75], 2000).alias(c) for c in names]
+        F.percentile_approx("prose_tokens", 0.5, 2000).alias("typical_tokens"),
+        *[F.percentile_approx(c, [0.25, 0.5, 0.75], 2000).alias(c) for c in names],
     )
 
     def half(c: str):
@@ -122,6 +147,7 @@ def bands(measures: DataFrame, width: float = 4.0) -> DataFrame:
 
     return quartiles.select(
         F.col("lang").alias("band_lang"),
+        "typical_tokens",
         *[(F.col(c)[1] - half(c)).alias(f"{c}_low") for c in names],
         *[(F.col(c)[1] + half(c)).alias(f"{c}_high") for c in names],
     )
@@ -150,9 +176,13 @@ def judged(docs: DataFrame, model: bytes, keep: list[str] | None = None) -> tupl
     )
     failed = (F.col(f"{name}.n_words") < 50) | (100 * F.col(f"{name}.n_repeat_words") > 50 * F.col(f"{name}.n_words"))
     inside = F.lit(True)
-    for c in ("chars_per_token", "entropy", "byte_share"):
-        value = F.col(f"{name}.{c}")
-        inside &= F.coalesce(value.between(F.col(f"{limits}.{c}_low"), F.col(f"{limits}.{c}_high")), F.lit(True))
+    for c in ("prose_per_token", "entropy", "byte_share"):
+        value, low, high = F.col(f"{name}.{c}"), F.col(f"{limits}.{c}_low"), F.col(f"{limits}.{c}_high")
+        if c == "prose_per_token":
+            wider = F.greatest(F.lit(1.0), F.sqrt(F.try_divide(F.col(f"{limits}.typical_tokens"), F.col(f"{name}.prose_tokens"))))
+            more = (high - low) / 2 * (wider - 1)
+            low, high = low - more, high + more
+        inside &= F.coalesce(value.between(low, high), F.lit(True))
     result = F.col(name).withField("base_failed", failed).withField("kept", ~failed & inside)
     return joined.withColumn(name, result).drop(limits), name
 

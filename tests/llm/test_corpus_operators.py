@@ -121,6 +121,16 @@ def test_quality_keeps_prose(docs, spark):
     assert quality.repeated_words("a b c d a b c".split()) == 6
 
 
+def test_quality_keeps_short_prose_with_personal_data(spark):
+    # The numbers and keys below are made up for this test.
+    secrets = ["+1 (555) 555-0100", "4000 0000 0000 0002", "+1 (555) 555-0199", "aB3dE5gH7jK9mN1pQ3sT5v"]
+    rows = [(i, _prose(i, 300), "en", "s", "") for i in range(100)]
+    rows += [(1000 + i, f"{_prose(500 + i, 55)} {secrets[i % 4]}", "en", "s", "") for i in range(40)]
+    rows += [(2000, " ".join(str(i**5) for i in range(20, 120)), "en", "s", "")]
+    found = {r.doc_id for r in quality.kept_documents(spark.createDataFrame(rows, SCHEMA), pieces_model()).collect()}
+    assert {i for i, *_ in rows if 1000 <= i < 2000} <= found and 2000 not in found
+
+
 def test_private_data_spans_and_masks(spark):
     # The contact data below is made up for this test.
     text = "Mail jo.doe@mail.example.com or call +1 (555) 555-0100 from 10.0.0.7, not 300.1.1.1 or 4.0."
