@@ -16,8 +16,10 @@ from pregao.llm import (
     private_data,
     pseudo_likelihood,
     quality,
+    quality_scores,
     repeats,
     token_files,
+    whitening,
 )
 from pregao.llm.encoding import vocabulary
 from pregao.llm.tables import corpus
@@ -98,3 +100,31 @@ def mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's sampling probability, and how often it is taken."""
     rows, name = mixing.mixed(corpus(spark, data_dir), ["doc_id"])
     return rows.select("doc_id", *[F.col(name)[c].alias(c) for c in ("source", "lang", "topic", "tokens", "factor", "probability", "kept", "copies")])
+
+
+def quality_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from texts labelled as good. Every fifth
+    document by its id's checksum is held out: its label is not used."""
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    good = corpus(spark, data_dir, "labels").filter((F.col("quality") == 1) & (checksum != 0))
+    rows, name = quality_scores.scored(corpus(spark, data_dir), good, ["doc_id"])
+    return rows.select(
+        "doc_id", (checksum == 0).alias("held_out"), F.col(name).alias("score"), (F.col(name) >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the four main directions, one row per direction."""
+    vectors = corpus(spark, data_dir, "embeddings")
+    rows, name = whitening.whitened(vectors, whitening.fit(vectors))
+    white = F.col(name)
+    values = F.posexplode(F.arrays_zip(white["whitened"].alias("whitened"), white["explained"].alias("explained")))
+    return rows.select("vec_id", white.alias("white"), values.alias("at", "value")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "white.n",
+        F.col("white.deviation").try_cast("long").alias("deviation"),
+        "value.whitened",
+        "value.explained",
+        "white.identity_error",
+    )
