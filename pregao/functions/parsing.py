@@ -36,3 +36,17 @@ def br_whole(text: Column) -> Column:
     """Brazilian-format whole number such as '1.014.935.143'."""
     plain = F.regexp_replace(text, r"\.", "")
     return F.when(F.trim(text).rlike(_BR_WHOLE), F.trim(plain).try_cast("bigint"))
+
+
+def is_json(text: Column) -> Column:
+    """True when the whole text is one well-formed JSON document of any kind; a
+    repeated key does not make it invalid.
+
+    The parser stops at the end of a document. So the text is parsed as the
+    first of two items of a list, with a checksum of it as the second: text after
+    the document would have to hold its own checksum to go unnoticed.
+    """
+    mark = F.xxhash64(text).cast("string")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", strict)
+    return F.coalesce((F.size(items) == 2) & (F.get(items, F.lit(1)) == mark), F.lit(False))

@@ -9,10 +9,12 @@ partial step, so repeated fetches collapse before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pregao.functions.symbols import CANONICAL_SYMBOL, SENTINEL, canonical_symbol
+from pregao.functions.symbols import CANONICAL_SYMBOL, FEED_SUFFIX, SENTINEL, canonical_symbol, ticker_of_symbol
 from pregao.session import materialize
 from pregao.functions.timefns import EXCHANGE_ZONE, exchange_time, local_date, ntz_micros, wallclock_to_micros
 
@@ -72,6 +74,27 @@ def latest_hourly(feed: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
     return with_exchange_time(latest(feed.where(F.col("interval") == "1h")), zone)
 
 
+def within_days(feed: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
+    """Feed rows that can belong to the trade dates ``first`` to ``last`` in any
+    zone, as a range of the stored time that reaches the scan; none without dates."""
+    if first is None or last is None:
+        return feed.limit(0)
+    start, end = (dt.datetime.combine(d, dt.time(), dt.timezone.utc) for d in (first - dt.timedelta(1), last + dt.timedelta(2)))
+    return feed.where(F.col("Datetime").between(F.lit(start), F.lit(end)))
+
+
+def current_bars(feed: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
+    """The latest hourly bar of each ticker and exchange time in milliseconds
+    (of several within one, the later): ``codigo_acao, data_fechamento`` and the
+    feed's prices and volume."""
+    hourly = latest(feed.where((F.col("interval") == "1h") & F.col("symbol").endswith(FEED_SUFFIX)))
+    return (
+        hourly.groupBy(ticker_of_symbol(F.col("symbol")).alias("codigo_acao"), exchange_time(F.col("Datetime"), zone).alias("data_fechamento"))
+        .agg(F.max_by(F.struct(*PRICE_FIELDS), "Datetime").alias("_v"))
+        .select("codigo_acao", "data_fechamento", "_v.*")
+    )
+
+
 def daily_rollup(hourly: DataFrame) -> DataFrame:
     """One OHLCV bar per (symbol, trade_date) from latest hourly bars.
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from pregao.functions.paths import UNKNOWN_TICKER, decode_path, path_date, path_ticker, raw_path
 from pregao.functions.symbols import SENTINEL, vendor_symbol
-from pregao.session import materialize
 from pregao.functions.timefns import BUSINESS_ZONE, EXCHANGE_ZONE, exchange_time, local_date, utc_wallclock
 
 DEFAULT_BUCKET = "mktlake-demo-4821"
@@ -61,44 +60,23 @@ def gate_asof(runs: DataFrame, feed: DataFrame, sentinel: str = SENTINEL, zone:
     """Each run's gate as the feed looked when it fired: open when the latest
     sentinel daily bar fetched by then is dated the run date.
 
-    The as-of lookup is split by the UTC day of the fetch. Fetches on the run's
-    own day are matched by an equi-join on that day plus a time filter; earlier
-    days come from a running maximum over a one-row-per-day axis, whose length
-    is the span of days, not the number of rows.
+    Runs and fetches are put in one line per UTC day, along which a running
+    maximum gives each run the latest bar fetched that day; earlier days come from
+    a running maximum over one row per day. Both grow with the rows, not with
+    runs times fetches.
     """
     fetches = feed.where((F.col("symbol") == sentinel) & (F.col("interval") == "1d")).select(
-        "fetched_at",
-        utc_wallclock(F.col("fetched_at")).cast("date").alias("fetch_day"),
-        local_date(F.col("Datetime"), zone).alias("trade_date"),
-    )
-    runs_d = runs.select(
-        "run_id",
-        "fired_at",
-        run_date().alias("run_date"),
-        utc_wallclock(F.col("fired_at")).cast("date").alias("fire_day"),
-    )
-    same_day = (
-        runs_d.join(fetches, runs_d.fire_day == fetches.fetch_day)
-        .where(F.col("fetched_at") <= F.col("fired_at"))
-        .groupBy("run_id")
-        .agg(F.max("trade_date").alias("_same_day"))
-    )
-    per_day = materialize(fetches.groupBy("fetch_day").agg(F.max("trade_date").alias("_max")))
-    lo = F.least(
-        per_day.select(F.min("fetch_day")).scalar(), runs_d.select(F.min("fire_day")).scalar()
-    )
-    hi = F.greatest(
-        per_day.select(F.max("fetch_day")).scalar(), runs_d.select(F.max("fire_day")).scalar()
-    )
-    axis = runs.sparkSession.range(1).select(F.explode(F.sequence(lo, hi)).alias("fetch_day"))
-    running = Window.orderBy("fetch_day").rowsBetween(Window.unboundedPreceding, -1)
-    before = (
-        axis.join(per_day, "fetch_day", "left")
-        .select(F.col("fetch_day").alias("fire_day"), F.max("_max").over(running).alias("_before"))
-    )
-    out = runs_d.join(before, "fire_day", "left").join(same_day, "run_id", "left")
+        F.col("fetched_at").alias("at"), local_date(F.col("Datetime"), zone).alias("trade_date")
+    )
+    fired = runs.select("run_id", run_date().alias("run_date"), F.col("fired_at").alias("at"), F.lit(True).alias("run"))
+    line = fired.unionByName(fetches, allowMissingColumns=True).withColumn("day", utc_wallclock(F.col("at")).cast("date"))
+    so_far = Window.partitionBy("day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = line.groupBy("day").agg(F.max("trade_date").alias("_max"))
+    before = per_day.select("day", F.max("_max").over(earlier).alias("_before"))
+    found = line.withColumn("_same_day", F.max("trade_date").over(so_far)).where("run").join(before, "day")
     latest = F.greatest("_before", "_same_day")
-    return out.select(
+    return found.select(
         "run_id",
         "run_date",
         latest.alias("latest_sentinel_date"),
@@ -106,13 +84,20 @@ def gate_asof(runs: DataFrame, feed: DataFrame, sentinel: str = SENTINEL, zone:
     )
 
 
-def hourly_days(feed: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
-    """Distinct (symbol, trade_date) having an hourly bar, by exchange time."""
-    return (
-        feed.where(F.col("interval") == "1h")
-        .select("symbol", F.to_date(exchange_time(F.col("Datetime"), zone)).alias("trade_date"))
-        .distinct()
+def wanted_days(runs_gated: DataFrame, universe: DataFrame) -> DataFrame:
+    """Distinct (symbol, run_date) that open runs selected."""
+    return universe.join(runs_gated.where("gate_open"), "run_id").select("symbol", "run_date").distinct()
+
+
+def hourly_days(feed: DataFrame, wanted: DataFrame | None = None, zone: str = EXCHANGE_ZONE) -> DataFrame:
+    """Distinct (symbol, trade_date) having an hourly bar, by exchange time; only
+    those in ``wanted`` (``symbol, run_date``) if given."""
+    days = feed.where(F.col("interval") == "1h").select(
+        "symbol", F.to_date(exchange_time(F.col("Datetime"), zone)).alias("trade_date")
     )
+    if wanted is not None:
+        days = days.join(wanted.withColumnRenamed("run_date", "trade_date"), ["symbol", "trade_date"], "left_semi")
+    return days.distinct()
 
 
 def runs_with_gate(runs: DataFrame, feed: DataFrame) -> DataFrame:

@@ -193,11 +193,12 @@ def snapshot_status(pages: DataFrame, counted: DataFrame) -> DataFrame:
     are complete and validly dated; incomplete or badly dated ones are kept so
     they can be reported."""
     full = pages.groupBy("snapshot_id").agg(F.count("run_id").alias("_runs")).where(F.col("_runs") == 0)
-    comp = completeness(pages, counted).select("snapshot_id", "complete", "missing_pages")
+    comp = completeness(pages, counted).select("snapshot_id", "index_code", "complete", "missing_pages")
     dates = date_parse(counted).select("snapshot_id", "header_date", "data", F.col("valid").alias("date_valid"))
     out = full.join(comp, "snapshot_id").join(dates, "snapshot_id", "left")
     return out.select(
         "snapshot_id",
+        "index_code",
         "complete",
         "missing_pages",
         "header_date",
@@ -357,25 +358,95 @@ def constituent_bars(snapshot_rows: DataFrame, hourly_latest: DataFrame) -> Data
     )
 
 
-def bar_coverage(snapshot_rows: DataFrame, hourly_days: DataFrame) -> DataFrame:
+def bar_coverage(accepted: DataFrame, snapshot_rows: DataFrame, hourly_days: DataFrame) -> DataFrame:
     """Share of each collection's distinct tickers with hourly bars on its date.
 
-    ``hourly_days`` holds distinct (symbol, trade_date) of hourly bars.
+    ``accepted`` holds the collections (``snapshot_id, index_code, data``), empty
+    portfolios included; ``hourly_days`` distinct (symbol, trade_date) of hourly bars.
     """
-    cods = snapshot_rows.select("snapshot_id", "index_code", "data", "cod").distinct()
+    cods = snapshot_rows.select("snapshot_id", "data", "cod").distinct()
     days = hourly_days.select("symbol", F.col("trade_date").alias("data"), F.lit(True).alias("_has"))
     marked = cods.withColumn("symbol", vendor_symbol(F.col("cod"))).join(days, ["symbol", "data"], "left")
-    agg = marked.groupBy("snapshot_id", "index_code", "data").agg(
-        F.count(F.lit(1)).cast("int").alias("constituents"),
-        F.count_if(F.coalesce("_has", F.lit(False))).cast("int").alias("with_bars"),
+    counts = marked.groupBy("snapshot_id").agg(
+        F.count(F.lit(1)).cast("int").alias("constituents"), F.count("_has").cast("int").alias("with_bars")
     )
-    return agg.select(
+    return accepted.join(counts, "snapshot_id", "left").select(
         "snapshot_id",
         "index_code",
         "data",
-        "constituents",
-        "with_bars",
-        F.when(F.col("constituents") > 0, F.col("with_bars") / F.col("constituents")).alias("coverage"),
+        F.coalesce("constituents", F.lit(0)).alias("constituents"),
+        F.coalesce("with_bars", F.lit(0)).alias("with_bars"),
+        (F.col("with_bars") / F.col("constituents")).alias("coverage"),
+    )
+
+
+def held_prices(members: DataFrame, closes: DataFrame, trade_dates: DataFrame) -> DataFrame:
+    """Every index's portfolio in force on each trade date, with prices.
+
+    The portfolio in force is the latest dated that day or earlier. ``price`` is a
+    ticker's last known close on the trade date, and ``price_before`` that on the
+    trade date before. ``closes`` holds ``symbol, trade_date, close`` without nulls.
+    Each portfolio is spread over the days until the next one, and each
+    ticker's closes over the days it is held, so nothing is matched by range.
+    """
+    last = trade_dates.select(F.max("trade_date")).scalar()
+    spans = _index_dates(members).where(F.col("data") <= last)
+    until = F.coalesce(F.date_sub("next_data", 1), last)
+    days = spans.select("index_code", "data", F.explode(F.sequence("data", F.least(until, last))).alias("trade_date"))
+    held = days.join(trade_dates, "trade_date").join(
+        members.select("index_code", "data", "cod", vendor_symbol(F.col("cod")).alias("symbol"), "qty"), ["index_code", "data"]
+    )
+    asked = held.select("symbol", "trade_date", F.lit(None).cast("double").alias("close"))
+    known = asked.union(closes.select("symbol", "trade_date", "close")).groupBy("symbol", "trade_date").agg(F.max("close").alias("close"))
+    line = Window.partitionBy("symbol").orderBy("trade_date")
+    prices = known.select(
+        "symbol",
+        "trade_date",
+        F.last("close", ignorenulls=True).over(line.rowsBetween(Window.unboundedPreceding, 0)).alias("price"),
+        F.last("close", ignorenulls=True).over(line.rowsBetween(Window.unboundedPreceding, -1)).alias("price_before"),
+    )
+    return held.join(prices, ["symbol", "trade_date"])
+
+
+def _is_priced() -> Column:
+    return F.col("qty").isNotNull() & F.col("price_before").isNotNull()
+
+
+def value_series(held: DataFrame) -> DataFrame:
+    """Value of each index's portfolio in force per trade date, and a level that
+    chains its changes. Both values of a date are those of the same portfolio, so
+    a change of portfolio does not move the level. ``held`` is from ``held_prices``."""
+
+    def worth(price: str) -> Column:
+        return F.sum(F.when(_is_priced(), F.col("qty") * F.col(price)))
+
+    values = held.groupBy("index_code", "trade_date", "data").agg(
+        F.count(F.lit(1)).cast("int").alias("constituents"),
+        F.count_if(_is_priced()).cast("int").alias("priced"),
+        worth("price").alias("value"),
+        worth("price_before").alias("prev_value"),
+    )
+    change = F.when(F.col("prev_value") != 0, F.col("value") / F.col("prev_value")).otherwise(F.lit(1.0))
+    so_far = Window.partitionBy("index_code").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    return values.withColumn("_change", change).select("*", F.product("_change").over(so_far).alias("level")).drop("_change")
+
+
+def return_contributions(held: DataFrame) -> DataFrame:
+    """How much each priced constituent moved its index on each trade date.
+
+    ``weight`` is its share of the value before, ``ret`` its own return and
+    ``contribution`` its part of the index's return.
+    """
+    before = F.col("qty") * F.col("price_before")
+    total = F.sum(before).over(Window.partitionBy("index_code", "trade_date"))
+    rows = held.where(_is_priced()).withColumn("_total", total).where(F.col("_total") != 0)
+    return rows.select(
+        "index_code",
+        "trade_date",
+        "cod",
+        (before / F.col("_total")).alias("weight"),
+        F.when(F.col("price_before") != 0, F.col("price") / F.col("price_before") - 1).alias("ret"),
+        (F.col("qty") * (F.col("price") - F.col("price_before")) / F.col("_total")).alias("contribution"),
     )
 
 

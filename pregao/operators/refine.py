@@ -21,8 +21,8 @@ class MissingColumnError(ValueError):
     """A raw input lacks a column the refine job needs."""
 
 
-def require_columns(df: DataFrame, names) -> None:
-    present = {c.lower() for c in df.columns}
+def require_columns(columns: list[str], names) -> None:
+    present = {c.lower() for c in columns}
     missing = [n for n in names if n.lower() not in present]
     if missing:
         raise MissingColumnError(f"raw input lacks required columns: {', '.join(missing)}")
@@ -84,7 +84,7 @@ def refine(raw: DataFrame, keep_source: bool = False, extra: tuple[str, ...] = (
     own time. Nothing is cleaned: repeats and nulls pass through. Columns named
     in ``extra`` are kept.
     """
-    require_columns(raw, ("file_path",) + schemas.RAW_REQUIRED_COLUMNS)
+    require_columns(raw.columns, ("file_path",) + schemas.RAW_REQUIRED_COLUMNS)
     steps = tag_ticker(rename_columns(drop_index_column(lowercase_columns(raw))))
     return project_refined(steps, extra=[*(["file_path"] if keep_source else []), *extra])
 

@@ -8,7 +8,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from pregao.operators import ingest as ops
 from pregao.operators import portfolio as portfolio_ops
-from pregao.session import work_dir
+from pregao.operators.feed import within_days
+from pregao.session import materialize, work_dir
 from pregao.sources.tables import read_table
 
 
@@ -68,12 +69,19 @@ def universe_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _near(feed: DataFrame, days: DataFrame) -> DataFrame:
+    """The feed cut to the range of the run dates in ``days``, so that the scan
+    skips all other months."""
+    return within_days(feed, *days.agg(F.min("run_date"), F.max("run_date")).first())
+
+
 def _entries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     runs, feed = _runs(spark, data_dir), _feed(spark, data_dir)
     gated = ops.runs_with_gate(runs, feed)
     page_one = _page_one(spark, data_dir)
     universe = portfolio_ops.run_universe(runs, page_one)
-    entries = ops.selected_entries(gated, universe, ops.hourly_days(feed))
+    wanted = materialize(ops.wanted_days(gated, universe))
+    entries = ops.selected_entries(gated, universe, ops.hourly_days(_near(feed, wanted), wanted))
     return gated, page_one, entries
 
 
@@ -106,6 +114,7 @@ def missing_ingest_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LANDED_KEYS = ["codigo_acao", "ano", "mes", "dia"]
 # What the ingest stores per ticker-day file; the ticker and date are folders.
 LANDED_BAR = StructType(
     [
@@ -123,18 +132,13 @@ LANDED_BAR = StructType(
 )
 
 
-def daily_ingest(spark: SparkSession, data_dir: str, raw_root: str | None = None, report_root: str | None = None) -> DataFrame:
-    """Land the hourly bars of every open-gate run's tickers in the raw zone.
-
-    Each saved ticker-day becomes one file under
-    ``codigo_acao=/ano=/mes=/dia=``, replacing an earlier file of the same
-    ticker-day; no index column is written. The per-run report is written
-    beside it. Returns the landed bars read back from the raw zone.
-    """
-    root = raw_root or work_dir(spark, "raw")
+def land_bars(spark: SparkSession, data_dir: str, root: str, report_root: str) -> DataFrame:
+    """Land the bars of ``daily_ingest`` under ``root`` and its report under
+    ``report_root``. Returns the ticker-days landed, as the raw zone names them."""
     gated, page_one, entries = _entries(spark, data_dir)
-    ops.ingest_report(gated, page_one, entries).write.mode("overwrite").parquet(report_root or f"{root}_report")
-    bars = ops.ingest_bars(ops.saved_ticker_days(entries), _feed(spark, data_dir))
+    ops.ingest_report(gated, page_one, entries).write.mode("overwrite").parquet(report_root)
+    saved = materialize(ops.saved_ticker_days(entries))
+    bars = ops.ingest_bars(saved, _near(_feed(spark, data_dir), saved))
     landed = bars.select(
         "Datetime",
         "Close",
@@ -148,7 +152,7 @@ def daily_ingest(spark: SparkSession, data_dir: str, raw_root: str | None = None
         F.date_format("run_date", "dd").alias("dia"),
     )
     # One task per ticker-day gives one file per ticker-day folder.
-    keys = ["codigo_acao", "ano", "mes", "dia"]
+    keys = LANDED_KEYS
     (
         landed.repartition(*keys)
         .write.mode("overwrite")
@@ -156,6 +160,20 @@ def daily_ingest(spark: SparkSession, data_dir: str, raw_root: str | None = None
         .partitionBy(*keys)
         .parquet(root)
     )
+    day = F.col("run_date")
+    return saved.select("codigo_acao", *[F.date_format(day, p).alias(c) for c, p in (("ano", "yyyy"), ("mes", "MM"), ("dia", "dd"))])
+
+
+def daily_ingest(spark: SparkSession, data_dir: str, raw_root: str | None = None, report_root: str | None = None) -> DataFrame:
+    """Land the hourly bars of every open-gate run's tickers in the raw zone.
+
+    Each saved ticker-day becomes one file under
+    ``codigo_acao=/ano=/mes=/dia=``, replacing an earlier file of the same
+    ticker-day; no index column is written. The per-run report is written
+    beside it. Returns the landed bars read back from the raw zone.
+    """
+    root = raw_root or work_dir(spark, "raw")
+    land_bars(spark, data_dir, root, report_root or f"{root}_report")
     stored = spark.read.schema(LANDED_BAR).parquet(root)
     run_day = F.make_date(F.col("ano").cast("int"), F.col("mes").cast("int"), F.col("dia").cast("int"))
     return stored.select(

@@ -15,16 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pregao import schemas
-from pregao.functions.paths import UNKNOWN_TICKER, decode_path, path_ticker
+from pregao.functions.paths import UNKNOWN_TICKER, below_root, decode_path, path_ticker
 from pregao.functions.symbols import FEED_SUFFIX, ticker_of_symbol
 from pregao.operators import events as event_ops
 from pregao.operators import feed as feed_ops
 from pregao.operators import refine as ops
-from pregao.plans.ingest import daily_ingest
+from pregao.plans.ingest import LANDED_BAR, LANDED_KEYS, daily_ingest, land_bars
 from pregao.session import unique_table_name, work_dir
 from pregao.sources.lake import (
+    add_partitions,
     catalog_sql,
+    create_refined_table,
     export_csv,
+    read_checked,
     read_csv,
     read_raw_zone,
     read_refined,
@@ -32,6 +35,7 @@ from pregao.sources.lake import (
     write_refined,
 )
 from pregao.sources.tables import read_table, table_path
+from pregao.streaming.merge import in_partitions
 
 # The ticker-day looked up by default: present in the raw zone at every scale.
 LOOKUP = ("ELBL3", "2025", "03", "05")
@@ -56,27 +60,27 @@ GROUP BY ano, mes, dia, codigo_acao
 """
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    ops.require_columns(spark.read.parquet(table_path(data_dir, "raw_bars")), schemas.RAW_REQUIRED_COLUMNS)
-    return read_table(spark, data_dir, "raw_bars")
+def raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw zone's bars; a file without one of the bar columns fails the job."""
+    return read_checked(spark, table_path(data_dir, "raw_bars"), schemas.RAW_BARS).drop("_metadata")
 
 
 def refined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refined rows of the whole raw zone, without writing them."""
-    return ops.refine(_raw(spark, data_dir))
+    return ops.refine(raw_bars(spark, data_dir))
 
 
 def refine_raw_zone(spark: SparkSession, data_dir: str, refined_root: str | None = None, mode: str = "append") -> DataFrame:
     """Refine every raw bar and write the refined zone partitioned by
     ano, mes, dia and codigo_acao; returns the zone as written."""
     root = refined_root or work_dir(spark, "refined")
-    write_refined(ops.refine(_raw(spark, data_dir)), root, mode)
+    write_refined(ops.refine(raw_bars(spark, data_dir)), root, mode)
     return read_refined(spark, root)
 
 
 def raw_path_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket, refined root and ticker of every raw file path."""
-    return ops.path_lineage(_raw(spark, data_dir))
+    return ops.path_lineage(read_table(spark, data_dir, "raw_bars"))
 
 
 def bar_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +97,12 @@ def bar_summary_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refined_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refined bars stored more than once."""
-    return ops.duplicate_audit(ops.refine(_raw(spark, data_dir), keep_source=True))
+    return ops.duplicate_audit(ops.refine(raw_bars(spark, data_dir), keep_source=True))
 
 
 def raw_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone file by file."""
-    return ops.file_inventory(_raw(spark, data_dir))
+    return ops.file_inventory(read_table(spark, data_dir, "raw_bars"))
 
 
 def ticker_day_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +112,7 @@ def ticker_day_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _registered(spark: SparkSession, data_dir: str) -> str:
     root = work_dir(spark, "refined")
-    write_refined(ops.refine(_raw(spark, data_dir)), root)
+    write_refined(ops.refine(raw_bars(spark, data_dir)), root)
     table = unique_table_name("ibov_cleaned")
     register_refined_table(spark, table, root)
     return table
@@ -154,7 +158,7 @@ def refined_rerun_replace(spark: SparkSession, data_dir: str, cutoff: _dt.dateti
     """Append the refined rows of files written before ``cutoff``, then
     refine the later files and replace every partition they touch."""
     root = work_dir(spark, "refined")
-    raw = _raw(spark, data_dir)
+    raw = raw_bars(spark, data_dir)
     early = raw.where(F.col("written_at") < F.lit(cutoff))
     late = raw.where(F.col("written_at") >= F.lit(cutoff))
     write_refined(ops.refine(early), root, mode="append")
@@ -204,7 +208,7 @@ def notified_file_refine(spark: SparkSession, data_dir: str, refined_root: str |
     with no raw file are listed beside the refined zone."""
     root = refined_root or work_dir(spark, "refined")
     notified = event_ops.notified_paths(read_table(spark, data_dir, "object_events"))
-    matched, unmatched = event_ops.match_notified(_raw(spark, data_dir), notified)
+    matched, unmatched = event_ops.match_notified(raw_bars(spark, data_dir), notified)
     unmatched.write.mode("overwrite").parquet(f"{root}_unmatched")
     write_refined(ops.refine(matched), root)
     return read_refined(spark, root)
@@ -213,7 +217,7 @@ def notified_file_refine(spark: SparkSession, data_dir: str, refined_root: str |
 
 def raw_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw-zone hourly bars against the vendor's latest hourly bars."""
-    raw = _raw(spark, data_dir)
+    raw = raw_bars(spark, data_dir)
     tagged = raw.withColumn("codigo_acao", path_ticker(decode_path(F.col("file_path"))))
     return feed_ops.raw_feed_reconcile(tagged, read_table(spark, data_dir, "bar_feed"))
 
@@ -226,7 +230,7 @@ def refined_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def columns_lowercase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw bars with every column name in lower case."""
-    return ops.lowercase_columns(_raw(spark, data_dir))
+    return ops.lowercase_columns(raw_bars(spark, data_dir))
 
 
 def index_column_drop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +252,7 @@ def partition_lookup(spark: SparkSession, data_dir: str, ticker_day: tuple[str,
     """All refined rows of one ticker-day, read from the stored zone with the
     four partition values compared as strings, so the scan opens one folder."""
     root = work_dir(spark, "refined")
-    write_refined(ops.refine(_raw(spark, data_dir)), root)
+    write_refined(ops.refine(raw_bars(spark, data_dir)), root)
     stored = spark.read.schema(schemas.REFINED_STORED).parquet(root)
     return ops.partition_lookup(stored, *ticker_day)
 
@@ -271,3 +275,28 @@ def raw_zone_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed vendor feed read with its declared schema."""
     return read_table(spark, data_dir, "bar_feed")
+
+
+def ingest_and_refine(spark: SparkSession, data_dir: str, lake_root: str | None = None, table: str | None = None) -> DataFrame:
+    """The whole daily job: land the bars of every open run's tickers, refine the
+    landed files and show them in the catalog.
+
+    Below ``lake_root`` lie the raw zone, the refined zone and the report per run.
+    A run reads only the raw files it landed, replaces only their refined
+    partitions and adds only these to ``table``, so a day costs the same however
+    large the lake has grown, and a repeated run changes nothing. Returns the
+    refined rows of the ticker-days landed.
+    """
+    lake = lake_root or work_dir(spark, "lake")
+    raw_root, refined_root = f"{lake}/raw/ibov", f"{lake}/refined/ibov_cleaned"
+    landed = land_bars(spark, data_dir, raw_root, f"{lake}/ingest_report")
+    files = spark.read.schema(LANDED_BAR).parquet(raw_root).select("*", F.col("_metadata.file_path").alias("file_path"))
+    bars = in_partitions(files, landed, LANDED_KEYS).drop(*LANDED_KEYS)
+    # The ticker comes from the file's path, in which the folder's name is encoded again.
+    write_refined(ops.refine(bars.withColumn("file_path", below_root(decode_path(F.col("file_path")), lake))), refined_root, mode="replace")
+    table = table or unique_table_name("ibov_cleaned")
+    create_refined_table(spark, table, refined_root)
+    partitions = landed.select(*schemas.REFINED_PARTITIONS)
+    add_partitions(spark, table, partitions)
+    rows = in_partitions(spark.table(f"default.{table}"), partitions, list(schemas.REFINED_PARTITIONS))
+    return rows.select(*schemas.REFINED_DATA_COLUMNS, "codigo_acao", F.col("ano").cast("int").alias("ano"), "mes", "dia")

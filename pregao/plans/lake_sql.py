@@ -2,6 +2,7 @@
 return; tests run it over the landed tables and compare."""
 
 from pregao.plans.market_sql import _LATEST
+from pregao.plans.portfolio_sql import _RUNS
 
 # Raw rows with the path decoded once and the ticker of segment 5.
 _REFINED = """
@@ -20,7 +21,7 @@ refined AS (
   SELECT Datetime AS data_fechamento, Open AS preco_abertura, Close AS fechamento, High AS maxima,
     Low AS minima, Volume AS volume_dia, Close - Open AS variacao_diaria, ticker AS codigo_acao,
     CAST(year(Datetime) AS INT) AS ano, strftime(Datetime, '%m') AS mes, strftime(Datetime, '%d') AS dia,
-    file_path
+    file_path, written_at
   FROM tagged
 )
 """
@@ -265,3 +266,47 @@ SELECT ticker, Datetime,
   coalesce(raw_rows, 0) AS raw_rows
 FROM both_sides
 """
+
+REFINED_ZONE_DEDUPE_SQL = f"""
+WITH {_REFINED},
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY codigo_acao, data_fechamento
+    ORDER BY written_at DESC, volume_dia DESC NULLS LAST, fechamento DESC NULLS LAST, maxima DESC NULLS LAST,
+      minima DESC NULLS LAST, preco_abertura DESC NULLS LAST) AS copy
+  FROM refined
+)
+SELECT data_fechamento, preco_abertura, fechamento, maxima, minima, volume_dia, variacao_diaria, codigo_acao, ano, mes, dia
+FROM ranked WHERE copy = 1 OR codigo_acao = 'UNKNOWN_TICKER'
+"""
+
+REFINED_ZONE_RESTATE_SQL = f"""
+WITH {_REFINED}, {_LATEST},
+current_bars AS (
+  SELECT left(symbol, length(symbol) - 3) AS ticker, ex, Open, Close, High, Low, Volume,
+    row_number() OVER (PARTITION BY symbol, ex ORDER BY Datetime DESC) AS n
+  FROM hourly WHERE symbol LIKE '%.SA'
+)
+SELECT data_fechamento, CASE WHEN found THEN Open ELSE preco_abertura END AS preco_abertura,
+  CASE WHEN found THEN Close ELSE fechamento END AS fechamento, CASE WHEN found THEN High ELSE maxima END AS maxima,
+  CASE WHEN found THEN Low ELSE minima END AS minima, CASE WHEN found THEN Volume ELSE volume_dia END AS volume_dia,
+  CASE WHEN found THEN Close - Open ELSE variacao_diaria END AS variacao_diaria, codigo_acao, ano, mes, dia
+FROM (
+  SELECT r.*, c.ticker IS NOT NULL AS found, c.Open, c.Close, c.High, c.Low, c.Volume
+  FROM refined r LEFT JOIN current_bars c
+    ON c.ticker = r.codigo_acao AND c.ex = r.data_fechamento AND c.n = 1 AND r.codigo_acao <> 'UNKNOWN_TICKER'
+)
+"""
+
+INGEST_AND_REFINE_SQL = f"""
+WITH {_RUNS},
+landed AS (
+  SELECT s.codigo_acao, date_trunc('millisecond', timezone('America/Sao_Paulo', b.Datetime)) AS bar_time, b.*
+  FROM saved s JOIN bar_feed b
+    ON b.symbol = s.codigo_acao || '.SA' AND b."interval" = '1h'
+    AND CAST(date_trunc('millisecond', timezone('America/Sao_Paulo', b.Datetime)) AS DATE) = s.run_date
+)
+SELECT bar_time AS data_fechamento, Open, Close, High, Low, Volume, Close - Open AS variacao_diaria, codigo_acao,
+  CAST(year(bar_time) AS INT) AS ano, strftime(bar_time, '%m') AS mes, strftime(bar_time, '%d') AS dia
+FROM landed
+"""

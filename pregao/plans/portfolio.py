@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
+from pregao.functions.symbols import vendor_symbol
+from pregao.functions.timefns import EXCHANGE_ZONE, local_date
 from pregao.operators import feed as feed_ops
 from pregao.operators import ingest as ingest_ops
 from pregao.operators import portfolio as ops
@@ -143,9 +145,33 @@ def portfolio_constituent_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constituent_bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each portfolio's tickers with hourly bars on its date."""
+    pages = _pages(spark, data_dir)
+    counted = materialize(counted_pages(pages))
+    status = ops.snapshot_status(pages, counted)
+    rows = ops.snapshot(pages, counted, status)
+    days = ingest_ops.hourly_days(read_table(spark, data_dir, "bar_feed"))
+    return ops.bar_coverage(status.where("accepted").select("snapshot_id", "index_code", "data"), rows, days)
+
+
+def _held_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    members = materialize(index_weight_history(spark, data_dir))
     feed = read_table(spark, data_dir, "bar_feed")
-    days = ingest_ops.hourly_days(feed)
-    return ops.bar_coverage(snapshot_rows(spark, data_dir), days)
+    symbols = members.select(vendor_symbol(F.col("cod")).alias("symbol")).distinct()
+    daily = feed_ops.daily_rollup(feed_ops.latest_hourly(feed.join(symbols, "symbol", "left_semi")))
+    dates = feed.where(F.col("interval") == "1h").select(local_date(F.col("Datetime"), EXCHANGE_ZONE).alias("trade_date")).distinct()
+    return ops.held_prices(members, daily.where("close IS NOT NULL"), materialize(dates))
+
+
+def index_value_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every index's value and chained level, trade date by trade date."""
+    return ops.value_series(_held_prices(spark, data_dir)).select(
+        "index_code", "trade_date", "data", "constituents", "priced", "value", "prev_value", "level"
+    )
+
+
+def index_return_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each constituent moved its index on each trade date."""
+    return ops.return_contributions(_held_prices(spark, data_dir))
 
 
 def return_correlation_pairs(spark: SparkSession, data_dir: str, index_code: str = MAIN_INDEX) -> DataFrame:

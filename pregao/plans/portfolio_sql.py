@@ -341,15 +341,22 @@ FROM numbered GROUP BY index_code, cod, island
 
 CONSTITUENT_BAR_COVERAGE_SQL = f"""
 WITH {_COUNTED},
-cods AS (SELECT DISTINCT snapshot_id, index_code, data, cod FROM snapshot),
+accepted AS (
+  SELECT p.snapshot_id, p.index_code, d.data
+  FROM page_one p JOIN full_snapshots USING (snapshot_id) JOIN complete USING (snapshot_id)
+  JOIN parsed_dates d USING (snapshot_id)
+  WHERE d.data IS NOT NULL
+),
+cods AS (SELECT DISTINCT snapshot_id, cod FROM snapshot),
 hourly_days AS (
   SELECT DISTINCT symbol, CAST(timezone('America/Sao_Paulo', Datetime) AS DATE) AS trade_date
   FROM bar_feed WHERE "interval" = '1h'
 )
-SELECT c.snapshot_id, c.index_code, c.data, CAST(count(*) AS INT) AS constituents,
+SELECT a.snapshot_id, a.index_code, a.data, CAST(count(c.snapshot_id) AS INT) AS constituents,
   CAST(count(h.symbol) AS INT) AS with_bars,
-  CASE WHEN count(*) > 0 THEN count(h.symbol) / count(*) END AS coverage
-FROM cods c LEFT JOIN hourly_days h ON h.symbol = c.cod || '.SA' AND h.trade_date = c.data
+  CASE WHEN count(c.snapshot_id) > 0 THEN count(h.symbol) / count(c.snapshot_id) END AS coverage
+FROM accepted a LEFT JOIN cods c USING (snapshot_id)
+LEFT JOIN hourly_days h ON h.symbol = c.cod || '.SA' AND h.trade_date = a.data
 GROUP BY 1, 2, 3
 """
 
@@ -386,3 +393,44 @@ SELECT symbol_a, symbol_b, CAST(count(*) AS INT) AS n,
   CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS corr
 FROM pairs GROUP BY 1, 2 HAVING count(*) >= 20
 """
+
+# Every index's portfolio in force on each trade date, with the last known price
+# of each ticker on that date and on the trade date before.
+_HELD = """
+closes AS (SELECT symbol, trade_date, close FROM daily WHERE close IS NOT NULL),
+dates AS (
+  SELECT trade_date, lag(trade_date) OVER (ORDER BY trade_date) AS date_before FROM (SELECT DISTINCT trade_date FROM daily)
+),
+in_force AS (
+  SELECT w.index_code, d.trade_date, d.date_before, max(w.data) AS data
+  FROM dates d JOIN (SELECT DISTINCT index_code, data FROM weights) w ON w.data <= d.trade_date GROUP BY 1, 2, 3
+),
+held AS (
+  SELECT f.index_code, f.trade_date, f.data, w.cod, w.qty, p.close AS price, b.close AS price_before,
+    w.qty IS NOT NULL AND p.close IS NOT NULL AND b.close IS NOT NULL AS is_priced
+  FROM in_force f JOIN weights w USING (index_code, data)
+  ASOF LEFT JOIN closes p ON p.symbol = w.cod || '.SA' AND p.trade_date <= f.trade_date
+  ASOF LEFT JOIN closes b ON b.symbol = w.cod || '.SA' AND b.trade_date <= f.date_before
+),
+valued AS (
+  SELECT index_code, trade_date, data, CAST(count(*) AS INT) AS constituents, CAST(count(*) FILTER (WHERE is_priced) AS INT) AS priced,
+    sum(qty * price) FILTER (WHERE is_priced) AS value, sum(qty * price_before) FILTER (WHERE is_priced) AS prev_value
+  FROM held GROUP BY 1, 2, 3
+)
+"""
+
+INDEX_VALUE_SERIES_SQL = f"""
+WITH {_COUNTED}, {_LATEST}, {_HELD}
+SELECT *, product(CASE WHEN prev_value <> 0 THEN value / prev_value ELSE 1 END) OVER (
+  PARTITION BY index_code ORDER BY trade_date) AS level
+FROM valued
+"""
+
+INDEX_RETURN_CONTRIBUTIONS_SQL = f"""
+WITH {_COUNTED}, {_LATEST}, {_HELD}
+SELECT h.index_code, h.trade_date, h.cod, h.qty * h.price_before / v.prev_value AS weight,
+  CASE WHEN h.price_before <> 0 THEN h.price / h.price_before - 1 END AS ret,
+  h.qty * (h.price - h.price_before) / v.prev_value AS contribution
+FROM held h JOIN valued v USING (index_code, trade_date)
+WHERE h.is_priced AND v.prev_value <> 0
+"""

@@ -133,6 +133,19 @@ REFINED_STORED = StructType(
     + [StructField(name, StringType()) for name in REFINED_PARTITIONS]
 )
 
+# The refined zone with where its rows came from: the streamed file, the raw
+# file and when that was written. Readers that declare REFINED_STORED do not see
+# these columns, and rows written without them read as null here.
+REFINED_TRACED = StructType(
+    [f for f in REFINED_STORED.fields if f.name in REFINED_DATA_COLUMNS]
+    + [
+        StructField("ingest_file", StringType()),
+        StructField("file_path", StringType()),
+        StructField("written_at", TimestampType()),
+    ]
+    + [f for f in REFINED_STORED.fields if f.name in REFINED_PARTITIONS]
+)
+
 PAGE_RESULT = StructType(
     [
         StructField("cod", StringType()),

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from pregao import schemas
 from pregao.operators.refine import require_columns
@@ -28,9 +29,9 @@ def session_conf(spark: SparkSession, key: str, value: str):
 
 
 def write_partitioned(
-    df: DataFrame, root: str, partitions: tuple[str, ...] | list[str], mode: str = "append"
+    df: DataFrame, root: str, partitions: tuple[str, ...] | list[str], mode: str = "append", order: tuple[str, ...] = ()
 ) -> None:
-    """Write Parquet partitioned by ``partitions``.
+    """Write Parquet partitioned by ``partitions``, the rows of each file in ``order``.
 
     ``mode="append"`` adds files; ``mode="replace"`` rewrites exactly the
     partitions present in ``df`` (dynamic partition overwrite) and leaves all
@@ -46,7 +47,8 @@ def write_partitioned(
     parts = list(partitions)
     spark = df.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    writer = df.hint("rebalance", tasks, *parts).write.partitionBy(*parts)
+    dealt = df.hint("rebalance", tasks, *parts)
+    writer = (dealt.sortWithinPartitions(*parts, *order) if order else dealt).write.partitionBy(*parts)
     if mode == "replace":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -81,21 +83,30 @@ def read_with_schema(spark: SparkSession, root: str, schema: StructType) -> Data
     return spark.read.schema(schema).parquet(root)
 
 
-def register_refined_table(spark: SparkSession, table: str, root: str) -> str:
+def create_refined_table(
+    spark: SparkSession, table: str, root: str, partitions: tuple[str, ...] = schemas.REFINED_PARTITIONS
+) -> None:
+    """Create the external table of ``register_refined_table`` if it does not
+    exist, without looking for its partitions."""
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.REFINED_STORED.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS default.{table} ({cols}) USING parquet "
+        f"PARTITIONED BY ({', '.join(partitions)}) LOCATION '{root}'"
+    )
+
+
+def register_refined_table(
+    spark: SparkSession, table: str, root: str, partitions: tuple[str, ...] = schemas.REFINED_PARTITIONS
+) -> str:
     """Expose a refined zone as an external table in the ``default`` database.
 
     The seven data columns come first, then ``ano``, ``mes``, ``dia`` and
     ``codigo_acao`` as string partition columns, so partition values keep their
     leading zeros. Partitions already on disk are recovered at once (a
-    location not written yet holds none); call ``recover_partitions`` after
-    later writes.
+    location not written yet holds none); call ``add_partitions`` or
+    ``recover_partitions`` after later writes.
     """
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.REFINED_STORED.fields)
-    parts = ", ".join(schemas.REFINED_PARTITIONS)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS default.{table} ({cols}) USING parquet "
-        f"PARTITIONED BY ({parts}) LOCATION '{root}'"
-    )
+    create_refined_table(spark, table, root, partitions)
     try:
         recover_partitions(spark, table)
     except Exception as err:
@@ -110,6 +121,22 @@ def recover_partitions(spark: SparkSession, table: str) -> None:
     spark.catalog.refreshTable(name)
 
 
+def add_partitions(spark: SparkSession, table: str, written: DataFrame, at_once: int = 500) -> None:
+    """Make the partitions named in ``written`` (one row each, partition columns
+    only) known to the catalog; folders of other partitions are not looked at."""
+    name = table if "." in table else f"default.{table}"
+
+    def literal(value: str | None) -> str:
+        return "null" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    found = written.toLocalIterator()
+    while specs := [
+        "PARTITION (" + ", ".join(f"{c} = {literal(v)}" for c, v in row.asDict().items()) + ")" for row in islice(found, at_once)
+    ]:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(specs)}")
+    spark.catalog.refreshTable(name)
+
+
 @contextmanager
 def double_quoted_identifiers(spark: SparkSession):
     """Let SQL text quote identifiers with double quotes, as in
@@ -145,32 +172,56 @@ def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).option("header", True).csv(location)
 
 
+#: Values that no bar holds, by type: Spark gives them for a column that a file lacks.
+_ABSENT = {
+    "double": "CAST('-1.7976931348623157E308' AS DOUBLE)",
+    "float": "CAST('-3.4028235E38' AS FLOAT)",
+    "bigint": "CAST('-9223372036854775808' AS BIGINT)",
+    "int": "CAST('-2147483648' AS INT)",
+    "timestamp": "CAST('0001-01-01 00:00:00' AS TIMESTAMP)",
+    "timestamp_ntz": "CAST('0001-01-01 00:00:00' AS TIMESTAMP_NTZ)",
+}
+
+
+def read_checked(
+    spark: SparkSession, path: str, schema: StructType, required: tuple[str, ...] = schemas.RAW_REQUIRED_COLUMNS, **options
+) -> DataFrame:
+    """Read Parquet files with a declared schema, and fail on the first row of a
+    file that lacks a ``required`` column instead of reading nulls.
+
+    Every file is tested where it is read, so no footers are opened beforehand.
+    """
+    absent = {f.name: _ABSENT[f.dataType.simpleString()] for f in schema.fields if f.name in required}
+    marked = [StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": absent[f.name]} if f.name in absent else {}) for f in schema.fields]
+    rows = spark.read.options(**options).schema(StructType(marked)).parquet(path)
+    lacking = F.coalesce(*[F.when(F.col(c) == F.expr(value), F.lit(c)) for c, value in absent.items()])
+    message = F.concat(F.lit("a raw file lacks the required column "), lacking, F.lit(": "), F.col("_metadata.file_path"))
+    kept = rows.where(lacking.isNull() | F.raise_error(message).cast("boolean"))
+    return kept.select(*[F.col(f.name).alias(f.name, metadata={}) for f in schema.fields], F.col("_metadata"))
+
+
 def read_raw_zone(spark: SparkSession, root: str) -> DataFrame:
     """Read every raw Parquet file under ``root`` at any depth, in either
     folder layout, keeping each row's file location as ``file_path``; a zone
     with no files yet reads as no rows.
 
-    Raw files are read with the schema found in them, so that a file lacking
-    a required column fails here instead of silently reading nulls; then the
-    declared raw-bar columns are selected by name.
+    The types are those of the first file found. If that one lacks a required
+    column, the call fails; any other such file fails when it is read.
     """
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
     try:
-        found = (
-            spark.read.option("recursiveFileLookup", True)
-            .option("pathGlobFilter", "*.parquet")
-            .parquet(root)
-        )
+        found = spark.read.options(**options).parquet(root).schema
     except Exception as err:
         if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
             return spark.createDataFrame([], schemas.RAW_BARS)
         raise
-    require_columns(found, schemas.RAW_REQUIRED_COLUMNS)
-    has_index = "__index_level_0__" in found.columns
-    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.RAW_BAR.fields if f.name != "__index_level_0__"]
-    index = F.col("__index_level_0__").cast("bigint") if has_index else F.lit(None).cast("bigint")
-    return found.select(
+    require_columns(found.names, schemas.RAW_REQUIRED_COLUMNS)
+    rows = read_checked(spark, root, StructType([f for f in found.fields if f.name in schemas.RAW_BAR.names]), **options)
+    return rows.select(
         F.col("_metadata.file_path").alias("file_path"),
-        *typed,
-        index.alias("__index_level_0__"),
+        *[
+            (F.col(f.name) if f.name in found.names else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schemas.RAW_BAR.fields
+        ],
         F.col("_metadata.file_modification_time").alias("written_at"),
     )

@@ -4,17 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pregao import schemas
-
-
-def is_json(text: Column) -> Column:
-    """True when the whole text is one well-formed JSON document of any kind.
-
-    The parser stops at the end of the first document. So the text is parsed as
-    the first of two items of a list: text after the document breaks the list.
-    """
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",true]")))
-    second, third = (F.try_variant_get(items, f"$[{i}]", "string") for i in (1, 2))
-    return F.coalesce((second == "true") & third.isNull(), F.lit(False))
+from pregao.functions.parsing import is_json
 
 
 #: A number as the value of a constituent's text field.

@@ -260,6 +260,9 @@ def test_key_with_a_stray_percent_is_kept(spark):
         ('{"page": {}}', True),
         (' {"a": [1, 2]}\n', True),
         ("null", True),
+        ('{"page": {}, "page": {}}', True),
+        ('{"page": {}},true] x', False),
+        ("{'page': {}}", False),
         ('{"page": {}} xyz', False),
         ('{"page": {}} {}', False),
         ('{"page": {}}, 1', False),

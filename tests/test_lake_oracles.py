@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pregao.plans import lake, lake_sql
+from pregao.plans import lake, lake_sql, upkeep
 from tests.support import assert_same_rows, duck, spark_rows
 
 CASES = [
@@ -20,6 +20,10 @@ CASES = [
     ("raw_feed_reconcile", lake.raw_feed_reconcile, lake_sql.RAW_FEED_RECONCILE_SQL),
     ("feed_to_refined_backfill", lake.feed_to_refined_backfill, lake_sql.FEED_TO_REFINED_BACKFILL_SQL),
     ("notified_file_refine", lake.notified_file_refine, lake_sql.NOTIFIED_FILE_REFINE_SQL),
+    ("ingest_and_refine", lake.ingest_and_refine, lake_sql.INGEST_AND_REFINE_SQL),
+    ("refined_zone_compaction", upkeep.refined_zone_compaction, lake_sql.REFINE_RAW_ZONE_SQL),
+    ("refined_zone_dedupe", upkeep.refined_zone_dedupe, lake_sql.REFINED_ZONE_DEDUPE_SQL),
+    ("refined_zone_restate", upkeep.refined_zone_restate, lake_sql.REFINED_ZONE_RESTATE_SQL),
 ]
 
 

@@ -32,6 +32,8 @@ CASES = [
     ("portfolio_constituent_bars", portfolio.portfolio_constituent_bars, sql.PORTFOLIO_CONSTITUENT_BARS_SQL),
     ("portfolio_market_value", portfolio.portfolio_market_value, sql.PORTFOLIO_MARKET_VALUE_SQL),
     ("return_correlation_pairs", portfolio.return_correlation_pairs, sql.RETURN_CORRELATION_PAIRS_SQL),
+    ("index_value_series", portfolio.index_value_series, sql.INDEX_VALUE_SERIES_SQL),
+    ("index_return_contributions", portfolio.index_return_contributions, sql.INDEX_RETURN_CONTRIBUTIONS_SQL),
 ]
 
 
