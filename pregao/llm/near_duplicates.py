@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pregao.llm.components import connected
-from pregao.llm.tables import stored
+from pregao.llm.tables import stored, unused
 
 #: 44 bands of 8 minima miss a pair of similarity 0.85 once in a million times,
 #: one of 0.8 three times in ten thousand.
@@ -221,6 +221,18 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group, with the columns of ``docs``."""
-    dropped = stored(duplicate_groups(docs, width, percent).filter("NOT kept").select("doc_id"), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group, with the columns of ``docs``; which one is the same
+    in every run.
+
+    Rows are told apart by ``doc_id`` and text together: a text of its own stays
+    even if its ``doc_id`` is also that of a copy, and a row that was delivered
+    twice, or copies with a null ``doc_id``, are left once.
+    """
+    key = unused(docs, "row")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = duplicate_groups(keyed.select(F.col(key).alias("doc_id"), "text"), width, percent)
+    dropped = stored(groups.filter("NOT kept").select(F.col("doc_id").alias(key)), "dropped")
+    repeated = stored(keyed.groupBy(key).agg(F.count("*").alias("n")).filter("n > 1").select(key), "repeated")
+    once = keyed.join(dropped.union(repeated), key, "left_anti")
+    again = keyed.join(repeated, key, "left_semi").join(dropped, key, "left_anti").dropDuplicates([key])
+    return once.select(*docs.columns).union(again.select(*docs.columns))

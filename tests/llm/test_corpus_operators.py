@@ -226,3 +226,13 @@ def test_every_word_has_a_likelihood_of_its_own(spark):
     texts = [lines[0].replace(lines[0].split()[8], w) for w in (*[f"left{i}" for i in range(1500)], "unseen", "zebra")]
     scores = pseudo_likelihood.scored(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
     assert len({r.log_likelihood for r in scores}) > 1450
+
+
+def test_near_duplicates_are_removed_by_row(spark):
+    """Unique texts stay though they share a ``doc_id`` with a copy; repeated rows are left once."""
+    base, other, third = _prose(1), _prose(2), _prose(3)
+    rows = [(1, base), (2, base), (2, other), (3, third), (3, third), (None, base), (None, None), (4, None), (5, "")]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = [r.text for r in kept]
+    assert sorted(t for t in texts if t) == sorted([base, other, third])
+    assert len(texts) == 6
