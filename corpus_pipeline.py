@@ -13,6 +13,7 @@ from pregao.llm import mixing, near_duplicates, packing, private_data, quality
 from pregao.llm.encoding import vocabulary
 from pregao.llm.queries import pieces_model
 from pregao.llm.tables import corpus, stored
+from pregao.sources.lake import session_conf
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -21,8 +22,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of five-word shingles."""
-    return near_duplicates.without_near_duplicates(docs)
+    """Keep one document of each group that shares 80 % of five-word shingles.
+
+    Texts are compared in pairs, so they go to Python in smaller batches: with
+    batches of the usual size an executor would hold many long texts at once.
+    """
+    with session_conf(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "500"):
+        return near_duplicates.without_near_duplicates(docs)
 
 
 def private_data_masking(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
