@@ -13,36 +13,42 @@ from pregao.llm import mixing, near_duplicates, packing, private_data, quality
 from pregao.llm.encoding import vocabulary
 from pregao.llm.queries import pieces_model
 from pregao.llm.tables import corpus, stored
-from pregao.sources.lake import session_conf
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python 500 at a time: with batches of the usual
+    size each task holds thousands of texts twice. The session keeps the setting,
+    since a stage's result is only computed when it is written."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that are short, repetitive or unlike prose of their language."""
+    use_small_batches(spark)
     return quality.kept_documents(docs, pieces_model())
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of five-word shingles.
-
-    Texts are compared in pairs, so they go to Python in smaller batches: with
-    batches of the usual size an executor would hold many long texts at once.
-    """
-    with session_conf(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "500"):
-        return near_duplicates.without_near_duplicates(docs)
+    """Keep one document of each group that shares 80 % of five-word shingles."""
+    use_small_batches(spark)
+    return near_duplicates.without_near_duplicates(docs)
 
 
 def private_data_masking(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
+    use_small_batches(spark)
     return private_data.masked(docs)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sample and repeat documents so that sources, languages and topics are more even."""
+    use_small_batches(spark)
     return mixing.sampled(docs)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place every document in sequences of at most 1024 tokens."""
+    use_small_batches(spark)
     return packing.packed_documents(docs, vocabulary("byte_bpe_50k.json"))
 
 
