@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pregao.functions.symbols import CANONICAL_SYMBOL, FEED_SUFFIX, SENTINEL, canonical_symbol, ticker_of_symbol
 from pregao.session import materialize
-from pregao.functions.timefns import EXCHANGE_ZONE, exchange_time, local_date, ntz_micros, wallclock_to_micros
+from pregao.functions.timefns import EXCHANGE_ZONE, exchange_time, local_date, ntz_micros, wallclock, wallclock_to_micros
 
 BAR_KEY = ["symbol", "interval", "Datetime"]
 PRICE_FIELDS = ["Open", "High", "Low", "Close", "Volume"]
@@ -324,6 +324,24 @@ def validate(feed: DataFrame) -> DataFrame:
     return feed.withColumn("reasons", validation_reasons())
 
 
+def curated_bars(feed: DataFrame, zone: str = EXCHANGE_ZONE) -> tuple[DataFrame, DataFrame]:
+    """One sound bar per symbol, interval and period, and the rows set aside.
+
+    Symbols are brought into canonical form before they are judged, and times to
+    the start of their hour or date, so that case, white space and stray seconds do
+    not split a series. A row that breaks a rule is set aside with its ``reasons``,
+    whatever was fetched later, so it never hides a sound one.
+    """
+    landed = feed.withColumn("landed_symbol", F.col("symbol")).withColumn("symbol", canonical_symbol(F.col("symbol")))
+    unknown = F.when(F.col("interval").isin("1h", "1d"), F.array().cast("array<string>")).otherwise(F.array(F.lit("bad_interval")))
+    judged = landed.withColumn("reasons", F.concat(unknown, validation_reasons()))
+    wall = wallclock(F.col("Datetime"), zone)
+    period = F.when(F.col("interval") == "1h", F.date_trunc("hour", wall)).otherwise(F.date_trunc("day", wall)).cast("timestamp_ntz")
+    sound = judged.where(F.size("reasons") == 0).groupBy("symbol", "interval", period.alias("bar_time"))
+    best = F.max_by(F.struct("Close", "High", "Low", "Open", "Volume", "fetched_at"), F.struct(*REVISION_ORDER))
+    return sound.agg(best.alias("_v")).select("symbol", "interval", "bar_time", "_v.*"), judged.where(F.size("reasons") > 0)
+
+
 def _close(a: Column, b: Column, rel: float) -> Column:
     near = F.abs(a - b) <= F.lit(rel) * F.greatest(F.abs(a), F.abs(b))
     return a.eqNullSafe(b) | F.coalesce(near, F.lit(False))
@@ -493,15 +511,18 @@ def raw_feed_reconcile(raw_refined: DataFrame, feed: DataFrame, rel: float = 1e-
         F.min(F.struct(*PRICE_FIELDS)).alias("_lo"),
         F.max(F.struct(*PRICE_FIELDS)).alias("_hi"),
     )
-    days = raw_keys.select("ticker", F.to_date("Datetime").alias("_day")).distinct()
-    hourly = latest(feed.where((F.col("interval") == "1h") & F.col("symbol").endswith(".SA")))
-    fed = hourly.select(
-        F.expr("left(symbol, length(symbol) - 3)").alias("ticker"),
+    days = materialize(raw.select("ticker", F.to_date("Datetime").alias("_day")).distinct())
+    near = within_days(feed, *days.agg(F.min("_day"), F.max("_day")).first())
+    hourly = near.where((F.col("interval") == "1h") & F.col("symbol").endswith(FEED_SUFFIX))
+    hourly = hourly.withColumn("ticker", ticker_of_symbol(F.col("symbol"))).withColumn(
+        "_day", F.to_date(exchange_time(F.col("Datetime"), zone))
+    )
+    fed = latest(hourly.join(days, ["ticker", "_day"], "left_semi")).select(
+        ticker_of_symbol(F.col("symbol")).alias("ticker"),
         exchange_time(F.col("Datetime"), zone).alias("Datetime"),
         F.col("Datetime").alias("_instant"),
         *PRICE_FIELDS,
     )
-    fed = fed.withColumn("_day", F.to_date("Datetime")).join(days, ["ticker", "_day"], "left_semi")
     fed_keys = fed.groupBy("ticker", "Datetime").agg(
         F.max_by(F.struct(*PRICE_FIELDS), "_instant").alias("_f")
     )

@@ -175,6 +175,25 @@ def present_ticker_days(raw: DataFrame) -> DataFrame:
     return named.where((F.col("codigo_acao") != UNKNOWN_TICKER) & F.col("run_date").isNotNull())
 
 
+def ranked_files(raw: DataFrame) -> DataFrame:
+    """Every raw file with the ticker and day it names, and its ``place`` among the
+    files of that ticker-day: 1 for the last written (of several, the first path).
+
+    A file outside the ticker folders may be named after its ticker, as
+    ``TICKER.parquet`` or ``TICKER-YYYYMMDD.parquet``. A file that names no ticker
+    or no real date has no place.
+    """
+    files = raw.groupBy("file_path").agg(F.max("written_at").alias("last_written")).withColumn("_d", decode_path(F.col("file_path")))
+    name = F.substring_index("_d", "/", -1)
+    own = F.regexp_extract(name, r"^([A-Z]{4}[0-9]{1,2})(-[0-9]{8})?\.parquet\z", 1)
+    ticker = F.when(path_ticker(F.col("_d")) != UNKNOWN_TICKER, path_ticker(F.col("_d"))).otherwise(F.nullif(own, F.lit("")))
+    day = F.coalesce(path_date(F.col("_d")), F.try_to_date(F.regexp_extract(name, r"-([0-9]{8})\.parquet\z", 1), "yyyyMMdd"))
+    named = files.select("file_path", "last_written", ticker.alias("codigo_acao"), day.alias("run_date"))
+    order = Window.partitionBy("codigo_acao", "run_date").orderBy(F.desc("last_written"), "file_path")
+    known = F.col("codigo_acao").isNotNull() & F.col("run_date").isNotNull()
+    return named.withColumn("place", F.when(known, F.row_number().over(order)))
+
+
 def manifest_reconcile(manifest: DataFrame, present: DataFrame) -> DataFrame:
     expected = manifest.select("codigo_acao", "run_date", F.lit(True).alias("_expected"))
     files = present.groupBy("codigo_acao", "run_date").agg(F.count_distinct("file_path").alias("_files"))

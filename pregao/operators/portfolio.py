@@ -380,6 +380,20 @@ def bar_coverage(accepted: DataFrame, snapshot_rows: DataFrame, hourly_days: Dat
     )
 
 
+def _spread(members: DataFrame, last: Column) -> DataFrame:
+    """Each index date's portfolio on every day until the index's next one, up to
+    the day ``last``: ``index_code, data, day``."""
+    spans = _index_dates(members).where(F.col("data") <= last)
+    until = F.least(F.coalesce(F.date_sub("next_data", 1), last), last)
+    return spans.select("index_code", "data", F.explode(F.sequence("data", until)).alias("day"))
+
+
+def days_held(members: DataFrame, last: Column) -> DataFrame:
+    """Distinct ``codigo_acao, day`` on which some index held the ticker."""
+    cods = members.select("index_code", "data", F.col("cod").alias("codigo_acao"))
+    return _spread(members, last).join(cods, ["index_code", "data"]).select("codigo_acao", "day").distinct()
+
+
 def held_prices(members: DataFrame, closes: DataFrame, trade_dates: DataFrame) -> DataFrame:
     """Every index's portfolio in force on each trade date, with prices.
 
@@ -390,9 +404,7 @@ def held_prices(members: DataFrame, closes: DataFrame, trade_dates: DataFrame) -
     ticker's closes over the days it is held, so nothing is matched by range.
     """
     last = trade_dates.select(F.max("trade_date")).scalar()
-    spans = _index_dates(members).where(F.col("data") <= last)
-    until = F.coalesce(F.date_sub("next_data", 1), last)
-    days = spans.select("index_code", "data", F.explode(F.sequence("data", F.least(until, last))).alias("trade_date"))
+    days = _spread(members, last).withColumnRenamed("day", "trade_date")
     held = days.join(trade_dates, "trade_date").join(
         members.select("index_code", "data", "cod", vendor_symbol(F.col("cod")).alias("symbol"), "qty"), ["index_code", "data"]
     )

@@ -10,6 +10,7 @@ from pregao.operators import ingest as ops
 from pregao.operators import portfolio as portfolio_ops
 from pregao.operators.feed import within_days
 from pregao.session import materialize, work_dir
+from pregao.sources.lake import raw_bars
 from pregao.sources.tables import read_table
 
 
@@ -132,36 +133,41 @@ LANDED_BAR = StructType(
 )
 
 
-def land_bars(spark: SparkSession, data_dir: str, root: str, report_root: str) -> DataFrame:
-    """Land the bars of ``daily_ingest`` under ``root`` and its report under
-    ``report_root``. Returns the ticker-days landed, as the raw zone names them."""
-    gated, page_one, entries = _entries(spark, data_dir)
-    ops.ingest_report(gated, page_one, entries).write.mode("overwrite").parquet(report_root)
-    saved = materialize(ops.saved_ticker_days(entries))
-    bars = ops.ingest_bars(saved, _near(_feed(spark, data_dir), saved))
-    landed = bars.select(
-        "Datetime",
-        "Close",
-        "High",
-        "Low",
-        "Open",
-        "Volume",
-        "codigo_acao",
-        F.date_format("run_date", "yyyy").alias("ano"),
-        F.date_format("run_date", "MM").alias("mes"),
-        F.date_format("run_date", "dd").alias("dia"),
-    )
+def write_landed(bars: DataFrame, root: str) -> None:
+    """Write raw bars (``codigo_acao, run_date`` and the bar columns) as one file
+    per ticker-day, replacing earlier files of the same ticker-days."""
+    landed = bars.select("Datetime", "Close", "High", "Low", "Open", "Volume", *_day_folders())
     # One task per ticker-day gives one file per ticker-day folder.
-    keys = LANDED_KEYS
     (
-        landed.repartition(*keys)
+        landed.repartition(*LANDED_KEYS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
+        .partitionBy(*LANDED_KEYS)
         .parquet(root)
     )
+
+
+def _day_folders() -> list:
     day = F.col("run_date")
-    return saved.select("codigo_acao", *[F.date_format(day, p).alias(c) for c, p in (("ano", "yyyy"), ("mes", "MM"), ("dia", "dd"))])
+    return [F.col("codigo_acao"), *[F.date_format(day, p).alias(c) for c, p in (("ano", "yyyy"), ("mes", "MM"), ("dia", "dd"))]]
+
+
+def read_landed(spark: SparkSession, root: str) -> DataFrame:
+    """Raw bars as ``write_landed`` took them."""
+    run_day = F.make_date(F.col("ano").cast("int"), F.col("mes").cast("int"), F.col("dia").cast("int"))
+    return spark.read.schema(LANDED_BAR).parquet(root).select(
+        "codigo_acao", run_day.alias("run_date"), "Datetime", "Close", "High", "Low", "Open", "Volume"
+    )
+
+
+def land_bars(spark: SparkSession, data_dir: str, root: str, report_root: str) -> DataFrame:
+    """Land the bars of ``daily_ingest`` under ``root`` and its report under
+    ``report_root``. Returns the ticker-days landed, as the raw zone names them."""
+    gated, page_one, entries = _entries(spark, data_dir)
+    ops.ingest_report(gated, page_one, entries).write.mode("overwrite").parquet(report_root)
+    saved = materialize(ops.saved_ticker_days(entries))
+    write_landed(ops.ingest_bars(saved, _near(_feed(spark, data_dir), saved)), root)
+    return saved.select(*_day_folders())
 
 
 def daily_ingest(spark: SparkSession, data_dir: str, raw_root: str | None = None, report_root: str | None = None) -> DataFrame:
@@ -174,8 +180,20 @@ def daily_ingest(spark: SparkSession, data_dir: str, raw_root: str | None = None
     """
     root = raw_root or work_dir(spark, "raw")
     land_bars(spark, data_dir, root, report_root or f"{root}_report")
-    stored = spark.read.schema(LANDED_BAR).parquet(root)
-    run_day = F.make_date(F.col("ano").cast("int"), F.col("mes").cast("int"), F.col("dia").cast("int"))
-    return stored.select(
-        "codigo_acao", run_day.alias("run_date"), "Datetime", "Close", "High", "Low", "Open", "Volume"
-    )
+    return read_landed(spark, root)
+
+
+def raw_zone_consolidation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The raw zone in one layout with one file per ticker-day.
+
+    Of a ticker-day's files, in any layout or bucket, the last written stays
+    whole. Files replaced by it, and files that name no ticker or no day, are
+    listed beside the new zone. Returns the bars of the new zone.
+    """
+    root = target or work_dir(spark, "raw")
+    raw = raw_bars(spark, data_dir)
+    files = materialize(ops.ranked_files(raw))
+    files.where("place > 1").write.parquet(f"{root}_replaced")
+    files.where("place IS NULL").write.parquet(f"{root}_unnamed")
+    write_landed(raw.join(files.where("place = 1"), "file_path"), root)
+    return read_landed(spark, root)

@@ -27,14 +27,14 @@ from pregao.sources.lake import (
     catalog_sql,
     create_refined_table,
     export_csv,
-    read_checked,
+    raw_bars,
     read_csv,
     read_raw_zone,
     read_refined,
     register_refined_table,
     write_refined,
 )
-from pregao.sources.tables import read_table, table_path
+from pregao.sources.tables import read_table
 from pregao.streaming.merge import in_partitions
 
 # The ticker-day looked up by default: present in the raw zone at every scale.
@@ -60,11 +60,6 @@ GROUP BY ano, mes, dia, codigo_acao
 """
 
 
-def raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw zone's bars; a file without one of the bar columns fails the job."""
-    return read_checked(spark, table_path(data_dir, "raw_bars"), schemas.RAW_BARS).drop("_metadata")
-
-
 def refined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refined rows of the whole raw zone, without writing them."""
     return ops.refine(raw_bars(spark, data_dir))

@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what the raw-zone and refine jobs
 return; tests run it over the landed tables and compare."""
 
-from pregao.plans.market_sql import _LATEST
-from pregao.plans.portfolio_sql import _RUNS
+from pregao.plans.market_sql import _CURATED, _LATEST
+from pregao.plans.portfolio_sql import _COUNTED, _RUNS
 
 # Raw rows with the path decoded once and the ticker of segment 5.
 _REFINED = """
@@ -310,3 +310,45 @@ SELECT bar_time AS data_fechamento, Open, Close, High, Low, Volume, Close - Open
   CAST(year(bar_time) AS INT) AS ano, strftime(bar_time, '%m') AS mes, strftime(bar_time, '%d') AS dia
 FROM landed
 """
+
+RAW_ZONE_CONSOLIDATION_SQL = f"""
+WITH {_REFINED},
+files AS (
+  SELECT file_path, max(written_at) AS last_written, any_value(ticker) AS folder, any_value(decoded_path) AS path,
+    regexp_extract(any_value(decoded_path), '[^/]*$') AS name
+  FROM tagged GROUP BY file_path
+),
+named AS (
+  SELECT file_path, last_written,
+    CASE WHEN folder <> 'UNKNOWN_TICKER' THEN folder
+         ELSE nullif(regexp_extract(name, '^([A-Z]{{4}}[0-9]{{1,2}})(-[0-9]{{8}})?\\.parquet$', 1), '') END AS ticker,
+    coalesce(
+      CAST(try_strptime(regexp_extract(path, '/ano=([0-9]+)/', 1) || '-' || regexp_extract(path, '/mes=([0-9]+)/', 1) || '-'
+        || regexp_extract(path, '/dia=([0-9]+)/', 1), '%Y-%m-%d') AS DATE),
+      CAST(try_strptime(regexp_extract(name, '-([0-9]{{8}})\\.parquet$', 1), '%Y%m%d') AS DATE)) AS day
+  FROM files
+),
+kept AS (
+  SELECT * FROM named WHERE ticker IS NOT NULL AND day IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticker, day ORDER BY last_written DESC, file_path) = 1
+)
+SELECT k.ticker AS codigo_acao, k.day AS run_date, r.Datetime, r.Close, r.High, r.Low, r.Open, r.Volume
+FROM raw_bars r JOIN kept k USING (file_path)
+"""
+
+CONSTITUENT_GAP_FILL_SQL = f"""
+WITH {_REFINED}, {_CURATED}, {_COUNTED},
+spans AS (
+  SELECT index_code, data, lead(data) OVER (PARTITION BY index_code ORDER BY data) AS next_data
+  FROM (SELECT DISTINCT index_code, data FROM weights)
+)
+SELECT bar_time AS data_fechamento, Open, Close, High, Low, Volume, Close - Open AS variacao_diaria,
+  left(symbol, length(symbol) - 3) AS codigo_acao, CAST(year(bar_time) AS INT) AS ano,
+  strftime(bar_time, '%m') AS mes, strftime(bar_time, '%d') AS dia
+FROM curated c
+WHERE "interval" = '1h'
+  AND EXISTS (SELECT 1 FROM weights w JOIN spans s USING (index_code, data)
+    WHERE w.cod || '.SA' = c.symbol AND s.data <= CAST(c.bar_time AS DATE) AND (s.next_data IS NULL OR s.next_data > CAST(c.bar_time AS DATE)))
+  AND NOT EXISTS (SELECT 1 FROM refined r
+    WHERE r.codigo_acao || '.SA' = c.symbol AND date_trunc('hour', r.data_fechamento) = c.bar_time)
+"""

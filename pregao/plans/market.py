@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pregao.operators import feed as ops
 from pregao.session import work_dir
+from pregao.sources.lake import write_partitioned
 from pregao.sources.tables import read_table
 
 
@@ -131,3 +133,14 @@ def volume_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols holding at least 1% of feed rows."""
     return ops.heavy_symbols(_feed(spark, data_dir))
+
+
+def curated_bar_history(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """One trusted bar per ticker and period, written by interval and year. Rows
+    set aside are written, with their reasons, to a quarantine table beside it."""
+    root = out_root or work_dir(spark, "curated")
+    bars, aside = ops.curated_bars(_feed(spark, data_dir))
+    aside.write.mode("overwrite").parquet(f"{root}/quarantine")
+    write_partitioned(bars.withColumn("year", F.year("bar_time")), f"{root}/bars", ["interval", "year"], mode="replace")
+    stored = StructType([*[f for f in bars.schema.fields if f.name != "interval"], bars.schema["interval"], StructField("year", IntegerType())])
+    return spark.read.schema(stored).parquet(f"{root}/bars").select(*bars.columns)

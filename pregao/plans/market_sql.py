@@ -252,3 +252,27 @@ FEED_LATEST_UPSERT_SQL = f"""
 WITH {_LATEST}
 SELECT symbol, "interval", Datetime, Close, High, Low, Open, Volume, fetched_at FROM latest
 """
+
+# Landed rows with their canonical symbol, the start of their period and whether
+# they break a rule, and the best sound row of each period.
+_CURATED = """
+placed AS (
+  SELECT *, upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS canonical,
+    date_trunc(CASE WHEN "interval" = '1h' THEN 'hour' ELSE 'day' END, timezone('America/Sao_Paulo', Datetime)) AS bar_time
+  FROM bar_feed
+),
+sound AS (
+  SELECT * FROM placed
+  WHERE "interval" IN ('1h', '1d') AND regexp_full_match(canonical, '[A-Z]{4}[0-9]{1,2}\\.SA')
+    AND Open > 0 AND High > 0 AND Low > 0 AND Close > 0 AND Volume >= 0
+    AND High >= Low AND Open BETWEEN Low AND High AND Close BETWEEN Low AND High
+),
+curated AS (
+  SELECT canonical AS symbol, "interval", CAST(bar_time AS TIMESTAMP) AS bar_time, Close, High, Low, Open, Volume, fetched_at
+  FROM sound
+  QUALIFY row_number() OVER (PARTITION BY canonical, "interval", bar_time
+    ORDER BY fetched_at DESC, Volume DESC, Close DESC, High DESC, Low DESC, Open DESC) = 1
+)
+"""
+
+CURATED_BAR_HISTORY_SQL = f"WITH {_CURATED} SELECT * FROM curated"

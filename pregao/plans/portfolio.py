@@ -72,8 +72,7 @@ def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _pages(spark, data_dir)
-    counted = counted_pages(pages)
-    return ops.snapshot(pages, counted)
+    return ops.snapshot(pages, materialize(counted_pages(pages)))
 
 
 def portfolio_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,7 +84,7 @@ def portfolio_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     root = out_dir or work_dir(spark, "snapshot")
     pages = _pages(spark, data_dir)
-    counted = counted_pages(pages)
+    counted = materialize(counted_pages(pages))
     status = ops.snapshot_status(pages, counted)
     status.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{root}/rejected")
     rows = ops.snapshot(pages, counted, status)
@@ -139,8 +138,10 @@ def portfolio_market_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_constituent_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated constituent with its hourly bars on the portfolio date."""
-    feed = read_table(spark, data_dir, "bar_feed")
-    return ops.constituent_bars(snapshot_rows(spark, data_dir), feed_ops.latest_hourly(feed))
+    rows = materialize(snapshot_rows(spark, data_dir))
+    symbols = rows.select(vendor_symbol(F.col("cod")).alias("symbol")).distinct()
+    near = feed_ops.within_days(read_table(spark, data_dir, "bar_feed"), *rows.agg(F.min("data"), F.max("data")).first())
+    return ops.constituent_bars(rows, feed_ops.latest_hourly(near.join(symbols, "symbol", "left_semi")))
 
 
 def constituent_bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +180,8 @@ def return_correlation_pairs(spark: SparkSession, data_dir: str, index_code: str
     history = materialize(index_weight_history(spark, data_dir).where(F.col("index_code") == index_code))
     last = history.select(F.max("data")).scalar()
     members = history.where(F.col("data") == last).select("cod")
-    feed = read_table(spark, data_dir, "bar_feed")
+    symbols = members.select(vendor_symbol(F.col("cod")).alias("symbol")).distinct()
+    feed = read_table(spark, data_dir, "bar_feed").join(symbols, "symbol", "left_semi")
     returns = feed_ops.daily_returns(feed_ops.daily_rollup(feed_ops.latest_hourly(feed)))
     return ops.return_series_correlation(members, returns)
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from pregao import schemas
 from pregao.operators.refine import require_columns
+from pregao.sources.tables import table_path
 
 
 @contextmanager
@@ -200,6 +201,12 @@ def read_checked(
     return kept.select(*[F.col(f.name).alias(f.name, metadata={}) for f in schema.fields], F.col("_metadata"))
 
 
+def raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed table of raw-zone bars; a file without one of the bar columns
+    fails the job."""
+    return read_checked(spark, table_path(data_dir, "raw_bars"), schemas.RAW_BARS).drop("_metadata")
+
+
 def read_raw_zone(spark: SparkSession, root: str) -> DataFrame:
     """Read every raw Parquet file under ``root`` at any depth, in either
     folder layout, keeping each row's file location as ``file_path``; a zone

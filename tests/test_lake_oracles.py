@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pregao.plans import lake, lake_sql, upkeep
+from pregao.plans import ingest, lake, lake_sql, market, market_sql, upkeep
 from tests.support import assert_same_rows, duck, spark_rows
 
 CASES = [
@@ -24,6 +24,9 @@ CASES = [
     ("refined_zone_compaction", upkeep.refined_zone_compaction, lake_sql.REFINE_RAW_ZONE_SQL),
     ("refined_zone_dedupe", upkeep.refined_zone_dedupe, lake_sql.REFINED_ZONE_DEDUPE_SQL),
     ("refined_zone_restate", upkeep.refined_zone_restate, lake_sql.REFINED_ZONE_RESTATE_SQL),
+    ("raw_zone_consolidation", ingest.raw_zone_consolidation, lake_sql.RAW_ZONE_CONSOLIDATION_SQL),
+    ("constituent_gap_fill", upkeep.constituent_gap_fill, lake_sql.CONSTITUENT_GAP_FILL_SQL),
+    ("curated_bar_history", market.curated_bar_history, market_sql.CURATED_BAR_HISTORY_SQL),
 ]
 
 

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pregao import schemas
-from pregao.operators.feed import within_days
-from pregao.operators.ingest import gate_asof
+from pregao.operators.feed import curated_bars, within_days
+from pregao.operators.ingest import gate_asof, ranked_files
 from pregao.operators.portfolio import bar_coverage, held_prices, return_contributions, value_series
 from pregao.operators.refine import refine
 from pregao.plans.lake import ingest_and_refine, lookup, refined_rows
+from pregao.plans.upkeep import constituent_gap_fill
 from pregao.session import unique_table_name, work_dir
 from pregao.sources import upkeep
 from pregao.sources.lake import read_raw_zone, read_refined, register_refined_table, write_partitioned
@@ -182,3 +183,38 @@ def test_an_accepted_portfolio_without_constituents_has_a_row(spark):
     rows = spark.createDataFrame([], "snapshot_id long, data date, cod string")
     days = spark.createDataFrame([], "symbol string, trade_date date")
     assert [tuple(r)[3:] for r in bar_coverage(accepted, rows, days).collect()] == [(0, 0, None)]
+
+
+def test_curated_bars_join_spellings_and_keep_sound_revisions(spark):
+    at = dt.datetime(2025, 3, 5, 13, tzinfo=UTC)
+
+    def row(symbol: str, seconds: int, close: float, day: int, interval: str = "1h") -> tuple:
+        return symbol, interval, at + dt.timedelta(seconds=seconds), close, 3.0, 1.0, 2.0, 10, at + dt.timedelta(days=day)
+
+    rows = [row("ABCD3.SA", 0, 2.0, 0), row(" abcd3.sa", 7, 2.5, 1), row("ABCD3.SA", 0, 99.0, 2), row("ABCD3.SA", 0, 2.0, 3, "5m")]
+    bars, aside = curated_bars(spark.createDataFrame(rows, schemas.BAR_FEED))
+    assert [(r.symbol, r.bar_time, r.Close) for r in bars.collect()] == [("ABCD3.SA", dt.datetime(2025, 3, 5, 10), 2.5)]
+    assert sorted((r.Close, r.reasons) for r in aside.collect()) == [(2.0, ["bad_interval"]), (99.0, ["outside_range"])]
+
+
+def test_gap_fill_adds_nothing_to_a_full_zone(spark, data_root):
+    folder, root = f"{data_root}/sf0.001", _zone(spark, [_bar("ABCD3", 10, 1.0)])
+    table = unique_table_name("filled")
+    register_refined_table(spark, table, root)
+    added = constituent_gap_fill(spark, folder, root, table).count()
+    assert added and spark.table(f"default.{table}").count() == added + 1
+    assert constituent_gap_fill(spark, folder, root, table).count() == 0
+
+
+def test_files_in_odd_places_name_their_ticker_and_day(spark):
+    paths = {
+        "s3://b/raw/ibov/ABCD3/ano%3D2025/mes%3D03/dia%3D05/data.parquet": ("ABCD3", DAY, 2),
+        "s3://c/raw/ibov/codigo_acao=ABCD3/ano=2025/mes=03/dia=05/x.parquet": ("ABCD3", DAY, 3),
+        "s3://b/raw/ibov/ABCD3-20250305.parquet": ("ABCD3", DAY, 1),
+        "s3://b/raw/ibov/ano%3D2025/mes%3D03/dia%3D06/ABCD11.parquet": ("ABCD11", dt.date(2025, 3, 6), 1),
+        "s3://b/raw/ibov/ABCD3-20250231.parquet": ("ABCD3", None, None),
+        "s3://b/raw/ibov/data.parquet": (None, None, None),
+    }
+    written = {p: dt.datetime(2025, 4, 9 if "-20250305" in p else 2, tzinfo=UTC) for p in paths}
+    files = ranked_files(spark.createDataFrame([(p, t) for p, t in written.items()], "file_path string, written_at timestamp"))
+    assert {r.file_path: (r.codigo_acao, r.run_date, r.place) for r in files.collect()} == paths
