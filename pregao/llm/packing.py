@@ -8,7 +8,7 @@ corpus, and Spark deals the pieces out to its places.
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from zlib import crc32
 
@@ -50,11 +50,42 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int = 2, size: int =
     return docs.select("doc_id", F.inline(pieces("text")))
 
 
-def _fillings(room: int, left: dict[int, int], most: int) -> list[tuple[int, ...]]:
+def best_fit(left: dict[int, int], size: int) -> Plan:
+    """Put each piece, longest first, where it leaves the least room."""
+    rooms: dict[int, Plan] = {}
+    free: list[int] = []
+
+    def keep(room: int, filling: tuple[int, ...], times: int) -> None:
+        if room not in rooms:
+            rooms[room] = []
+            insort(free, room)
+        rooms[room].append((filling, times))
+
+    for length in sorted(left, reverse=True):
+        n = left[length]
+        while n:
+            room, filling, times = size, (), n
+            i = bisect_left(free, length)
+            if i < len(free):
+                room = free[i]
+                filling, times = rooms[room].pop()
+                if not rooms[room]:
+                    del rooms[room], free[i]
+            each = min(room // length, n)
+            used = min(times, n // each)
+            keep(room - each * length, filling + (length,) * each, used)
+            n -= each * used
+            if filling and times > used:
+                keep(room, filling, times - used)
+    return [x for found in rooms.values() for x in found]
+
+
+def _fillings(room: int, left: dict[int, int], most: int, waste: float) -> list[tuple[int, ...]]:
     """Undominated ways to fill ``room`` with one or two of the pieces left
-    (lengths rising), least waste first. What a filling dominates would fit in
-    its place: a piece of the full room dominates all, and a longer pair any
-    pair of shorter pieces."""
+    (lengths rising). What a filling dominates would fit in its place: a piece of
+    the full room dominates all, and a longer pair any pair of shorter pieces.
+    Those that leave at most ``waste`` come first, the longest pieces leading,
+    since short ones are easier to place later; then the others by waste."""
     sizes = list(left)
     fit = bisect_right(sizes, room)
     if not fit:
@@ -73,16 +104,16 @@ def _fillings(room: int, left: dict[int, int], most: int) -> list[tuple[int, ...
             found.append((room - longest, (a, sizes[j - 1])))
             if longest == room:
                 break
-    return [f for _, f in sorted(found, key=lambda x: (x[0], len(x[1])))[:most]]
+    return [f for _, f in sorted(found, key=lambda x: (max(0, x[0] - waste), len(x[1]), -x[1][0]))[:most]]
 
 
-def _complete(left: dict[int, int], size: int, most: int) -> dict[tuple[tuple[int, ...], int], None]:
+def _complete(left: dict[int, int], size: int, most: int, waste: float) -> dict[tuple[tuple[int, ...], int], None]:
     """Whole sequences around the largest piece left, with what room a filling
     leaves filled by best fit, and how often the counts allow each."""
     largest = next(reversed(left))
     others = {s: n - (s == largest) for s, n in left.items() if n > (s == largest)}
     sizes, found = list(others), {}
-    for filling in _fillings(size - largest, others, most):
+    for filling in _fillings(size - largest, others, most, waste):
         taken = Counter((largest, *filling))
         room = size - largest - sum(filling)
         i = bisect_right(sizes, room)
@@ -96,40 +127,48 @@ def _complete(left: dict[int, int], size: int, most: int) -> dict[tuple[tuple[in
     return found
 
 
-def plan_sequences(counts: dict[int, int], size: int = 1024, branches: int = 4, nodes: int = 5_000) -> Plan:
+def plan_sequences(counts: dict[int, int], size: int = 1024, branches: int = 4, nodes: int = 500) -> Plan:
     """Fill as few sequences as possible with ``counts[length]`` pieces.
 
     Depth-first bin completion: each node fills sequences around the largest
-    piece left, tries undominated fillings by least waste, and is cut off when
-    the tokens left cannot fit in fewer sequences than the best plan so far.
-    The first descent is a best-fit plan. The search ends at the lower bound,
-    or ``nodes`` nodes after that plan. Returns fillings and how often to use each.
+    piece left, and is cut off when the tokens left cannot fit in fewer sequences
+    than the best plan so far. Best fit completes the plan of every node, so the
+    result never needs more sequences than best fit alone. The room that a better
+    plan may waste is spread over its sequences; as it is not known how evenly
+    that is best done, there is one search of ``nodes`` nodes for each of three
+    shares. All end at the lower bound. Returns fillings and how often to use each.
     """
-    left = {s: n for s, n in sorted(counts.items()) if n}
-    total = sum(s * n for s, n in left.items())
-    bound = max(math.ceil(total / size), sum(n for s, n in left.items() if 2 * s > size))
-    best: Plan | None = None
-    fewest = math.inf
-    stack = [(left, total, 0, None)]
-    while stack and nodes > 0 and fewest > bound:
-        nodes -= best is not None
-        left, tokens, used, steps = stack.pop()
-        if used + math.ceil(tokens / size) >= fewest:
-            continue
-        if not left:
-            fewest, best = used, []
-            while steps:
-                steps, step = steps
-                best.append(step)
-            continue
-        for filling, times in reversed(_complete(left, size, branches)):
-            rest = dict(left)
-            for s, n in Counter(filling).items():
-                rest[s] -= n * times
-                if not rest[s]:
-                    del rest[s]
-            stack.append((rest, tokens - times * sum(filling), used + times, (steps, (filling, times))))
-    return (best or [])[::-1]
+    whole = {s: n for s, n in sorted(counts.items()) if n}
+    total = sum(s * n for s, n in whole.items())
+    bound = max(math.ceil(total / size), sum(n for s, n in whole.items() if 2 * s > size))
+    best = best_fit(whole, size)
+    fewest = sum(n for _, n in best)
+    for share in (0.5, 0.75, 1):
+        stack, visits = [(whole, total, 0, None)], 0
+        while stack and visits < nodes and fewest > bound:
+            left, tokens, used, steps = stack.pop()
+            spare = (fewest - 1 - used) * size - tokens
+            if spare < 0:
+                continue
+            visits += 1
+            rest = best_fit(left, size)
+            if used + sum(n for _, n in rest) < fewest:
+                fewest, best = used + sum(n for _, n in rest), rest
+                done = steps
+                while done:
+                    done, step = done
+                    best.append(step)
+            if not left:
+                continue
+            waste = share * spare / max(1, fewest - 1 - used)
+            for filling, times in reversed(_complete(left, size, branches, waste)):
+                after = dict(left)
+                for s, n in Counter(filling).items():
+                    after[s] -= n * times
+                    if not after[s]:
+                        del after[s]
+                stack.append((after, tokens - times * sum(filling), used + times, (steps, (filling, times))))
+    return best
 
 
 def _places(plan: Plan) -> dict[int, np.ndarray]:

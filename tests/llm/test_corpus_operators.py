@@ -73,6 +73,34 @@ def test_plan_is_complete_however_short_the_search():
     assert found == counts
 
 
+def _plain_best_fit(counts: dict[int, int], size: int) -> int:
+    rooms: list[int] = []
+    for length in sorted((s for s, n in counts.items() for _ in range(n)), reverse=True):
+        fits = [i for i, room in enumerate(rooms) if room >= length]
+        if fits:
+            rooms[min(fits, key=rooms.__getitem__)] -= length
+        else:
+            rooms.append(size - length)
+    return len(rooms)
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_plan_needs_no_more_sequences_than_best_fit(seed):
+    draw = random.Random(seed)
+    counts = {}
+    for _ in range(400):
+        length = min(1024, int(draw.lognormvariate(5.5 + seed / 10, 0.8)) + 1)
+        counts[length] = counts.get(length, 0) + 1
+    plan, found = packing.plan_sequences(counts, nodes=300), {}
+    for filling, times in plan:
+        assert sum(filling) <= 1024
+        for length in filling:
+            found[length] = found.get(length, 0) + times
+    assert found == counts
+    assert sum(n for _, n in packing.best_fit(counts, 1024)) == _plain_best_fit(counts, 1024)
+    assert sum(n for _, n in plan) <= _plain_best_fit(counts, 1024)
+
+
 def test_token_files_read_back_what_was_encoded(docs, texts, spark):
     from tokenizers import Tokenizer
 
