@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from pregao.llm.tables import stored
 
-LINKS, BRANCHING, BLOCK = 32, 16, 512
+LINKS, BRANCHING, BLOCK, ENTRIES = 32, 16, 512, 16
+#: Queries that share one copy of a shard's graph on its way to a task.
+SENT = 4096
 
 
 def _best(scores: np.ndarray, n: int) -> np.ndarray:
@@ -75,7 +77,7 @@ def _link(vectors: np.ndarray, links: np.ndarray, new: np.ndarray, near: np.ndar
 def build(vectors: np.ndarray, beam: int = 64) -> list[np.ndarray]:
     """Neighbour arrays of all levels, the lowest first. ``vectors`` have equal norms."""
     sizes = [len(vectors)]
-    while sizes[-1] > BLOCK:
+    while sizes[-1] > 2 * BLOCK:
         sizes.append(sizes[-1] // BRANCHING + 1)
     levels: list[np.ndarray] = []
     for size in reversed(sizes):
@@ -87,8 +89,7 @@ def build(vectors: np.ndarray, beam: int = 64) -> list[np.ndarray]:
             _link(vectors, links, np.arange(done), _best(scores, min(LINKS // 2, done - 1)))
         while done < size:
             new = np.arange(done, min(size, 2 * done, done + BLOCK))
-            entry = descend(vectors, levels, vectors[new])
-            entry = np.where(entry < done, entry, 0)
+            entry = descend(vectors, levels if levels and len(levels[0]) <= done else [], vectors[new])
             near, _ = _walk(vectors, links, vectors[new], entry, beam)
             _link(vectors, links, new, near[:, : LINKS // 2])
             done = new[-1] + 1
@@ -97,10 +98,13 @@ def build(vectors: np.ndarray, beam: int = 64) -> list[np.ndarray]:
 
 
 def descend(vectors: np.ndarray, upper: list[np.ndarray], queries: np.ndarray) -> np.ndarray:
-    """The nearest node of the upper levels (lowest first) for each query."""
-    entry = np.zeros((len(queries), 1), np.int64)
-    for links in reversed(upper):
-        entry = _walk(vectors, links, queries, entry, 8)[0][:, :1]
+    """The nearest nodes of the upper levels (lowest first) for each query. The top
+    is compared as a whole and several nodes lead on, since links within a tight
+    cluster rarely lead out of it."""
+    top = min(len(vectors), len(upper[-1]) if upper else BLOCK)
+    entry = _best(queries @ vectors[:top].T, ENTRIES)
+    for links in reversed(upper[:-1]):
+        entry = _walk(vectors, links, queries, entry, ENTRIES)[0]
     return entry
 
 
@@ -137,7 +141,7 @@ def index(vectors: DataFrame, shard_rows: int = 8192) -> DataFrame:
 def search(graphs: DataFrame, queries: DataFrame, k: int, beam: int = 128) -> DataFrame:
     """``query_id, vec_id, score`` of each query's ``k`` nearest in every shard.
     Queries (``query_id, embedding``) go to the shards in blocks."""
-    blocks = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(1 + queries.count() // BLOCK)))
+    blocks = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(1 + queries.count() // SENT)))
     packed = blocks.groupBy("block").agg(F.collect_list("query_id").alias("queries"), F.collect_list("embedding").alias("wanted"))
     shards = graphs.select("shard").distinct().count()
     sent = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(max(0, shards - 1)))))
@@ -149,17 +153,19 @@ def search(graphs: DataFrame, queries: DataFrame, k: int, beam: int = 128) -> Da
                 width = row["width"].as_py()
                 ids, vectors = np.frombuffer(row["ids"].as_buffer(), "<i8"), _array(row["vectors"], "<f4", width)
                 levels = [_array(x, "<i4", LINKS) for x in row["links"].values]
-                asked = np.array(row["queries"].as_py())
-                wanted = np.array(row["wanted"].as_py(), float)
-                short = np.hstack([wanted, np.zeros((len(wanted), 1))]).astype(np.float32)
-                near, _ = _walk(vectors, levels[0], short, descend(vectors, levels[1:], short), beam)
-                exact = np.where(near >= 0, np.einsum("qnd,qd->qn", vectors[near, :-1].astype(float), wanted), -np.inf)
-                best = _best(exact, k)
-                at, scores = np.take_along_axis(near, best, 1).ravel(), np.take_along_axis(exact, best, 1).ravel()
-                good = at >= 0
-                yield pa.RecordBatch.from_pydict(
-                    {"query_id": np.repeat(asked, best.shape[1])[good], "vec_id": ids[at[good]], "score": scores[good]}
-                )
+                asked = row["queries"].values.to_numpy()
+                wanted = row["wanted"].values.flatten().to_numpy().reshape(len(asked), -1).astype(float)
+                for start in range(0, len(asked), BLOCK):
+                    names, block = asked[start : start + BLOCK], wanted[start : start + BLOCK]
+                    short = np.hstack([block, np.zeros((len(block), 1))]).astype(np.float32)
+                    near, _ = _walk(vectors, levels[0], short, descend(vectors, levels[1:], short), beam)
+                    exact = np.where(near >= 0, np.einsum("qnd,qd->qn", vectors[near, :-1].astype(float), block), -np.inf)
+                    best = _best(exact, k)
+                    at, scores = np.take_along_axis(near, best, 1).ravel(), np.take_along_axis(exact, best, 1).ravel()
+                    good = at >= 0
+                    yield pa.RecordBatch.from_pydict(
+                        {"query_id": np.repeat(names, best.shape[1])[good], "vec_id": ids[at[good]], "score": scores[good]}
+                    )
 
     return sent.join(graphs, "shard").mapInArrow(find, "query_id long, vec_id long, score double")
 

@@ -203,6 +203,18 @@ def test_nearest_vectors_match_a_full_search(spark):
     assert len(found) == 750 and hits >= 0.9 * 750
 
 
+def test_nearest_vectors_are_found_across_tight_clusters(spark):
+    draw = np.random.default_rng(5)
+    centres = draw.normal(size=(40, 16))
+    vectors = (centres[draw.integers(0, 40, 4000)] + draw.normal(size=(4000, 16)) / 100).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, k=10).collect()}
+    scores = vectors.astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(scores, -np.inf)
+    best = {(q, int(i)) for q in range(0, 4000, 20) for i in np.argsort(-scores[q])[:10]}
+    assert len(found) == len(best) and len(found & best) >= 0.9 * len(best)
+
+
 def test_raked_weights_meet_every_margin(spark):
     cells = spark.createDataFrame(
         [(s, l, t, n) for s, l, t, n in [("a", "en", "x", 900), ("a", "de", "y", 50), ("b", "en", "y", 60), ("b", "de", "x", 40), ("b", None, "x", 30), ("a", None, "y", 20)]],
