@@ -324,6 +324,13 @@ def validate(feed: DataFrame) -> DataFrame:
     return feed.withColumn("reasons", validation_reasons())
 
 
+def _judged(feed: DataFrame) -> DataFrame:
+    """Landed rows with their symbol in canonical form and the rules they break."""
+    landed = feed.withColumn("landed_symbol", F.col("symbol")).withColumn("symbol", canonical_symbol(F.col("symbol")))
+    unknown = F.when(F.col("interval").isin("1h", "1d"), F.array().cast("array<string>")).otherwise(F.array(F.lit("bad_interval")))
+    return landed.withColumn("reasons", F.concat(unknown, validation_reasons()))
+
+
 def curated_bars(feed: DataFrame, zone: str = EXCHANGE_ZONE) -> tuple[DataFrame, DataFrame]:
     """One sound bar per symbol, interval and period, and the rows set aside.
 
@@ -332,9 +339,7 @@ def curated_bars(feed: DataFrame, zone: str = EXCHANGE_ZONE) -> tuple[DataFrame,
     not split a series. A row that breaks a rule is set aside with its ``reasons``,
     whatever was fetched later, so it never hides a sound one.
     """
-    landed = feed.withColumn("landed_symbol", F.col("symbol")).withColumn("symbol", canonical_symbol(F.col("symbol")))
-    unknown = F.when(F.col("interval").isin("1h", "1d"), F.array().cast("array<string>")).otherwise(F.array(F.lit("bad_interval")))
-    judged = landed.withColumn("reasons", F.concat(unknown, validation_reasons()))
+    judged = _judged(feed)
     wall = wallclock(F.col("Datetime"), zone)
     period = F.when(F.col("interval") == "1h", F.date_trunc("hour", wall)).otherwise(F.date_trunc("day", wall)).cast("timestamp_ntz")
     sound = judged.where(F.size("reasons") == 0).groupBy("symbol", "interval", period.alias("bar_time"))
@@ -342,6 +347,20 @@ def curated_bars(feed: DataFrame, zone: str = EXCHANGE_ZONE) -> tuple[DataFrame,
     return sound.agg(best.alias("_v")).select("symbol", "interval", "bar_time", "_v.*"), judged.where(F.size("reasons") > 0)
 
 
+def trading_spans(feed: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
+    """First and last date with a sound bar of each ticker, and how many such dates.
+
+    Dates need no choice between revisions, so rows shrink to ticker-dates before
+    they are shuffled.
+    """
+    ticker = F.regexp_replace("symbol", r"\.SA$", "").alias("codigo_acao")
+    sound = _judged(feed).where(F.size("reasons") == 0)
+    days = sound.select(ticker, local_date(F.col("Datetime"), zone).alias("day")).distinct()
+    return days.groupBy("codigo_acao").agg(
+        F.min("day").alias("first_session"), F.max("day").alias("last_session"), F.count("*").cast("int").alias("sessions")
+    )
+
+
 def _close(a: Column, b: Column, rel: float) -> Column:
     near = F.abs(a - b) <= F.lit(rel) * F.greatest(F.abs(a), F.abs(b))
     return a.eqNullSafe(b) | F.coalesce(near, F.lit(False))

@@ -246,6 +246,34 @@ def weight_history(snapshot_rows: DataFrame, counted: DataFrame) -> DataFrame:
     )
 
 
+def security_master(snapshot_rows: DataFrame, counted: DataFrame, spans: DataFrame) -> DataFrame:
+    """One row per ticker that a portfolio held or that has sound bars.
+
+    Name and class come from the ticker's latest portfolio row, ``indexes`` from
+    the latest portfolio of each index. ``spans`` holds the trading span by
+    ``codigo_acao``.
+    """
+    fetched = _page_one(counted).select("snapshot_id", F.col("fetched_at").alias("_page1_at"))
+    held = snapshot_rows.where("cod IS NOT NULL").join(fetched, "snapshot_id")
+    newest = F.struct("data", "_page1_at", "snapshot_id", -F.col("page_number"), -F.col("pos"))
+    named = held.groupBy(F.col("cod").alias("codigo_acao")).agg(F.max_by(F.struct("asset", "type"), newest).alias("_n"))
+
+    members = weight_history(snapshot_rows, counted).where("cod IS NOT NULL")
+    last = snapshot_rows.groupBy("index_code").agg(F.max("data").alias("data"))
+    current = members.join(last, ["index_code", "data"], "left_semi").groupBy(F.col("cod").alias("codigo_acao"))
+    indexes = current.agg(F.array_sort(F.collect_set("index_code")).alias("indexes"))
+
+    return named.join(indexes, "codigo_acao", "left").join(spans, "codigo_acao", "full_outer").select(
+        "codigo_acao",
+        "_n.asset",
+        "_n.type",
+        F.coalesce("indexes", F.array().cast("array<string>")).alias("indexes"),
+        "first_session",
+        "last_session",
+        F.coalesce("sessions", F.lit(0)).alias("sessions"),
+    )
+
+
 def _index_dates(members: DataFrame) -> DataFrame:
     """Each index date with the index's previous and next dates.
 

@@ -119,6 +119,14 @@ def index_weight_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.weight_history(ops.snapshot(pages, counted), counted)
 
 
+def security_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, class, current indexes and trading span of every ticker."""
+    pages = _pages(spark, data_dir)
+    counted = materialize(counted_pages(pages))
+    rows = materialize(ops.snapshot(pages, counted))
+    return ops.security_master(rows, counted, feed_ops.trading_spans(read_table(spark, data_dir, "bar_feed")))
+
+
 def portfolio_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers entering and leaving each index between consecutive dates."""
     return ops.changes(index_weight_history(spark, data_dir))

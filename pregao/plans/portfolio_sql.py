@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the portfolio and ingest jobs
 return; tests run it over the landed tables and compare."""
 
-from pregao.plans.market_sql import _LATEST
+from pregao.plans.market_sql import _CURATED, _LATEST
 
 # Usable attempts (HTTP 200, a JSON object holding a page object) and the
 # counted attempt of every page, with its parsed fields and constituents.
@@ -434,3 +434,26 @@ SELECT h.index_code, h.trade_date, h.cod, h.qty * h.price_before / v.prev_value
 FROM held h JOIN valued v USING (index_code, trade_date)
 WHERE h.is_priced AND v.prev_value <> 0
 """
+
+SECURITY_MASTER_SQL = f"""
+WITH {_COUNTED}, {_CURATED},
+named AS (
+  SELECT s.cod, s.asset, s.type FROM snapshot s JOIN page_one p USING (snapshot_id)
+  WHERE s.cod IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY s.cod
+    ORDER BY s.data DESC, p.fetched_at DESC, s.snapshot_id DESC, s.page_number, s.pos) = 1
+),
+current_members AS (
+  SELECT cod, list(DISTINCT index_code ORDER BY index_code) AS indexes
+  FROM weights w
+  WHERE data = (SELECT max(data) FROM weights v WHERE v.index_code = w.index_code)
+  GROUP BY cod
+),
+spans AS (
+  SELECT regexp_replace(symbol, '\\.SA$', '') AS cod, CAST(min(bar_time) AS DATE) AS first_session,
+    CAST(max(bar_time) AS DATE) AS last_session, CAST(count(DISTINCT CAST(bar_time AS DATE)) AS INT) AS sessions
+  FROM curated GROUP BY ALL
+)
+SELECT cod AS codigo_acao, asset, type, coalesce(indexes, []) AS indexes, first_session, last_session, coalesce(sessions, 0) AS sessions
+FROM named FULL JOIN spans USING (cod) LEFT JOIN current_members USING (cod)
+"""

@@ -33,6 +33,7 @@ CASES = [
     ("portfolio_market_value", portfolio.portfolio_market_value, sql.PORTFOLIO_MARKET_VALUE_SQL),
     ("return_correlation_pairs", portfolio.return_correlation_pairs, sql.RETURN_CORRELATION_PAIRS_SQL),
     ("index_value_series", portfolio.index_value_series, sql.INDEX_VALUE_SERIES_SQL),
+    ("security_master", portfolio.security_master, sql.SECURITY_MASTER_SQL),
     ("index_return_contributions", portfolio.index_return_contributions, sql.INDEX_RETURN_CONTRIBUTIONS_SQL),
 ]
 
