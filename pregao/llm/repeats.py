@@ -53,8 +53,7 @@ def _around(full: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray
 
 
 def speakers(text: bytes) -> tuple[np.ndarray, ...]:
-    """For each position that speaks: its bucket's name cut to 31 bits (buckets
-    that share it are only looked at together), the whole name of its
+    """For each position that speaks: the names of its bucket and of its
     surroundings, the first run it speaks for, how many runs, and its distance
     from the first."""
     if len(text) < LENGTH:
@@ -70,7 +69,7 @@ def speakers(text: bytes) -> tuple[np.ndarray, ...]:
     at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
     last = np.concatenate([first[1:], [len(at)]]) - 1
-    return short[at[first]] >> np.uint64(33), _around(full, first, last), first, last - first + 1, at[first] - first
+    return short[at[first]], _around(full, first, last), first, last - first + 1, at[first] - first
 
 
 def grouped(text: bytes, first: np.ndarray, runs: np.ndarray, ahead: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
