@@ -12,12 +12,22 @@ def corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataF
     return spark.read.parquet(table_path(data_dir, name))
 
 
+#: Has Spark remove the shuffle files of a query when it ends. Otherwise they take
+#: up disk until the driver happens to collect its garbage.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, so that its steps
     run once and a lost executor loses none of them."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def unused(df: DataFrame, name: str) -> str:
