@@ -90,21 +90,28 @@ def grouped(text: bytes, first: np.ndarray, runs: np.ndarray, ahead: np.ndarray,
     return short[group[starts]], _around(full, a, b), a, b - a + 1, speaker[starts] - a
 
 
-_KINDS = [("name", pa.int64()), ("around", pa.int64()), ("first", pa.int32()), ("runs", pa.int32()), ("ahead", pa.int32())]
-_DDL = "array<struct<name:long,around:long,first:int,runs:int,ahead:int>>"
+_DDL = "array<struct<name:long,around:long,place:long>>"
 
 
-def _lists(rows: list[tuple], kinds: list[tuple[str, pa.DataType]]) -> pa.Array:
+def packed(first: np.ndarray, runs: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+    """A speaker's place as one number, which halves what is shuffled beside the
+    names. It speaks for at most 27 runs, and lies at most 26 bytes ahead."""
+    return (first.astype(np.int64) << 10) | (runs.astype(np.int64) << 5) | ahead.astype(np.int64)
+
+
+def unpacked(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return place >> 10, (place >> 5) & 31, place & 31
+
+
+def _lists(rows: list[tuple]) -> pa.Array:
     offsets = np.cumsum([0, *(len(r[0]) for r in rows)]).astype(np.int32)
-    parts = []
-    for i, (_, kind) in enumerate(kinds):
-        column = np.concatenate([r[i] for r in rows]) if rows else np.zeros(0)
-        parts.append(pa.array(column.view(np.int64) if column.dtype == np.uint64 else column.astype(np.int64)).cast(kind))
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(parts, [n for n, _ in kinds]))
+    columns = [np.concatenate(c) for c in zip(*rows)] if rows else [np.zeros(0, np.uint64)] * 5
+    parts = [columns[0].view(np.int64), columns[1].view(np.int64), packed(*columns[2:])]
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([pa.array(c) for c in parts], ["name", "around", "place"]))
 
 
 def _speak(texts: pa.Array) -> pa.Array:
-    return _lists([speakers(x.as_buffer().to_pybytes() if x.is_valid else b"") for x in texts], _KINDS)
+    return _lists([speakers(x.as_buffer().to_pybytes() if x.is_valid else b"") for x in texts])
 
 
 def _pressed(texts: pa.Array) -> pa.Array:
@@ -124,19 +131,17 @@ def _plain(data: pa.Array):
 def _grouped(data: pa.Array, places: pa.Array, size: int) -> pa.Array:
     rows = []
     for text, at in zip(_plain(data), places):
-        found = [at.values.field(k).to_numpy().astype(np.int64) for k in ("first", "runs", "ahead")]
-        rows.append(grouped(text, *found, size))
-    return _lists(rows, _KINDS)
+        rows.append(grouped(text, *unpacked(at.values.to_numpy()), size))
+    return _lists(rows)
 
 
 def _cleaned(data: pa.Array, places: pa.Array) -> pa.Array:
     sizes, removed, spans, kept = [], [], [], []
-    for text, at in zip(_plain(data), places.to_pylist()):
-        edges = np.zeros(len(text) + 1, np.int64)
-        for p in at or []:
-            if p["first"] < len(text):
-                edges[p["first"]] += 1
-                edges[min(len(text), p["first"] + p["runs"] - 1 + LENGTH)] -= 1
+    for text, at in zip(_plain(data), places):
+        first, runs, _ = unpacked(at.values.to_numpy() if at.is_valid else np.zeros(0, np.int64))
+        inside = first < len(text)
+        first, end = first[inside], np.minimum(len(text), first[inside] + runs[inside] - 1 + LENGTH)
+        edges = np.bincount(first, minlength=len(text) + 1) - np.bincount(end, minlength=len(text) + 1)
         covered = np.cumsum(edges[:-1]) > 0
         sizes.append(len(text))
         removed.append(int(covered.sum()))
@@ -149,11 +154,11 @@ def _cleaned(data: pa.Array, places: pa.Array) -> pa.Array:
 
 
 def _settled(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Of rows ``doc_id, name, around, first, runs, ahead``: those that an earlier
+    """Of rows ``doc_id, name, around, place``: those that an earlier
     document holds as a whole, and those that it may hold in part."""
     dealt = rows.repartition("name")
     # Both uses of the dealt rows name every column, so that they share one shuffle.
-    full = F.count_if(F.coalesce("first", "runs", "ahead").isNotNull())
+    full = F.count("place")
     several = dealt.groupBy("name").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), (F.min("around") < F.max("around")).alias("mixed"), full.alias("n")
     )
@@ -165,8 +170,8 @@ def _settled(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     placed = mixed.join(origins, ["name", "around"])
     open_names = origins.groupBy("name").agg(F.min("origin").alias("low"), F.max("origin").alias("high")).filter("low < high")
     unsettled = placed.filter("origin = doc_id").join(open_names, "name", "left_semi")
-    columns = ["doc_id", "first", "runs", "ahead"]
-    return alike.select(columns).union(placed.filter("origin < doc_id").select(columns)), unsettled.select(columns)
+    copied = alike.select("doc_id", "place").union(placed.filter("origin < doc_id").select("doc_id", "place"))
+    return copied, unsettled.select("doc_id", "place")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -181,7 +186,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     pressed = texts.select("doc_id", F.arrow_udf(_pressed, "binary")("text").alias("data"))
     speak = F.arrow_udf(_speak, _DDL)
-    place = F.collect_list(F.struct("first", "runs", "ahead")).alias("places")
+    place = F.collect_list("place").alias("places")
 
     copied, unsettled = _settled(texts.filter("doc_id IS NOT NULL").select("doc_id", F.inline(speak("text"))))
     for size in GROUPS:
