@@ -42,7 +42,10 @@ def parts(text: str) -> list[tuple[int, int, int]]:
             weak.append((4, *m.span()))
     if ":" in text:
         weak += [(5, *m.span()) for m in _ENDPOINT.finditer(text)]
-    return strong + [w for w in weak if all(w[2] <= a or b <= w[1] for _, a, b in strong)]
+    taken = bytearray(len(text))
+    for _, start, end in strong:
+        taken[start:end] = b"\1" * (end - start)
+    return strong + [w for w in weak if taken.find(1, w[1], w[2]) < 0]
 
 
 def _parts(texts: pa.Array) -> pa.Array:
