@@ -3,8 +3,8 @@ labelers vote on.
 
 Emails, IP addresses, payment cards and international phone numbers count by
 their form. National phone numbers, identity numbers, bank accounts, spelt-out
-emails and titled names need more than that. Regex, gazetteer and context
-labelers vote on every span; expectation-maximisation over all votes of the
+emails and titled names need more than that. Labelers vote on every span by its
+form, by gazetteers and by what stands around it; expectation-maximisation over all votes of the
 corpus tells how far to trust each, and a span classifier trained on the
 outcome decides.
 """
@@ -22,7 +22,7 @@ from pregao.llm.tables import stored, unused
 from pregao.llm.votes import reliabilities, train
 
 BASE = ("email", "ip", "card", "phone")
-WEAK = ("national_phone", "identity", "account", "spelt_email", "name")
+WEAK = ("account", "identity", "national_phone", "spelt_email", "name")
 KINDS = BASE + WEAK
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -32,16 +32,25 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _WEAK = {
-    "national_phone": re.compile(r"(?<![\w+.-])\(?[0-9]{2,4}\)?[ /-][0-9]{3,4}[ -][0-9]{4}(?![\w-])"),
-    "identity": re.compile(r"(?<![\w.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
     "account": re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
+    "identity": re.compile(r"(?<![\w.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
+    "national_phone": re.compile(r"(?<![\w+.-])\(?[0-9]{2,4}\)?[ /-][0-9]{3,4}[ -][0-9]{4}(?![\w-])"),
     "spelt_email": re.compile(r"(?<!\w)[\w.]{2,64} ?[(\[](?:at|AT)[)\]] ?[\w-]{2,64} ?[(\[](?:dot|DOT)[)\]] ?[a-z]{2,10}(?!\w)"),
     "name": re.compile(r"(?<!\w)(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Monsieur|Madame|Señor|Señora)\.? [^\W\d_]{2,30}(?: [^\W\d_]{2,30})?"),
 }
-#: Given names common in the four languages.
-_NAMES = re.compile(
-    r"\b(?:James|Mary|John|Linda|Robert|Susan|Michael|Sarah|Hans|Anna|Peter|Ursula|Jean|Marie|Pierre|Nathalie|José|María|Juan|Carmen)\b"
+#: Given names common in English, German, French and Spanish.
+GIVEN_NAMES = frozenset(
+    """
+    James Mary John Patricia Robert Jennifer Michael Linda David Elizabeth William Barbara Richard Susan Joseph Jessica
+    Thomas Sarah Charles Karen Daniel Nancy Matthew Lisa Anthony Betty Mark Margaret Paul Sandra Steven Emily Andrew Emma
+    Hans Anna Peter Ursula Wolfgang Monika Klaus Petra Jürgen Sabine Dieter Renate Manfred Helga Stefan Karin Andreas Brigitte
+    Jean Marie Pierre Nathalie Michel Isabelle Philippe Sylvie Alain Catherine Nicolas Françoise Christophe Valérie Laurent Julie
+    José María Juan Carmen Antonio Ana Manuel Isabel Francisco Dolores Javier Pilar Carlos Lucía Miguel Teresa Luis Rosa
+    """.split()
 )
+#: Domains where people have private mailboxes.
+_MAILBOXES = frozenset("gmail googlemail yahoo hotmail outlook icloud aol gmx web orange free proton protonmail".split())
+_WORD = re.compile(r"[^\W\d_]+")
 #: Words before personal data, and before numbers that are none.
 _CUES = re.compile(r"\b(?:phone|tel|call|mobile|fax|mail|contact|name|ssn|iban|born|telefon|anruf|konto|téléphone|appel|compte|teléfono|correo|cuenta)\b", re.I)
 _OTHER = re.compile(r"\b(?:version|isbn|order|invoice|part|section|page|license|model|build|chapter)\b", re.I)
@@ -78,27 +87,62 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def candidates(text: str) -> list[tuple[int, int, int, int, int, int, int]]:
-    """All spans: kind, start, end, three votes and a shape. Weak spans that
-    touch a fixed one are left out."""
-    base = base_spans(text)
-    spans = list(base)
+def valid_account(value: str) -> bool:
+    """Whether an international account number has the right check digits."""
+    plain = value.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def form_vote(kind: str, value: str) -> int:
+    """What the form of a span alone says: 1 for personal data, 0 against, -1 nothing."""
+    if kind == "account":
+        return int(valid_account(value))
+    if kind == "identity":
+        area, group, serial = value.split("-")
+        return int(area not in ("000", "666") and area < "900" and group != "00" and serial != "0000")
+    if kind == "national_phone":
+        return 0 if len({c for c in value if c.isdigit()}) < 3 else 1 if value[0] in "(0" else -1
+    if kind == "name":
+        return 1 if all(w[0].isupper() for w in value.split()) else 0
+    return 1
+
+
+def candidates(text: str) -> list[tuple[int, ...]]:
+    """All spans: kind, start, end, four votes and a shape. Weak spans that
+    touch a fixed one, or a weak one of a kind listed earlier, are left out.
+
+    The labelers look at a span's form, at names and mailbox domains known from
+    lists, at the words before it, and at its company: personal data seldom
+    stands alone, so another kind of span within 100 characters is a yes.
+    """
+    spans = base_spans(text)
+    taken = bytearray(len(text))
+    for _, start, end in spans:
+        taken[start:end] = b"\1" * (end - start)
     for kind, pattern in _WEAK.items():
         for m in pattern.finditer(text):
-            if all(m.end() <= a or b <= m.start() for _, a, b in spans):
-                spans.append((kind, *m.span()))
+            start, end = m.span()
+            if taken.find(1, start, end) < 0:
+                taken[start:end] = b"\1" * (end - start)
+                spans.append((kind, start, end))
+    company = set()
+    order = sorted(range(len(spans)), key=lambda i: spans[i][1:])
+    for i, j in zip(order, order[1:]):
+        if spans[i][0] != spans[j][0] and spans[j][1] - spans[i][2] <= 100:
+            company |= {i, j}
     rows = []
-    for kind, start, end in spans:
+    for i, (kind, start, end) in enumerate(spans):
         value, before = text[start:end], text[max(0, start - 40) : start]
-        digits = [c for c in value if c.isdigit()]
-        regex = 1 if kind in BASE else 0 if digits and len(set(digits)) < 3 else -1
-        gazetteer = 1 if _NAMES.search(value) or _NAMES.search(before) else -1
+        words = _WORD.findall(value)
+        known = not GIVEN_NAMES.isdisjoint(words + _WORD.findall(before)) or ("email" in kind and not _MAILBOXES.isdisjoint(words))
         context = 0 if _OTHER.search(before) else 1 if _CUES.search(before) else -1
-        rows.append((KINDS.index(kind), start, end, regex, gazetteer, context, min(3, len(value) // 10)))
+        rows.append((KINDS.index(kind), start, end, form_vote(kind, value), 1 if known else -1, context, 1 if i in company else -1, min(3, len(value) // 10)))
     return rows
 
 
-_FIELDS = ("kind", "start", "end", "regex", "gazetteer", "context", "shape")
+VOTES = ("form", "gazetteer", "context", "company")
+_KEYS = ("kind", *VOTES, "shape")
+_FIELDS = ("kind", "start", "end", *VOTES, "shape")
 _DDL = f"array<struct<{','.join(f'{f}:int' for f in _FIELDS)}>>"
 
 
@@ -110,20 +154,19 @@ def _found(texts: pa.Array) -> pa.Array:
 
 
 def _features(rows: np.ndarray) -> np.ndarray:
-    kind, votes, shape = rows[:, 0], rows[:, 1:4], rows[:, 4]
+    kind, votes, shape = rows[:, 0], rows[:, 1:-1], rows[:, -1]
     return np.hstack([np.eye(len(KINDS))[kind], votes == 1, votes == 0, np.eye(4)[shape]]).astype(float)
 
 
 def span_classifier(found: DataFrame, column: str) -> dict[tuple[int, ...], float]:
     """Probability of personal data for every kind, votes and shape that occur.
-    There are at most 9 x 27 x 4 of these, so the driver sees no more rows."""
-    keys = ["kind", "regex", "gazetteer", "context", "shape"]
-    seen = found.select(F.inline(column)).groupBy(*keys).count().collect()
+    There are at most 9 x 3 ** 4 x 4 of these, so the driver sees no more rows."""
+    seen = found.select(F.inline(column)).groupBy(*_KEYS).count().collect()
     if not seen:
         return {}
-    rows, counts = np.array([r[:5] for r in seen]), np.array([r[5] for r in seen], float)
+    rows, counts = np.array([r[:-1] for r in seen]), np.array([r[-1] for r in seen], float)
     features = _features(rows)
-    weights = train(features, reliabilities(rows[:, 1:4], counts), counts)
+    weights = train(features, reliabilities(rows[:, 1:-1], counts), counts)
     scores = 1 / (1 + np.exp(-features @ weights[:-1] - weights[-1]))
     return {tuple(r): float(s) for r, s in zip(rows.tolist(), scores)}
 
@@ -137,12 +180,12 @@ def with_spans(docs: DataFrame, keep: list[str] | None = None, least: float = 0.
     found = docs.withColumn(name, F.arrow_udf(_found, _DDL)("text")).select(*(docs.columns if keep is None else keep), name)
     found = stored(found, "spans")
     scores = span_classifier(found, name)
-    accepted = [list(k) for k, p in scores.items() if k[0] < len(BASE) or (p >= least and 1 in k[1:4])]
+    accepted = [list(k) for k, p in scores.items() if k[0] < len(BASE) or (p >= least and 1 in k[1:-1])]
     kinds = F.array(*[F.lit(k) for k in KINDS])
     chosen = F.array(*[F.lit("|".join(map(str, k))) for k in accepted]) if accepted else F.array().cast("array<string>")
 
     def taken(s):
-        return F.array_contains(chosen, F.concat_ws("|", *[s[c].cast("string") for c in ("kind", "regex", "gazetteer", "context", "shape")]))
+        return F.array_contains(chosen, F.concat_ws("|", *[s[c].cast("string") for c in _KEYS]))
 
     spans = F.transform(F.array_sort(F.filter(name, taken)), lambda s: F.struct(kinds[s["kind"]].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return found.withColumn(name, spans), name

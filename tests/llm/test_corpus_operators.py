@@ -171,6 +171,30 @@ def test_private_data_spans_and_masks(spark):
     assert private_data.base_spans("a" * 200_000) == []
 
 
+def test_weak_personal_data_is_told_from_numbers_that_look_alike(spark):
+    # The people, numbers and accounts below are made up for this test.
+    real = [
+        "Please call Frau Petra Klein, tel (030) 555 %04d, or write to petra (at) gmail (dot) com",
+        "Contact Mr John Miller, phone (020) 7946 %04d, ssn 123-45-6789",
+        "Konto DE89 3704 0044 0532 0130 00 of Monsieur Jean Petit, contact jean.petit%04d@example.org",
+    ]
+    other = ["See order 1111 111 1111 in section %d", "The invoice 000-00-0000 belongs to part %d", "license AB12 CDEF GHIJ KLMN of build %d"]
+    rows = [(i, (real + other)[i % 6] % i) for i in range(600)] + [(600, None), (601, "")]
+    found, name = private_data.with_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    spans = {r.doc_id: [(s.kind, r.text[s.start : s.end]) for s in r[name]] for r in found.collect()}
+    assert {k for k, _ in spans[0]} == {"national_phone", "spelt_email", "name"}
+    assert ("identity", "123-45-6789") in spans[1] and ("name", "Mr John Miller") in spans[1]
+    assert ("account", "DE89 3704 0044 0532 0130 00") in spans[2]
+    assert not any(spans[i] for i in range(602) if i >= 600 or i % 6 >= 3)
+
+
+def test_many_spans_in_one_text_take_time_in_proportion():
+    # The contact data and credentials are made up for this test.
+    text = "Mr John Smith 123-45-6789 a@b.com token=abcdefgh123 https://x.yz/abc " * 30_000
+    assert len(private_data.candidates(text)) == 90_000
+    assert len(credentials.parts(text)) == 60_000
+
+
 def test_weak_credentials_need_a_complement(spark):
     # The credentials below are made up for this test.
     secret, host = "aB3dE5gH7jK9mN1pQ3sT5v", "db.example.com:5432"
