@@ -31,14 +31,19 @@ _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
 def _refined(now: np.ndarray, later: np.ndarray) -> np.ndarray:
-    x = (now * _A) ^ (later + _B)
-    x = (x ^ (x >> np.uint64(32))) * _B
-    return x ^ (x >> np.uint64(29))
+    x = now * _A
+    x ^= later + _B
+    x ^= x >> np.uint64(32)
+    x *= _B
+    x ^= x >> np.uint64(29)
+    return x
 
 
 def buckets(text: bytes, *depths: int) -> list[np.ndarray]:
-    """Names of the buckets of each of the ``depths`` (rising) at each position."""
-    names, depth, found = _refined(np.frombuffer(text, np.uint8).astype(np.uint64), np.uint64(1)), 1, []
+    """Names of the buckets of each of the ``depths`` (rising, from 8) at each
+    position. The first buckets hold equal runs of 8 bytes, read as numbers."""
+    grams = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+    names, depth, found = _refined(grams, np.uint64(1)), 8, []
     for wanted in depths:
         while 2 * depth <= wanted:
             names = _refined(names[:-depth], names[depth:])
