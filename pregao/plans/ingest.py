@@ -10,7 +10,7 @@ from pregao.operators import ingest as ops
 from pregao.operators import portfolio as portfolio_ops
 from pregao.operators.feed import within_days
 from pregao.session import materialize, work_dir
-from pregao.sources.lake import raw_bars
+from pregao.sources.lake import raw_bars, write_partitioned
 from pregao.sources.tables import read_table
 
 
@@ -137,14 +137,7 @@ def write_landed(bars: DataFrame, root: str) -> None:
     """Write raw bars (``codigo_acao, run_date`` and the bar columns) as one file
     per ticker-day, replacing earlier files of the same ticker-days."""
     landed = bars.select("Datetime", "Close", "High", "Low", "Open", "Volume", *_day_folders())
-    # One task per ticker-day gives one file per ticker-day folder.
-    (
-        landed.repartition(*LANDED_KEYS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*LANDED_KEYS)
-        .parquet(root)
-    )
+    write_partitioned(landed, root, LANDED_KEYS, mode="replace", single=True)
 
 
 def _day_folders() -> list:
