@@ -32,6 +32,8 @@ def test_folders_are_named_as_spark_names_them(spark, tmp_path):
     assert set(_folders(f"{tmp_path}/zone")) == set(_folders(f"{tmp_path}/spark"))
     got, want = read_refined(spark, f"{tmp_path}/zone"), read_refined(spark, f"{tmp_path}/spark")
     assert got.count() == 7 and got.exceptAll(want).isEmpty()
+    whole = read_refined(spark, f"{tmp_path}/zone", whole=True)
+    assert whole.count() == 7 and whole.exceptAll(want).isEmpty()
 
 
 def test_a_ticker_day_is_one_file_and_nothing_else(spark, tmp_path):
