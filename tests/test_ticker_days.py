@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pregao import schemas
 from pregao.operators.refine import refine_tagged
-from pregao.sources.lake import read_refined, write_partitioned, write_refined
+from pregao.sources.lake import create_refined_table, read_refined, read_table_files, recover_partitions, write_partitioned, write_refined
+from pregao.streaming.merge import touched_rows
 
 PARTS = list(schemas.REFINED_PARTITIONS)
 
@@ -62,3 +63,29 @@ def test_replacing_changes_only_the_partitions_given(spark, tmp_path):
 def test_an_empty_zone_reads_as_no_rows(spark, tmp_path):
     write_refined(_bars(spark, ["AAAA3"]).where("false"), f"{tmp_path}/zone")
     assert read_refined(spark, f"{tmp_path}/zone").isEmpty()
+
+
+def _tasks(spark, group, read):
+    """What ``read`` returns, and how many tasks Spark ran for it."""
+    spark.sparkContext.setJobGroup(group, "")
+    result = read()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(group)]
+    spark.sparkContext.setJobGroup("other", "")
+    return result, max((tracker.getStageInfo(s).numTasks for j in jobs for s in j.stageIds if tracker.getStageInfo(s)), default=0)
+
+
+def test_a_catalog_table_is_listed_in_few_tasks(spark, tmp_path):
+    write_refined(_bars(spark, [f"T{i}" for i in range(400)]), str(tmp_path))
+    create_refined_table(spark, "many_tickers", str(tmp_path))
+    recover_partitions(spark, "many_tickers")
+    rows, tasks = _tasks(spark, "table", lambda: read_table_files(spark.table("default.many_tickers")))
+    assert rows.count() == 400
+    assert tasks < 100
+
+
+def test_touched_rows_are_those_of_the_partitions_named(spark, tmp_path):
+    write_refined(_bars(spark, ["A/B=C", "BBBB4", None], (1, 2)), str(tmp_path))
+    keys = spark.createDataFrame([("2025", "03", "02", "A/B=C"), ("2025", "03", "03", None), ("2024", "01", "01", "BBBB4")], "ano string, mes string, dia string, codigo_acao string")
+    rows = touched_rows(spark, str(tmp_path), schemas.REFINED_STORED, keys, PARTS).collect()
+    assert sorted((r.dia, r.codigo_acao) for r in rows) == [("02", "A/B=C"), ("03", None)]
