@@ -191,9 +191,8 @@ def feed_to_refined_backfill(
         ticker_of_symbol(F.col("symbol")).alias("codigo_acao"),
     )
     write_refined(ops.refine_tagged(as_raw), root, mode="replace")
-    return read_refined(spark, root).where(
-        F.make_date(F.col("ano"), F.col("mes").cast("int"), F.col("dia").cast("int")).between(F.lit(first), F.lit(last))
-    )
+    day = F.make_date(*[F.col(c).cast("int") for c in ("ano", "mes", "dia")])
+    return read_refined(spark, root, whole=True, within=day.between(F.lit(first), F.lit(last)))
 
 
 def object_event_paths(spark: SparkSession, data_dir: str, first_only: bool = False) -> DataFrame:
