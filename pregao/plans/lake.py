@@ -294,13 +294,13 @@ def ingest_and_refine(spark: SparkSession, data_dir: str, lake_root: str | None
     lake = lake_root or work_dir(spark, "lake")
     raw_root, refined_root = f"{lake}/raw/ibov", f"{lake}/refined/ibov_cleaned"
     landed = land_bars(spark, data_dir, raw_root, f"{lake}/ingest_report")
-    files = spark.read.schema(LANDED_BAR).parquet(raw_root).select("*", F.col("_metadata.file_path").alias("file_path"))
-    bars = in_partitions(files, landed, LANDED_KEYS).drop(*LANDED_KEYS)
+    bars = touched_rows(spark, raw_root, LANDED_BAR, landed, LANDED_KEYS, keep_file=True)
+    bars = bars.withColumnRenamed("file", "file_path").drop(*LANDED_KEYS)
     # The ticker comes from the file's path, in which the folder's name is encoded again.
     write_refined(ops.refine(bars.withColumn("file_path", below_root(decode_path(F.col("file_path")), lake))), refined_root, mode="replace")
     table = table or unique_table_name("ibov_cleaned")
     create_refined_table(spark, table, refined_root)
     partitions = landed.select(*schemas.REFINED_PARTITIONS)
     add_partitions(spark, table, partitions)
-    rows = in_partitions(spark.table(f"default.{table}"), partitions, list(schemas.REFINED_PARTITIONS))
+    rows = read_table_files(in_partitions(spark.table(f"default.{table}"), partitions, list(schemas.REFINED_PARTITIONS)))
     return rows.select(*schemas.REFINED_DATA_COLUMNS, "codigo_acao", F.col("ano").cast("int").alias("ano"), "mes", "dia")
