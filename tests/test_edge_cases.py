@@ -210,6 +210,24 @@ def test_fetch_raises_after_five_failures(spark):
     assert issubclass(FetchError, RuntimeError)
 
 
+def test_a_feed_batch_is_read_three_times(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    time = dt.datetime(2025, 3, 5, 14, tzinfo=UTC)
+    bar = {"symbol": "AAAA3.SA", "interval": "1h", "Datetime": time, "Open": 1.0, "Close": 2.0, "fetched_at": time}
+    batch = spark.createDataFrame([bar], schemas.BAR_FEED).mapInArrow(seen, schemas.BAR_FEED)
+    for _ in range(2):
+        read.value = 0
+        stream_jobs.merge_daily(batch, f"{tmp_path}/latest", f"{tmp_path}/daily")
+    assert read.value == 3
+    assert spark.read.parquet(f"{tmp_path}/daily").count() == 1
+
+
 def test_trailing_line_break_is_not_whole_text(spark):
     assert _one(spark, header_date, "4/1/25\n") is None
     assert _one(spark, br_whole, "12\n") is None
