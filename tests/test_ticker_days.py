@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pregao import schemas
 from pregao.operators.refine import refine_tagged
-from pregao.sources.lake import create_refined_table, read_refined, read_table_files, recover_partitions, write_partitioned, write_refined
+from pregao.sources.lake import create_refined_table, read_refined, read_registered, read_table_files, recover_partitions, write_partitioned, write_refined
+from pregao.sources.ticker_days import partition_files
 from pregao.streaming.merge import touched_rows
 
 PARTS = list(schemas.REFINED_PARTITIONS)
@@ -89,3 +90,22 @@ def test_touched_rows_are_those_of_the_partitions_named(spark, tmp_path):
     keys = spark.createDataFrame([("2025", "03", "02", "A/B=C"), ("2025", "03", "03", None), ("2024", "01", "01", "BBBB4")], "ano string, mes string, dia string, codigo_acao string")
     rows = touched_rows(spark, str(tmp_path), schemas.REFINED_STORED, keys, PARTS).collect()
     assert sorted((r.dia, r.codigo_acao) for r in rows) == [("02", "A/B=C"), ("03", None)]
+
+
+def test_a_registered_table_is_read_without_its_unknown_folders(spark, tmp_path):
+    # Tickers made up for the test, to hold characters that folder names escape.
+    write_refined(_bars(spark, ["A/B=C", "a b+c%d", None]), str(tmp_path))
+    create_refined_table(spark, "registered", str(tmp_path))
+    recover_partitions(spark, "registered")
+    write_refined(_bars(spark, ["LATE3"]), str(tmp_path))
+    rows = read_registered(spark, "default.registered", str(tmp_path))
+    assert sorted((r.codigo_acao for r in rows.collect()), key=str) == ["A/B=C", None, "a b+c%d"]
+    assert rows.exceptAll(spark.table("default.registered")).isEmpty()
+
+
+def test_all_cores_look_for_touched_folders(spark, tmp_path):
+    write_refined(_bars(spark, [f"T{i}" for i in range(400)]), str(tmp_path))
+    keys = read_refined(spark, str(tmp_path)).select(*[F.col(p).cast("string").alias(p) for p in PARTS])
+    files = partition_files(keys, str(tmp_path))
+    assert files.count() == 400
+    assert files.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
