@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pregao import schemas
 from pregao.operators.refine import refine_tagged
+from pregao.plans import ingest, lake
 from pregao.sources.lake import create_refined_table, read_refined, read_registered, read_table_files, recover_partitions, write_partitioned, write_refined
 from pregao.sources.ticker_days import partition_files
 from pregao.streaming.merge import touched_rows
@@ -109,3 +110,17 @@ def test_all_cores_look_for_touched_folders(spark, tmp_path):
     files = partition_files(keys, str(tmp_path))
     assert files.count() == 400
     assert files.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_a_raw_zone_scan_reads_landed_bars_once(spark, monkeypatch):
+    time = dt.datetime(2025, 3, 5, 10)
+    bars = spark.createDataFrame(
+        [(time, 2.0, 3.0, 1.0, 1.5, 7, "AAAA3", time.date())],
+        "Datetime timestamp_ntz, Close double, High double, Low double, Open double, Volume bigint, codigo_acao string, run_date date",
+    )
+    read, read_landed = [], ingest.read_landed
+    for module in (ingest, lake):
+        monkeypatch.setattr(module, "land_bars", lambda spark, data_dir, root, report_root: ingest.write_landed(bars, root))
+    monkeypatch.setattr(ingest, "read_landed", lambda spark, root: read.append(root) or read_landed(spark, root))
+    assert [r.Close for r in lake.raw_zone_scan(spark, "").collect()] == [2.0]
+    assert not read
