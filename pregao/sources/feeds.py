@@ -25,6 +25,8 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 # number, and returns (http_status or None, body text or None).
 Transport = Callable[[dict, int], tuple]
 
+#: Pages that a task holds before it hands them over.
+AT_ONCE = 100
 FETCH_RESULT = [
     StructField("attempts", IntegerType()),
     StructField("http_status", IntegerType()),
@@ -94,7 +96,7 @@ def fetch_pages(
         requests = requests.repartition(concurrency)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (b.iloc[i : i + AT_ONCE] for b in batches for i in range(0, len(b), AT_ONCE)):
             rows = batch.to_dict("records")
             results = [_fetch_one(r, transport, attempts, wait_seconds, fail_on_exhaustion) for r in rows]
             out = batch.copy()

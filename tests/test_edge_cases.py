@@ -7,9 +7,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pregao import schemas
 from pregao.functions.parsing import br_decimal, br_whole, header_date
@@ -210,6 +212,20 @@ def test_fetch_raises_after_five_failures(spark):
     assert issubclass(FetchError, RuntimeError)
 
 
+def test_fetched_pages_are_handed_over_a_few_at_a_time():
+    # Pages made up for the test; Spark is not needed to see what a task holds.
+    class Requests:
+        schema = StructType([StructField("page_number", IntegerType())])
+
+        def mapInPandas(self, run, schema):
+            return run(iter([pd.DataFrame({"page_number": range(250)})]))
+
+    asked = []
+    parts = fetch_pages(Requests(), lambda row, attempt: (200, str(asked.append(row) or 1)), wait_seconds=0)
+    assert len(next(parts)) == len(asked) == 100
+    assert [len(p) for p in parts] == [100, 50]
+
+
 def test_a_feed_batch_is_read_three_times(spark, tmp_path):
     read = spark.sparkContext.accumulator(0)
 
