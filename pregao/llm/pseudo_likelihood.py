@@ -3,8 +3,8 @@
 A small network predicts each word from the two words on either side. Spark
 counts the corpus's words, and each word that is common enough to learn from
 has an output of its own. The outputs form a tree in which frequent words lie
-near the root, so that a prediction costs a few steps of 64 outputs each. A
-rarer word is predicted as rare, and then spelled: its letters follow one
+near the root, so that a prediction costs a few steps however many words there
+are. A rarer word is predicted as rare, and then spelled: its letters follow one
 another as they do in all rare words. Each task trains on all of its documents,
 Spark averages the tasks' weights, and the next pass starts from the average.
 """
@@ -12,7 +12,10 @@ Spark averages the tasks' weights, and the next pass starts from the average.
 from __future__ import annotations
 
 import heapq
+import math
 from collections import Counter
+from collections.abc import Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pregao.llm.tables import stored
 
-BRANCHES, HIDDEN, SPAN = 64, 24, (-2, -1, 1, 2)
+BRANCHES, HIDDEN, SPAN = 32, 24, (-2, -1, 1, 2)
 #: How often a word must occur to have weights of its own, which are about 50.
 COMMON = 50
 Weights = dict[str, np.ndarray]
@@ -51,30 +54,44 @@ def split(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def tree(counts: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A Huffman code with ``BRANCHES`` digits: ``nodes, turns, shares``."""
+def tree(counts: list[int]) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """A Huffman code: ``nodes, turns, shares``. Nodes are numbered from the
+    root. The first have up to ``BRANCHES`` branches each and lead to
+    ``BRANCHES**2`` groups of words; those below have two."""
     heap = [(n, i) for i, n in enumerate(counts)]
     heapq.heapify(heap)
-    above, shares = np.full((2, 2 * len(counts) + 1), -1, np.int32), []
-    take = (len(counts) - 2) % (BRANCHES - 1) + 2
+    above, wide, forks = np.full((2, 2 * len(counts) + 1), -1, np.int32), [], []
     while True:
+        fork = len(heap) > BRANCHES**2
+        take = 2 if fork else (len(heap) - 2) % (BRANCHES - 1) + 2
         below = [heapq.heappop(heap) for _ in range(min(take, len(heap)))]
-        total, share = sum(n for n, _ in below), np.full(BRANCHES, -20, np.float32)
-        for turn, (n, i) in enumerate(below):
-            above[:, i] = len(shares), turn
-            share[turn] = np.log(max(n, 0.5) / max(total, 0.5))
-        shares.append(share)
+        total = sum(n for n, _ in below)
+        for turn, (_, i) in enumerate(below):
+            above[:, i] = len(forks) + len(wide), turn
+        if fork:
+            forks.append(np.log(max(below[1][0], 0.5) / max(below[0][0], 0.5)))
+        else:
+            wide.append(np.full(BRANCHES, -20, np.float32))
+            wide[-1][: len(below)] = [np.log(max(n, 0.5) / max(total, 0.5)) for n, _ in below]
         if not heap:
             break
-        heapq.heappush(heap, (total, len(counts) + len(shares) - 1))
-        take = BRANCHES
-    at, steps = np.arange(len(counts)), []
+        heapq.heappush(heap, (total, len(counts) + len(forks) + len(wide) - 1))
+    made = len(forks) + len(wide)
+    at, up = np.arange(len(counts)), []
     while (at >= 0).any():
-        step = np.where(at >= 0, above[:, at], -1)
-        steps.append(step)
-        at = np.where((step[0] >= 0) & (step[0] < len(shares) - 1), len(counts) + step[0], -1)
-    nodes, turns = np.stack(steps, 2)
-    return nodes, turns, np.array(shares)
+        node, turn = np.where(at >= 0, above[:, at], -1)
+        up.append((np.where(node >= 0, made - 1 - node, -1), turn))
+        at = np.where((node >= 0) & (node < made - 1), len(counts) + node, -1)
+    forked = sum((node >= len(wide)).astype(np.int32) for node, _ in up)
+    steps = sum((node >= 0).astype(np.int32) for node, _ in up) - forked
+    # From the root down. Forks start at the same column for all words.
+    first, up = steps.max(), np.array(up, np.int32)
+    nodes, turns = np.full((2, len(counts), first + forked.max()), -1, np.int32)
+    for c in range(nodes.shape[1]):
+        met = np.flatnonzero(steps > c if c < first else forked > c - first)
+        above_leaf = (steps + forked)[met] - 1 - (c if c < first else steps[met] + c - first)
+        nodes[met, c], turns[met, c] = up[above_leaf, :, met].T
+    return nodes, turns.astype(np.int8), (np.array(wide[::-1]), np.array(forks[::-1], np.float32))
 
 
 def counted(docs: DataFrame, common: int = COMMON) -> Vocabulary:
@@ -119,19 +136,25 @@ def encoded(text: str | None, vocabulary: Vocabulary) -> tuple[np.ndarray, float
     """Word numbers, and the log-probability of how the rare ones are spelled."""
     words, rare = split(text), len(vocabulary.numbers)
     get = vocabulary.numbers.get
-    found = np.array([get(w, rare) for w in words], np.int32)
+    found = np.fromiter(map(get, words, repeat(rare)), np.int32, len(words))
     codes = np.frombuffer(b" ".join([b"", *[words[i] for i in np.flatnonzero(found == rare)], b""]), np.uint8)
     return found, float(vocabulary.letters[codes[:-1], codes[1:]].sum()) if len(codes) > 1 else 0.0
 
 
 def windows(found: list[np.ndarray], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Words and their neighbours. Places before the first and after the last
-    word hold a number of their own."""
+    """The texts' words in one row, and their places in it. Between texts, and at
+    both ends, lie two places with a number of their own."""
     outside = len(vocabulary.numbers) + 1
     edge = np.full(2, outside, np.int32)
     row = np.concatenate([edge, *[x for f in found for x in (f, edge)]])
-    at = np.flatnonzero(row < outside)
-    return row[at], np.stack([row[at + s] for s in SPAN])
+    return row, np.flatnonzero(row < outside)
+
+
+def _parts(row: np.ndarray, at: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same for ``size`` words at a time, with the neighbours of each part."""
+    for i in range(0, len(at), size):
+        places = at[i : i + size]
+        yield row[places[0] - 2 : places[-1] + 3], places - places[0] + 2
 
 
 def initial(vocabulary: Vocabulary, seed: int = 7) -> Weights:
@@ -141,79 +164,121 @@ def initial(vocabulary: Vocabulary, seed: int = 7) -> Weights:
     near = draw.normal(0, 0.1, (len(vocabulary.numbers) + 2, HIDDEN + 1)).astype(np.float32)
     place = np.ones((len(SPAN) + 1, HIDDEN + 1), np.float32)
     place[-1] = 0
-    out = np.zeros((*vocabulary.shares.shape, HIDDEN + 2), np.float32)
-    out[:, :, HIDDEN] = vocabulary.shares
-    for table in (near, place, out):
+    wide, forks = (np.zeros((*shares.shape, HIDDEN + 2), np.float32) for shares in vocabulary.shares)
+    wide[..., HIDDEN], forks[..., HIDDEN] = vocabulary.shares
+    for table in (near, place, wide, forks):
         table[..., -1] = 1
-    return {"near": near, "place": place, "out": out}
-
-
-def _forward(model: Model, words: np.ndarray, near: np.ndarray):
-    """Log-probabilities, and what training needs: one row per word and node on
-    its way, in order of nodes."""
-    (_, nodes, turns, *_), weights = model
-    place = weights["place"][:, :HIDDEN]
-    around = weights["near"][near, :HIDDEN]
-    hidden = np.ones((len(words), HIDDEN + 1), np.float32)
-    hidden[:, :HIDDEN] = np.tanh(np.einsum("snh,sh->nh", around, place[:-1]) + place[-1])
-    ways = nodes[words]
-    row, step = np.nonzero(ways >= 0)
-    node = ways[row, step]
-    by = np.argsort(node, kind="stable")
-    met, starts = np.unique(node[by], return_index=True)
-    groups = list(zip(met.tolist(), starts.tolist(), [*starts[1:].tolist(), len(by)]))
-    row, turn = row[by], turns[words[row[by]], step[by]]
-    given, share = hidden[row], np.empty((len(by), BRANCHES), np.float32)
-    for k, a, b in groups:
-        np.matmul(given[a:b], weights["out"][k, :, :-1].T, out=share[a:b])
-    share -= share.max(1, keepdims=True)
-    np.exp(share, out=share)
-    share /= share.sum(1, keepdims=True)
-    log = np.bincount(row, np.log(share[np.arange(len(by)), turn] + 1e-30), len(words))
-    return log, (around, hidden, row, turn, given, share, met, groups)
+    return {"near": near, "place": place, "wide": wide, "forks": forks}
 
 
 def _step(table: np.ndarray, at: np.ndarray, change: np.ndarray, rate: float) -> None:
     """A gradient step whose size falls with the squares summed so far."""
-    rows = table[at]
+    rows = table.take(at, 0)
     rows[..., -1] += np.einsum("...h,...h->...", change, change) / change.shape[-1]
-    rows[..., :-1] -= rate * change / np.sqrt(rows[..., -1:])
+    rows[..., :-1] -= change * (rate / np.sqrt(rows[..., -1:]))
     table[at] = rows
 
 
-def train(model: Model, words: np.ndarray, near: np.ndarray, used: Weights | None = None, batch: int = 16384, rate: float = 0.1) -> None:
-    """One pass over the windows. Changes the model's weights, and counts in
+def _summed(numbers: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different numbers, the sum of the rows of ``change`` that each stands for, and how many they are."""
+    order, numbers, starts, times = _grouped(numbers)
+    width = change.shape[1]
+    total = np.zeros(len(starts) * width, np.float32)
+    into = np.empty(len(order), np.int64)
+    into[order] = np.repeat(np.arange(0, len(total), width), times)
+    np.add.at(total, (into[:, None] + np.arange(width)).ravel(), change.ravel())
+    return numbers, total.reshape(-1, width), times
+
+
+def _grouped(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """An order by number; each number, where it starts in that order, and how often it occurs."""
+    order = np.sort(numbers.astype(np.int64) << 32 | np.arange(len(numbers)))
+    numbers, order = order >> 32, order & 0xFFFFFFFF
+    starts = np.concatenate([[0], np.flatnonzero(numbers[1:] != numbers[:-1]) + 1])
+    return order, numbers[starts], starts, np.concatenate([starts[1:], [len(order)]]) - starts
+
+
+def _forward(model: Model, row: np.ndarray, at: np.ndarray, rate: float = 0, used: Weights | None = None):
+    """Log-probabilities of the words at the places ``at``. With a ``rate``, the
+    tree's weights take a step, and what the words' neighbours need for theirs follows."""
+    (_, nodes, turns, *_), weights = model
+    place, wide, forks = weights["place"][:, :HIDDEN], weights["wide"], weights["forks"]
+    around = weights["near"].take(row, 0)[:, :HIDDEN]
+    inner = sum(around[2 + s : len(row) - 2 + s] * place[i] for i, s in enumerate(SPAN)) + place[-1]
+    nodes, turns = nodes.take(row[at], 0), turns.take(row[at], 0)
+    # Words with most forks first: those that meet one more are always the first so many.
+    forked = (nodes >= len(wide)).sum(1)
+    by = np.argsort(-forked)
+    nodes, turns = nodes.take(by, 0).T, turns.take(by, 0).T
+    hidden = np.ones((len(at), HIDDEN + 1), np.float32)
+    hidden[:, :HIDDEN] = np.tanh(inner.take(at[by] - 2, 0))
+    log, back = np.zeros(len(at), np.float32), np.zeros_like(hidden)
+    for node, turn in zip(nodes, turns):
+        if node[0] >= len(wide):
+            n = np.count_nonzero(node >= 0)
+            given, fork = hidden[:n], node[:n] - len(wide)
+            out = forks.take(fork, 0)[:, :-1]
+            side = 1 - 2 * turn[:n].astype(np.float32)
+            odds = np.exp(np.clip(side * np.einsum("nh,nh->n", given, out), -60, 60))
+            log[:n] -= np.log1p(odds)
+            if rate:
+                error = (side * odds / (1 + odds))[:, None]
+                back[:n] += error * out
+                rows, change, times = _summed(fork, error * given)
+                _step(forks, rows, change, rate)
+                if used:
+                    used["forks"][rows] += times
+            continue
+        met = np.flatnonzero(node >= 0)
+        if len(met):
+            order, rows, starts, times = _grouped(node[met])
+            met = met.take(order)
+            given, share = hidden.take(met, 0), np.empty((len(met), BRANCHES), np.float32)
+            groups = [(k, slice(a, a + n)) for k, a, n in zip(rows.tolist(), starts.tolist(), times.tolist())]
+            for k, part in groups:
+                np.matmul(given[part], wide[k, :, :-1].T, out=share[part])
+            np.exp(np.minimum(share, 60, out=share), out=share)
+            share /= (share @ np.ones(BRANCHES, np.float32))[:, None]
+            taken = np.arange(len(met)), turn[met]
+            log[met] += np.log(share[taken] + 1e-30)
+            if rate:
+                share[taken] -= 1
+                out, change = np.empty((len(rows), BRANCHES, HIDDEN + 1), np.float32), np.empty_like(given)
+                for j, (k, part) in enumerate(groups):
+                    np.matmul(share[part].T, given[part], out=out[j])
+                    np.matmul(share[part], wide[k, :, :-1], out=change[part])
+                back[met] += change
+                _step(wide, rows, out, rate)
+                if used:
+                    used["wide"][rows] += times
+    inner = np.zeros_like(inner)
+    inner[at[by] - 2] = (back * (1 - hidden**2))[:, :HIDDEN]
+    return log[np.argsort(by)], around, inner
+
+
+def train(model: Model, row: np.ndarray, at: np.ndarray, used: Weights | None = None, batch: int = 16384, rate: float = 0.1) -> None:
+    """One pass over the words. Changes the model's weights, and counts in
     ``used`` how often each row of them took part."""
     weights = model.weights
-    order = np.random.default_rng(len(words)).permutation(len(words))
-    for i in range(0, len(words), batch):
-        part = order[i : i + batch]
-        n = near[:, part]
-        _, (around, hidden, row, turn, given, share, met, groups) = _forward(model, words[part], n)
-        share[np.arange(len(row)), turn] -= 1
-        out, back = np.empty((len(met), BRANCHES, HIDDEN + 1), np.float32), np.empty_like(given)
-        for j, (k, a, b) in enumerate(groups):
-            np.matmul(share[a:b].T, given[a:b], out=out[j])
-            np.matmul(share[a:b], weights["out"][k, :, :-1], out=back[a:b])
-        by = np.argsort(row, kind="stable")
-        back = np.add.reduceat(back[by], np.searchsorted(row[by], np.arange(len(part))))
-        back = (back * (1 - hidden**2))[:, :HIDDEN]
-        place = np.vstack([np.einsum("snh,nh->sh", around, back), back.sum(0)])
-        inner = (back * weights["place"][:-1, None, :HIDDEN]).reshape(-1, HIDDEN)
-        by = np.argsort(n.ravel(), kind="stable")
-        rows, starts, times = np.unique(n.ravel()[by], return_index=True, return_counts=True)
-        _step(weights["near"], rows, np.add.reduceat(inner[by], starts), rate)
-        _step(weights["out"], met, out, rate)
+    for part, places in _parts(row, at, batch):
+        _, around, inner = _forward(model, part, places, rate, used)
+        change, place = np.zeros((len(part), HIDDEN), np.float32), np.empty((len(SPAN) + 1, HIDDEN), np.float32)
+        for k, s in enumerate(SPAN):
+            near = slice(2 + s, len(part) - 2 + s)
+            change[near] += inner * weights["place"][k, :HIDDEN]
+            place[k] = np.einsum("nh,nh->h", inner, around[near])
+        place[-1] = inner.sum(0)
+        rows, change, times = _summed(part, change)
+        _step(weights["near"], rows, change, rate)
         _step(weights["place"], np.arange(len(place)), place, rate)
         if used:
             used["near"][rows] += times
-            used["out"][met] += [b - a for _, a, b in groups]
-            used["place"] += len(part)
+            used["place"] += len(places)
 
 
 def _block(table: np.ndarray) -> int:
     """Rows of a table that are averaged together."""
-    return max(1, (1 << 16) // table[0].size)
+    return max(1, (1 << 16) // math.prod(table.shape[1:]))
 
 
 def fit(docs: DataFrame, passes: int = 2, common: int = COMMON) -> Model:
@@ -224,8 +289,10 @@ def fit(docs: DataFrame, passes: int = 2, common: int = COMMON) -> Model:
     words = context.broadcast(vocabulary)
     number = F.arrow_udf(lambda texts: pa.array([encoded(x.as_py(), words.value)[0].tobytes() for x in texts], pa.binary()), "binary")
     numbered = stored(docs.select(number("text").alias("words")), "numbered")
+    # Each task hands over all weights that it changed, so there are no more tasks than cores.
+    numbered = numbered.coalesce(context.defaultParallelism)
     weights = initial(vocabulary)
-    sizes = {name: (_block(table), table[0].size) for name, table in weights.items()}
+    sizes = {name: (_block(table), math.prod(table.shape[1:])) for name, table in weights.items()}
     for _ in range(passes):
         shared = context.broadcast(weights)
 
@@ -234,9 +301,8 @@ def fit(docs: DataFrame, passes: int = 2, common: int = COMMON) -> Model:
             used = {name: np.zeros(len(table)) for name, table in model.weights.items()}
             for batch in batches:
                 for i in range(0, len(batch), 512):
-                    row, near = windows([np.frombuffer(x, np.int32) for x in batch.slice(i, 512)[0].to_pylist()], model.vocabulary)
-                    if len(row):
-                        train(model, row, near, used)
+                    row, at = windows([np.frombuffer(x, np.int32) for x in batch.slice(i, 512)[0].to_pylist()], model.vocabulary)
+                    train(model, row, at, used)
             for name, table in model.weights.items():
                 at = np.flatnonzero(used[name]).astype(np.int32)
                 for rows in np.split(at, np.flatnonzero(np.diff(at // sizes[name][0])) + 1) if len(at) else []:
@@ -272,11 +338,9 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
         sums, sizes = [], []
         for i in range(0, len(texts), 64):
             found, spelled = zip(*[encoded(x.as_py(), shared.value.vocabulary) for x in texts.slice(i, 64)])
-            words, near = windows(found, shared.value.vocabulary)
+            row, at = windows(found, shared.value.vocabulary)
             counts = np.array([len(f) for f in found], np.int64)
-            log = np.zeros(len(words))
-            for block in np.array_split(np.arange(len(words)), len(words) // 32768 + 1):
-                log[block] = _forward(shared.value, words[block], near[:, block])[0]
+            log = np.concatenate([np.zeros(0), *[_forward(shared.value, part, places)[0] for part, places in _parts(row, at, 16384)]])
             ends = np.concatenate([[0.0], np.cumsum(log)])[np.concatenate([[0], np.cumsum(counts)])]
             sums.append(np.diff(ends) + spelled)
             sizes.append(counts)

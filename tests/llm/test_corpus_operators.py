@@ -278,6 +278,15 @@ def test_likelihood_learns_what_follows():
     assert after > before / 4
 
 
+def test_training_changes_only_weights_near_its_words():
+    words = {str(i).encode(): i for i in range(5000)}
+    vocabulary = pseudo_likelihood.Vocabulary(words, *pseudo_likelihood.tree([10] * 5001), np.zeros((256, 256)))
+    before, after = (pseudo_likelihood.Model(vocabulary, pseudo_likelihood.initial(vocabulary)) for _ in range(2))
+    pseudo_likelihood.train(after, *pseudo_likelihood.windows([np.full(50, 7, np.int32)], vocabulary))
+    changed = sum(int((after.weights[name] != table).sum()) for name, table in before.weights.items())
+    assert 0 < changed < 2500
+
+
 def test_every_word_has_a_likelihood_of_its_own(spark):
     draw = random.Random(5)
     pairs = [(f"left{i}", f"right{i}") for i in range(1500)]
