@@ -11,7 +11,7 @@ from pregao import schemas
 from pregao.operators.refine import refine_tagged
 from pregao.plans import ingest, lake
 from pregao.sources.lake import create_refined_table, read_refined, read_registered, read_table_files, recover_partitions, write_partitioned, write_refined
-from pregao.sources.ticker_days import partition_files
+from pregao.sources.ticker_days import partition_files, zone_files
 from pregao.streaming.merge import touched_rows
 
 PARTS = list(schemas.REFINED_PARTITIONS)
@@ -54,6 +54,14 @@ def test_days_with_many_tickers_are_listed_in_one_job(spark, tmp_path):
     assert zone.count() == 33 * 33
 
 
+def test_many_days_are_listed_in_few_tasks(spark, tmp_path):
+    days = 8 * spark.sparkContext.defaultParallelism
+    write_refined(_bars(spark, ["AAAA3"], range(days)), str(tmp_path))
+    files = zone_files(spark, str(tmp_path), PARTS)
+    assert files.rdd.getNumPartitions() <= days // 2
+    assert files.count() == days
+
+
 def test_replacing_changes_only_the_partitions_given(spark, tmp_path):
     root = f"{tmp_path}/zone [1]"
     write_refined(_bars(spark, ["AAAA3", "BBBB4", None]), root)
